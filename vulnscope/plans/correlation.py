@@ -1,38 +1,184 @@
-"""Named correlation queries over a folder of tables.
+"""Named correlation and inventory-audit queries over a folder of tables.
 
 Each query is a function of ``(spark, tables)`` where ``tables`` is the folder holding the
-Parquet tables; it returns a lazy DataFrame.
+Parquet tables; it returns a lazy DataFrame. Module-level ``*_SQL`` constants state the
+same results in DuckDB SQL over the tables registered as views, for tests.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.correlate import correlate
-from ..operators.ranges import kev_version_ranges as flatten_distinct_ranges
+from ..functions.versions import SEGMENT_PATTERN
+from ..operators import catalog as catalog_ops
+from ..operators import inventory as inventory_ops
+from ..operators import modes, resolve
+from ..operators.correlate import correlate, correlation_candidates, dedupe_matches
+from ..operators.ranges import kev_version_ranges as distinct_ranges
+from ..schemas import MATCH_KEY
 from ..sources.tables import read_table
-from .sql_parts import RANGES_SQL, correlate_sql
+from .sql_parts import (INTUNE_AS_INVENTORY_SQL, RANGES_SQL, UNIFIED_INVENTORY_SQL, correlate_sql,
+                        numeric_sql, segment_sql, title_key_sql)
 
 
-def correlate_numeric(spark: SparkSession, tables: str) -> DataFrame:
-    """Matches of the Jamf inventory to catalogued ranges, versions compared as decimals."""
+def matches(spark: SparkSession, tables: str, mode: str = "numeric") -> DataFrame:
+    """Current matches of the Jamf inventory in the given mode."""
     return correlate(read_table(spark, tables, "jamf_inventory"),
                      read_table(spark, tables, "app_mapping"),
-                     read_table(spark, tables, "kevs"), "numeric")
+                     read_table(spark, tables, "kevs"), mode)
+
+
+def correlate_numeric(spark: SparkSession, tables: str) -> DataFrame:
+    """Matches of the Jamf inventory to catalogued ranges, versions compared as decimals."""
+    return matches(spark, tables, "numeric")
 
 
 def correlate_segment(spark: SparkSession, tables: str) -> DataFrame:
     """Matches with versions compared segment by segment, lower bound inclusive."""
-    return correlate(read_table(spark, tables, "jamf_inventory"),
-                     read_table(spark, tables, "app_mapping"),
-                     read_table(spark, tables, "kevs"), "segment")
+    return matches(spark, tables, "segment")
 
 
 def kev_version_ranges(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct vulnerable version ranges per CVE and product of the catalogue."""
-    return flatten_distinct_ranges(read_table(spark, tables, "kevs"))
+    return distinct_ranges(read_table(spark, tables, "kevs"))
+
+
+def resolve_products(spark: SparkSession, tables: str) -> DataFrame:
+    """Each installed title paired with the catalogue products its aliases name."""
+    return resolve.resolve_products(read_table(spark, tables, "jamf_inventory"),
+                                    read_table(spark, tables, "app_mapping"))
+
+
+def unmapped_titles(spark: SparkSession, tables: str) -> DataFrame:
+    """Installed title keys that no alias maps to, which correlation silently drops."""
+    return resolve.unmapped_titles(read_table(spark, tables, "jamf_inventory"),
+                                   read_table(spark, tables, "app_mapping"))
+
+
+def title_key_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw titles that the title normalisation merges into one key."""
+    return resolve.title_key_groups(read_table(spark, tables, "jamf_inventory"))
+
+
+def unmatched_catalog_products(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalogue products no alias points to, so their CVEs can never match."""
+    return resolve.unmatched_catalog_products(read_table(spark, tables, "kevs"),
+                                              read_table(spark, tables, "app_mapping"))
+
+
+def catalog_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """CVEs whose catalogue loads disagree on products or ranges."""
+    return catalog_ops.catalog_revisions(read_table(spark, tables, "kevs"))
+
+
+def unified_inventory(spark: SparkSession, tables: str) -> DataFrame:
+    """Both inventory sources in the three-column shape, tagged by source."""
+    return inventory_ops.unified_inventory(read_table(spark, tables, "jamf_inventory"),
+                                           read_table(spark, tables, "intune_inventory"))
+
+
+def correlate_intune_numeric(spark: SparkSession, tables: str) -> DataFrame:
+    """Numeric-mode matches of the second inventory source, read through its renaming."""
+    inventory = inventory_ops.conform_intune(read_table(spark, tables, "intune_inventory"))
+    return correlate(inventory, read_table(spark, tables, "app_mapping"),
+                     read_table(spark, tables, "kevs"), "numeric")
+
+
+def correlate_unified_segment(spark: SparkSession, tables: str) -> DataFrame:
+    """Segment-mode matches of both sources together, keyed and tagged by source."""
+    inventory = inventory_ops.unified_inventory(read_table(spark, tables, "jamf_inventory"),
+                                                read_table(spark, tables, "intune_inventory"))
+    candidates = correlation_candidates(inventory, read_table(spark, tables, "app_mapping"),
+                                        read_table(spark, tables, "kevs"), "segment", carry=("source",))
+    return dedupe_matches(candidates, "segment", key=("source", *MATCH_KEY))
+
+
+def mode_disagreement(spark: SparkSession, tables: str) -> DataFrame:
+    """Match keys found by only one of the numeric and segment modes."""
+    return modes.mode_disagreement(read_table(spark, tables, "jamf_inventory"),
+                                   read_table(spark, tables, "app_mapping"),
+                                   read_table(spark, tables, "kevs"))
+
+
+def version_parse_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How every inventory and catalogue version text parses under both modes."""
+    jamf = read_table(spark, tables, "jamf_inventory")
+    intune = inventory_ops.conform_intune(read_table(spark, tables, "intune_inventory"))
+    return modes.version_parse_report([jamf, intune], read_table(spark, tables, "kevs"))
 
 
 CORRELATE_NUMERIC_SQL = correlate_sql("numeric")
 CORRELATE_SEGMENT_SQL = correlate_sql("segment")
 KEV_VERSION_RANGES_SQL = RANGES_SQL
+
+RESOLVE_PRODUCTS_SQL = f"""
+SELECT j.Computer_Name, j.Application_Title, j._Application_Version, m.kev_product
+FROM jamf_inventory j JOIN app_mapping m
+  ON {title_key_sql('j.Application_Title')} = {title_key_sql('m.jamf_app_title')}
+"""
+
+UNMAPPED_TITLES_SQL = f"""
+WITH k AS (SELECT {title_key_sql('Application_Title')} AS title_key, Application_Title, Computer_Name
+           FROM jamf_inventory)
+SELECT title_key, count(DISTINCT Application_Title) AS variants, count(*) AS install_count,
+       count(DISTINCT Computer_Name) AS device_count
+FROM k WHERE NOT EXISTS (SELECT 1 FROM app_mapping m WHERE {title_key_sql('m.jamf_app_title')} = k.title_key)
+GROUP BY title_key
+"""
+
+TITLE_KEY_GROUPS_SQL = f"""
+SELECT {title_key_sql('Application_Title')} AS title_key, count(DISTINCT Application_Title) AS variants,
+       count(*) AS install_count
+FROM jamf_inventory GROUP BY 1 HAVING count(DISTINCT Application_Title) > 1
+"""
+
+UNMATCHED_CATALOG_PRODUCTS_SQL = f"""
+WITH r AS ({RANGES_SQL})
+SELECT lower(product) AS product_key, count(DISTINCT cve_id) AS cve_count FROM r
+WHERE product IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM app_mapping m WHERE lower(m.kev_product) = lower(r.product))
+GROUP BY 1
+"""
+
+CATALOG_REVISIONS_SQL = """
+SELECT cve_id, count(*) AS row_count, count(DISTINCT struct_pack(a := affected_products)) AS variant_count
+FROM kevs GROUP BY cve_id HAVING count(DISTINCT struct_pack(a := affected_products)) > 1
+"""
+
+
+CORRELATE_INTUNE_NUMERIC_SQL = correlate_sql("numeric", inventory=INTUNE_AS_INVENTORY_SQL)
+
+CORRELATE_UNIFIED_SEGMENT_SQL = correlate_sql("segment", inventory=f"({UNIFIED_INVENTORY_SQL})",
+                                              key="source")
+
+MODE_DISAGREEMENT_SQL = f"""
+WITH n AS (SELECT DISTINCT Computer_Name, Application_Title, _Application_Version, cve_id
+           FROM ({correlate_sql('numeric')})),
+     s AS (SELECT DISTINCT Computer_Name, Application_Title, _Application_Version, cve_id
+           FROM ({correlate_sql('segment')}))
+SELECT coalesce(n.Computer_Name, s.Computer_Name) AS Computer_Name,
+       coalesce(n.Application_Title, s.Application_Title) AS Application_Title,
+       coalesce(n._Application_Version, s._Application_Version) AS _Application_Version,
+       coalesce(n.cve_id, s.cve_id) AS cve_id,
+       n.cve_id IS NOT NULL AS in_numeric, s.cve_id IS NOT NULL AS in_segment
+FROM n FULL OUTER JOIN s
+  ON n.Computer_Name = s.Computer_Name AND n.Application_Title = s.Application_Title
+ AND n._Application_Version = s._Application_Version AND n.cve_id = s.cve_id
+WHERE n.cve_id IS NULL OR s.cve_id IS NULL
+"""
+
+VERSION_PARSE_REPORT_SQL = f"""
+WITH texts AS (
+  SELECT _Application_Version AS version FROM jamf_inventory
+  UNION ALL SELECT app_version FROM intune_inventory
+  UNION ALL SELECT unnest([v.v.version, v.v.less_than])
+  FROM kevs k, (SELECT unnest(k.affected_products) AS ap) p, (SELECT unnest(p.ap.versions) AS v) v
+  WHERE v.v IS NOT NULL),
+c AS (SELECT version, count(*) AS occurrences FROM texts WHERE version IS NOT NULL GROUP BY version)
+SELECT version, {numeric_sql('version')} AS numeric_value, {segment_sql('version')} AS segment_key,
+  CASE WHEN {segment_sql('version')} IS NULL THEN 'unparsed'
+       WHEN length(regexp_extract(trim(version), '{SEGMENT_PATTERN}', 0)) < length(trim(version))
+       THEN 'suffix_ignored' ELSE 'ok' END AS status,
+  occurrences
+FROM c
+"""

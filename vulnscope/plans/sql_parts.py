@@ -88,3 +88,28 @@ SELECT {lead}Computer_Name, Application_Title, _Application_Version, cve_id, kev
        patched_version, cvss_score, affected_version
 FROM ranked WHERE rn = 1
 """
+
+
+def latest_details_sql() -> str:
+    return """
+SELECT cve_id, description, cvss_score, cvss_vector, cwe, published_at, modified_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY cve_id ORDER BY modified_at DESC NULLS LAST,
+    cvss_score DESC NULLS LAST, description DESC NULLS LAST, cvss_vector DESC NULLS LAST,
+    cwe DESC NULLS LAST, published_at DESC NULLS LAST) AS rn
+  FROM cve_details) WHERE rn = 1
+"""
+
+
+def row_products_sql(affected: str, row_product: str) -> str:
+    return (f"list_transform({affected}, lambda ap: CASE WHEN ap IS NULL THEN NULL ELSE "
+            f"struct_pack(product := coalesce(ap.product, {row_product}), versions := ap.versions) END)")
+
+
+INTUNE_AS_INVENTORY_SQL = ("(SELECT device_name AS Computer_Name, app_name AS Application_Title, "
+                           "app_version AS _Application_Version FROM intune_inventory)")
+
+UNIFIED_INVENTORY_SQL = """
+SELECT Computer_Name, Application_Title, _Application_Version, 'jamf' AS source FROM jamf_inventory
+UNION ALL
+SELECT device_name, app_name, app_version, 'intune' FROM intune_inventory
+"""
