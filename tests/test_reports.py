@@ -22,7 +22,7 @@ def make_matches(spark, n):
 
 @pytest.mark.parametrize("n", [0, 10, 11, 25, 26])
 def test_markdown_preview_footer_only_when_cut(spark, n):
-    row = reports.markdown_preview(make_matches(spark, n)).collect()
+    row = reports.markdown_preview(make_matches(spark, n)).select("markdown", "shown", "total").collect()
     assert len(row) == 1
     markdown, shown, total = row[0]
     assert (shown, total) == (min(25, n), n)

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.keys import product_key, title_key
-from ..functions.versions import check_mode, numeric_version, segment_key, version_keys, in_range
+from ..functions.versions import check_mode, in_range, version_keys
 from ..schemas import INVENTORY_COLUMNS, MATCH_COLUMNS, MATCH_KEY
 from .ranges import flatten_ranges
 from .sizing import bounded_broadcast
@@ -31,13 +31,17 @@ def alias_pairs(mapping: DataFrame) -> DataFrame:
             .distinct())
 
 
-def correlation_targets(mapping: DataFrame, catalog: DataFrame, mode: str) -> DataFrame:
-    """Ranges reachable from each alias title key, with the mode's version keys."""
+def correlation_targets(mapping: DataFrame, catalog: DataFrame, mode: str,
+                        carry: Sequence[str] = ()) -> DataFrame:
+    """Ranges reachable from each alias title key, with the mode's version keys.
+
+    ``carry`` names catalogue columns kept on each target (such as when it was loaded).
+    """
     check_mode(mode)
-    ranges = flatten_ranges(catalog)
+    ranges = flatten_ranges(catalog, tuple(carry))
     keyed = ranges.select(
         product_key("product").alias("product_key"),
-        "cve_id", "kev_description", "cvss_score", "affected_version", "patched_version",
+        "cve_id", "kev_description", "cvss_score", "affected_version", "patched_version", *carry,
     ).distinct()
     targets = alias_pairs(mapping).join(keyed, "product_key").drop("product_key").distinct()
     return targets.select(
@@ -45,17 +49,20 @@ def correlation_targets(mapping: DataFrame, catalog: DataFrame, mode: str) -> Da
         "cve_id", "kev_description", "cvss_score", "affected_version", "patched_version",
         version_keys("affected_version", mode).alias("affected_key"),
         version_keys("patched_version", mode).alias("patched_key"),
+        *carry,
     )
 
 
 def correlation_candidates(inventory: DataFrame, mapping: DataFrame, catalog: DataFrame,
-                           mode: str, carry: Sequence[str] = ()) -> DataFrame:
+                           mode: str, carry: Sequence[str] = (),
+                           target_carry: Sequence[str] = ()) -> DataFrame:
     """Every (inventory row, range) pair that passes the mode's version test.
 
     ``carry`` names extra inventory columns kept on each candidate (a source tag, a landing
-    time). Repeated inventory rows give repeated candidates.
+    time); ``target_carry`` names catalogue columns kept likewise. Repeated inventory rows
+    give repeated candidates.
     """
-    targets = bounded_broadcast(correlation_targets(mapping, catalog, mode))
+    targets = bounded_broadcast(correlation_targets(mapping, catalog, mode, target_carry))
     inv = inventory.select(
         *INVENTORY_COLUMNS, *carry,
         title_key("Application_Title").alias("title_key"),
@@ -89,16 +96,10 @@ def dedupe_matches(candidates: DataFrame, mode: str, key: Sequence[str] = MATCH_
         *key,
         *[F.col(f"best.{c}").alias(c) for c in MATCH_COLUMNS if c not in key],
         *extra.keys(),
-    ).select(*key, *[c for c in MATCH_COLUMNS if c not in key], *extra.keys())
+    )
 
 
 def correlate(inventory: DataFrame, mapping: DataFrame, catalog: DataFrame,
               mode: str) -> DataFrame:
     """Matches of installed applications to catalogued vulnerable ranges (8 columns)."""
     return dedupe_matches(correlation_candidates(inventory, mapping, catalog, mode), mode)
-
-
-__all__ = [
-    "alias_pairs", "correlation_targets", "correlation_candidates", "dedupe_matches",
-    "correlate", "numeric_version", "segment_key",
-]

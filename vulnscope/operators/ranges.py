@@ -8,19 +8,20 @@ RANGE_COLUMNS = ("cve_id", "product", "kev_description", "cvss_score", "affected
                  "patched_version")
 
 
-def flatten_ranges(catalog: DataFrame) -> DataFrame:
+def flatten_ranges(catalog: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per catalogue row, product element and version element.
 
     The product is the element's own, else the row's top-level ``product``. NULL or empty
-    arrays and NULL elements give no row. Values are not trimmed or case-folded.
+    arrays and NULL elements give no row. Values are not trimmed or case-folded. ``carry``
+    names further catalogue columns kept on each range.
     """
     products = catalog.select(
-        "cve_id", "description", "cvss_score",
+        "cve_id", "description", "cvss_score", *carry,
         F.col("product").alias("row_product"),
         F.explode("affected_products").alias("ap"),
     )
     versions = products.select(
-        "cve_id", "description", "cvss_score",
+        "cve_id", "description", "cvss_score", *carry,
         F.coalesce(F.col("ap.product"), F.col("row_product")).alias("product"),
         F.explode("ap.versions").alias("v"),
     ).where(F.col("v").isNotNull())
@@ -30,6 +31,7 @@ def flatten_ranges(catalog: DataFrame) -> DataFrame:
         "cvss_score",
         F.col("v.version").alias("affected_version"),
         F.col("v.less_than").alias("patched_version"),
+        *carry,
     )
 
 

@@ -23,7 +23,7 @@ def preview_matches(spark: SparkSession, tables: str, n: int = reports.TICKET_PR
 
 def markdown_preview(spark: SparkSession, tables: str, mode: str = "numeric") -> DataFrame:
     """The first 25 matches as a Markdown table for the health ticket."""
-    return reports.markdown_preview(matches(spark, tables, mode))
+    return reports.markdown_preview(matches(spark, tables, mode)).select("markdown", "shown", "total")
 
 
 def chat_digest_payload(spark: SparkSession, tables: str, mode: str = "numeric") -> DataFrame:

@@ -59,3 +59,21 @@ INTUNE_COLUMN_MAP = {
     "app_name": "Application_Title",
     "app_version": "_Application_Version",
 }
+
+MATCHES = T.StructType([
+    T.StructField("Computer_Name", T.StringType()),
+    T.StructField("Application_Title", T.StringType()),
+    T.StructField("_Application_Version", T.StringType()),
+    T.StructField("cve_id", T.StringType()),
+    T.StructField("kev_description", T.StringType()),
+    T.StructField("patched_version", T.StringType()),
+    T.StructField("cvss_score", T.DoubleType()),
+    T.StructField("affected_version", T.StringType()),
+])
+
+# Stored match history: matches stamped with their run, partitioned by day and run.
+HISTORY = T.StructType([*MATCHES.fields, T.StructField("_processed_at", T.TimestampType()),
+                        T.StructField("day", T.DateType()), T.StructField("run_id", T.LongType())])
+
+# Matches of health runs, partitioned by run.
+RUN_MATCHES = T.StructType([*MATCHES.fields, T.StructField("run_id", T.LongType())])
