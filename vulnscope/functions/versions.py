@@ -43,15 +43,15 @@ def segment_key(version: Column | str) -> Column:
 
     The key is read from the leading numeric part of the trimmed text; trailing zero
     segments are dropped; a segment beyond the signed 64-bit range makes the whole key NULL
-    (a partial key would sort below every real version).
+    (a partial key would sort below every real version). Built from code-generated
+    expressions only (no lambda functions), as it runs once per inventory row.
     """
     text = F.trim(_col(version))
     core = F.regexp_extract(text, SEGMENT_PATTERN, 1)
-    parts = F.transform(
-        F.split(F.regexp_replace(core, TRAILING_ZEROS_PATTERN, ""), r"\."),
-        lambda s: s.try_cast("bigint"),
-    )
-    return F.when(core != "", F.when(~F.exists(parts, lambda p: p.isNull()), parts))
+    parts = F.split(F.regexp_replace(core, TRAILING_ZEROS_PATTERN, ""), r"\.").try_cast("array<bigint>")
+    # A segment that overflowed is a NULL element; it shows as the marker when joined.
+    complete = ~F.array_join(parts.cast("array<string>"), ".", "-").contains("-")
+    return F.when((core != "") & complete, parts)
 
 
 def parse_status(version: Column | str) -> Column:
