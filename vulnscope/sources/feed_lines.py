@@ -12,8 +12,10 @@ from __future__ import annotations
 import datetime
 import json
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from ..schemas import AFFECTED_PRODUCTS
@@ -116,6 +118,11 @@ def checked_line(lines: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(results, columns=["reason", "record"])
 
 
+# Ship this module's helper code with the function itself, so Python workers run it
+# without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Lines (file_name, line_no, line) with their rejection reason and parsed record."""
     checked = lines.select("file_name", "line_no", "line", checked_line(F.col("line")).alias("c"))
