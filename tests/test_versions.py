@@ -55,3 +55,33 @@ def test_numeric_values(spark):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r[0] for r in df.select(numeric_version("v")).collect()]
     assert got == [7.1, 3.0, 1000.0, 0.5, 2.0, None, None, None, None, None, None]
+
+
+def test_vendor_order(spark):
+    from vulnscope.functions.versions import vendor_key
+    ordered = ["10.0-beta", "10.0", "10.0.1", "10.0.1a", "10.0.1f (5)", "10.0.1g", "10.0.1g (12)", "10.0.2-rc1",
+               "10.0.2", "10.1"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(ordered)], "i int, v string")
+    got = [r.i for r in df.orderBy(vendor_key("v"), "i").collect()]
+    assert got == list(range(len(ordered)))
+    same = spark.createDataFrame([("10.0",), ("10.0.0",), ("v10.0",), (" 10 ",)], "v string")
+    assert len({tuple(r[0]) for r in same.select(vendor_key("v")).collect()}) == 1
+    unknown = spark.createDataFrame([("1.0-weird",), ("unknown",), ("",), (None,)], "v string")
+    assert [r[0] for r in unknown.select(vendor_key("v")).collect()] == [None] * 4
+
+
+def test_vendor_mode_equals_segment_on_plain_versions(spark):
+    from vulnscope.operators.correlate import correlate
+    from tests.helpers import rows
+    # Made-up inventory and catalogue with plain dotted versions only.
+    inv = spark.createDataFrame(
+        [(f"host-{i}", "Viewer.app", v) for i, v in enumerate(["1.0", "1.5", "2.0", "2.0.0", "v1.2", "3", "0.9"])],
+        "Computer_Name string, Application_Title string, _Application_Version string")
+    mapping = spark.createDataFrame([("Viewer", "viewer")], "jamf_app_title string, kev_product string")
+    kevs = spark.createDataFrame(
+        [("CVE-1", "d", 5.0, [("Viewer", [("1.0", "2.0"), ("2.0", None), (None, "1.1")])], None)],
+        "cve_id string, description string, cvss_score double, "
+        "affected_products array<struct<product:string,versions:array<struct<version:string,less_than:string>>>>, "
+        "product string")
+    assert rows(correlate(inv, mapping, kevs, "vendor").collect()) == rows(
+        correlate(inv, mapping, kevs, "segment").collect())

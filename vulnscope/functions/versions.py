@@ -19,7 +19,12 @@ SEGMENT_PATTERN = r"^[vV]?([0-9]+([.][0-9]+)*)"
 # Trailing zero segments, removed so that '2.5', '2.5.0' and '2.5.00' compare equal.
 TRAILING_ZEROS_PATTERN = r"([.]0+)+$"
 
-MODES = ("numeric", "segment")
+# Versions with vendor suffixes: numeric part, optional letter ('1.0.1f'), optional
+# pre-release tag ('-beta', '-rc2'), optional build number in parentheses (' (1148)').
+VENDOR_PATTERN = (r"^[vV]?([0-9]+(?:[.][0-9]+)*)([a-zA-Z])?"
+                  r"(?:-(alpha|beta|rc|pre|preview|dev)[0-9]*)?(?:\s*\(([0-9]+)\))?$")
+
+MODES = ("numeric", "segment", "vendor")
 
 
 def _col(c: Column | str) -> Column:
@@ -50,7 +55,7 @@ def segment_key(version: Column | str) -> Column:
     core = F.regexp_extract(text, SEGMENT_PATTERN, 1)
     parts = F.split(F.regexp_replace(core, TRAILING_ZEROS_PATTERN, ""), r"\.").try_cast("array<bigint>")
     # A segment that overflowed is a NULL element; it shows as the marker when joined.
-    complete = ~F.array_join(parts.cast("array<string>"), ".", "-").contains("-")
+    complete = ~F.array_join(parts.cast("array<string>"), ".", "?").contains("?")
     return F.when((core != "") & complete, parts)
 
 
@@ -64,9 +69,35 @@ def parse_status(version: Column | str) -> Column:
             .otherwise(F.lit("ok")))
 
 
+def vendor_key(version: Column | str) -> Column:
+    """Comparable key honouring vendor suffixes, or NULL for a suffix it does not know.
+
+    The numeric part as in ``segment_key``, then an end marker (-1, so any further numeric
+    segment sorts higher), the release stage (-1 for a pre-release tag, else 0), the suffix
+    letter (a=1 ... z=26, 0 for none) and the build number (0 for none). So
+    1.0.1 < 1.0.1f < 1.0.1g < 1.0.2, 10.0-beta < 10.0 = 10.0.0, 1.15 < 1.15 (1148).
+    """
+    text = F.trim(_col(version))
+    whole = text.rlike(VENDOR_PATTERN)
+    numeric = segment_key(F.regexp_extract(text, VENDOR_PATTERN, 1))
+    letter = F.lower(F.regexp_extract(text, VENDOR_PATTERN, 2))
+    stage = F.when(F.regexp_extract(text, VENDOR_PATTERN, 3) != "", F.lit(-1)).otherwise(F.lit(0))
+    build = F.regexp_extract(text, VENDOR_PATTERN, 4)
+    trailer = F.array(
+        F.lit(-1).cast("bigint"), stage.cast("bigint"),
+        F.when(letter != "", F.ascii(letter) - 96).otherwise(F.lit(0)).cast("bigint"),
+        F.when(build != "", build.try_cast("bigint")).otherwise(F.lit(0)).cast("bigint"),
+    )
+    complete = ~F.array_join(trailer.cast("array<string>"), ".", "?").contains("?")
+    return F.when(whole & complete, F.concat(numeric, trailer))
+
+
 def version_keys(installed: Column | str, mode: str) -> Column:
     """The key that the given mode compares for an installed or catalogue version."""
-    return numeric_version(installed) if check_mode(mode) == "numeric" else segment_key(installed)
+    check_mode(mode)
+    if mode == "numeric":
+        return numeric_version(installed)
+    return segment_key(installed) if mode == "segment" else vendor_key(installed)
 
 
 def in_range(installed_key: Column, affected_key: Column, patched_key: Column,
@@ -74,8 +105,9 @@ def in_range(installed_key: Column, affected_key: Column, patched_key: Column,
     """Whether an installed version falls in an affected range, given precomputed keys.
 
     numeric: installed < patched; no lower bound; a NULL on either side never matches.
-    segment: affected <= installed < patched, with an open lower end when the affected key
-    is NULL; when the range has no patched version at all, only installed = affected.
+    segment and vendor: affected <= installed < patched, with an open lower end when the
+    affected key is NULL; when the range has no patched version at all, only
+    installed = affected.
     """
     if check_mode(mode) == "numeric":
         return installed_key < patched_key

@@ -19,7 +19,7 @@ from ..functions.keys import product_key, title_key
 from ..functions.versions import check_mode, in_range, version_keys
 from ..schemas import INVENTORY_COLUMNS, MATCH_COLUMNS, MATCH_KEY
 from .ranges import flatten_ranges
-from .sizing import bounded_broadcast
+from .sizing import bounded_broadcast, spread
 
 
 def alias_pairs(mapping: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def correlation_candidates(inventory: DataFrame, mapping: DataFrame, catalog: Da
     give repeated candidates.
     """
     targets = bounded_broadcast(correlation_targets(mapping, catalog, mode, target_carry))
-    inv = inventory.select(
+    inv = spread(inventory.select(*INVENTORY_COLUMNS, *carry)).select(
         *INVENTORY_COLUMNS, *carry,
         title_key("Application_Title").alias("title_key"),
         version_keys("_Application_Version", mode).alias("installed_key"),

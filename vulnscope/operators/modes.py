@@ -8,7 +8,7 @@ from ..functions.keys import title_key
 from ..functions.versions import in_range, numeric_version, parse_status, segment_key
 from ..schemas import INVENTORY_COLUMNS, MATCH_KEY
 from .correlate import correlation_targets
-from .sizing import bounded_broadcast
+from .sizing import bounded_broadcast, spread
 
 
 def mode_disagreement(inventory: DataFrame, mapping: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def mode_disagreement(inventory: DataFrame, mapping: DataFrame, catalog: DataFra
     targets = bounded_broadcast(numeric.select(
         "*", segment_key("affected_version").alias("ak_segment"),
         segment_key("patched_version").alias("pk_segment")))
-    inv = inventory.select(
+    inv = spread(inventory.select(*INVENTORY_COLUMNS)).select(
         *INVENTORY_COLUMNS,
         title_key("Application_Title").alias("title_key"),
         numeric_version("_Application_Version").alias("ik_numeric"),

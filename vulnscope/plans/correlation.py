@@ -182,3 +182,14 @@ SELECT version, {numeric_sql('version')} AS numeric_value, {segment_sql('version
   occurrences
 FROM c
 """
+
+
+def correlate_vendor_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Matches of both inventory sources with vendor version order: letter suffixes after
+    the release ('1.0.1f' < '1.0.1g'), pre-release tags before it ('10.0-beta' < '10.0') and
+    build numbers as a last component. Keyed and tagged by source."""
+    inventory = inventory_ops.unified_inventory(read_table(spark, tables, "jamf_inventory"),
+                                                read_table(spark, tables, "intune_inventory"))
+    candidates = correlation_candidates(inventory, read_table(spark, tables, "app_mapping"),
+                                        read_table(spark, tables, "kevs"), "vendor", carry=("source",))
+    return dedupe_matches(candidates, "vendor", key=("source", *MATCH_KEY))
