@@ -34,11 +34,14 @@ def build_session(app_name: str = "vulnscope", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. When it is unset
-    (a local session, as in tests) a fresh local folder is made and set for the session.
+    On a cluster this setting names storage every executor can reach, and it must be set.
+    When it is unset in a local session (as in tests) a fresh local folder is made and set
+    for the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="vulnscope-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
