@@ -25,6 +25,8 @@ HISTORY_PAIRS = [
     (H.run_exposure_delta, H.RUN_EXPOSURE_DELTA_SQL),
     (RN.run_modes, RN.RUN_MODES_SQL),
     (RN.export_matches_csv, RN.EXPORT_MATCHES_CSV_SQL),
+    (RN.scheduled_run_replay, RN.SCHEDULED_RUN_REPLAY_SQL),
+    (RN.normal_run, RN.NORMAL_RUN_SQL),
 ]
 
 

@@ -113,3 +113,48 @@ SELECT Computer_Name, Application_Title, _Application_Version, 'jamf' AS source
 UNION ALL
 SELECT device_name, app_name, app_version, 'intune' FROM intune_inventory
 """
+
+
+RUN_MODES_CTE = """
+SELECT run_id, scheduled_at,
+       CASE WHEN lower(health_flag) = 'true' THEN 'health' ELSE 'normal' END AS mode
+FROM run_schedule
+"""
+
+
+def fetch_loads_sql() -> str:
+    """Catalogue rows each normal run's fetch adds, with the run and its time."""
+    return f"""
+SELECT e.cve_id, d.description, d.cvss_score,
+       {row_products_sql('e.affected_products', 'e.product')} AS affected_products, e.product,
+       r.scheduled_at AS loaded_at, r.run_id AS load_run_id
+FROM (SELECT DISTINCT ON (fetch_id, cve_id) * FROM kev_feed) e
+JOIN ({latest_details_sql()}) d USING (cve_id)
+JOIN ({RUN_MODES_CTE}) r ON r.run_id = e.fetch_id AND r.mode = 'normal'
+"""
+
+
+def run_match_counts_sql(catalog: str, runs: str) -> str:
+    """Per run of ``runs`` (run_id, scheduled_at): numeric-mode match keys and distinct
+    device names over the inventory landed by the run and the ``catalog`` rows (with
+    ``loaded_at`` and ``load_run_id``) that the run may see (``visible``)."""
+    return f"""
+WITH cat AS ({catalog}),
+ranges AS (
+  SELECT DISTINCT k.cve_id, lower(coalesce(p.ap.product, k.product)) AS product_key, k.visible_from,
+         {numeric_sql('v.v.less_than')} AS pk
+  FROM cat k, (SELECT unnest(k.affected_products) AS ap) p, (SELECT unnest(p.ap.versions) AS v) v
+  WHERE v.v IS NOT NULL),
+aliases AS (
+  SELECT DISTINCT {title_key_sql('jamf_app_title')} AS title_key, lower(kev_product) AS product_key
+  FROM app_mapping WHERE jamf_app_title IS NOT NULL AND kev_product IS NOT NULL),
+runs AS ({runs}),
+keys AS (
+  SELECT DISTINCT r.run_id, j.Computer_Name, j.Application_Title, j._Application_Version, g.cve_id
+  FROM runs r JOIN jamf_inventory j ON j._landed_at <= r.scheduled_at
+  JOIN aliases a ON {title_key_sql('j.Application_Title')} = a.title_key
+  JOIN ranges g ON g.product_key = a.product_key AND g.visible_from <= r.scheduled_at
+  WHERE {numeric_sql('j._Application_Version')} < g.pk)
+SELECT run_id, count(*) AS match_count, count(DISTINCT Computer_Name) AS endpoint_count
+FROM keys GROUP BY run_id
+"""
