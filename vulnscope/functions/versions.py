@@ -92,6 +92,19 @@ def vendor_key(version: Column | str) -> Column:
     return F.when(whole & complete, F.concat(numeric, trailer))
 
 
+# Text that can have a segment or vendor key starts like this (after trimming).
+KEY_START_PATTERN = r"^[vV]?[0-9]"
+
+
+def may_have_key(version: Column | str, mode: str) -> Column:
+    """A cheap test that every version with a key in ``mode`` passes; used to drop rows
+    early (it may reach the scan), while the full key is parsed later in parallel."""
+    check_mode(mode)
+    if mode == "numeric":
+        return numeric_version(version).isNotNull()
+    return F.trim(_col(version)).rlike(KEY_START_PATTERN)
+
+
 def version_keys(installed: Column | str, mode: str) -> Column:
     """The key that the given mode compares for an installed or catalogue version."""
     check_mode(mode)

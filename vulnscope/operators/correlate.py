@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.keys import product_key, title_key
-from ..functions.versions import check_mode, in_range, version_keys
+from ..functions.versions import check_mode, in_range, may_have_key, version_keys
 from ..schemas import INVENTORY_COLUMNS, MATCH_COLUMNS, MATCH_KEY
 from .ranges import flatten_ranges
 from .sizing import bounded_broadcast, spread
@@ -63,17 +63,25 @@ def correlation_candidates(inventory: DataFrame, mapping: DataFrame, catalog: Da
     give repeated candidates.
     """
     targets = bounded_broadcast(correlation_targets(mapping, catalog, mode, target_carry))
-    inv = spread(inventory.select(*INVENTORY_COLUMNS, *carry)).select(
+    early = inventory.where(may_have_key("_Application_Version", mode))
+    inv = spread(early.select(*INVENTORY_COLUMNS, *carry)).select(
         *INVENTORY_COLUMNS, *carry,
         title_key("Application_Title").alias("title_key"),
         version_keys("_Application_Version", mode).alias("installed_key"),
-    ).where(F.col("installed_key").isNotNull())
-    condition = (inv["title_key"] == targets["target_title_key"]) & in_range(
+    )
+    # The version test is wrapped so that no "key is not NULL" filter is inferred and
+    # pushed below the spread: version keys are then parsed after it, in parallel. A
+    # NULL key still never matches.
+    condition = (inv["title_key"] == targets["target_title_key"]) & F.coalesce(in_range(
         inv["installed_key"], targets["affected_key"], targets["patched_key"],
-        targets["patched_version"], mode)
+        targets["patched_version"], mode), F.lit(False))
     return inv.join(targets, condition, "inner")
 
 
+# The range columns a match carries, in match column order.
+RANGE_COLUMNS = tuple(c for c in MATCH_COLUMNS if c not in MATCH_KEY)
+
+
 def best_range(mode: str) -> Column:
     """The preferred candidate per match key: largest patched key (NULL last), then largest
     patched text, score, affected text and description (code point order, NULL last)."""
@@ -94,7 +102,7 @@ def dedupe_matches(candidates: DataFrame, mode: str, key: Sequence[str] = MATCH_
     )
     return grouped.select(
         *key,
-        *[F.col(f"best.{c}").alias(c) for c in MATCH_COLUMNS if c not in key],
+        *[F.col(f"best.{c}").alias(c) for c in RANGE_COLUMNS],
         *extra.keys(),
     )
 

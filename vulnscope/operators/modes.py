@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.keys import title_key
-from ..functions.versions import in_range, numeric_version, parse_status, segment_key
+from ..functions.versions import in_range, may_have_key, numeric_version, parse_status, segment_key
 from ..schemas import INVENTORY_COLUMNS, MATCH_KEY
 from .correlate import correlation_targets
 from .sizing import bounded_broadcast, spread
@@ -24,12 +24,14 @@ def mode_disagreement(inventory: DataFrame, mapping: DataFrame, catalog: DataFra
     targets = bounded_broadcast(numeric.select(
         "*", segment_key("affected_version").alias("ak_segment"),
         segment_key("patched_version").alias("pk_segment")))
-    inv = spread(inventory.select(*INVENTORY_COLUMNS)).select(
+    early = inventory.where(may_have_key("_Application_Version", "numeric")
+                            | may_have_key("_Application_Version", "segment"))
+    inv = spread(early.select(*INVENTORY_COLUMNS)).select(
         *INVENTORY_COLUMNS,
         title_key("Application_Title").alias("title_key"),
         numeric_version("_Application_Version").alias("ik_numeric"),
         segment_key("_Application_Version").alias("ik_segment"),
-    ).where(F.col("ik_numeric").isNotNull() | F.col("ik_segment").isNotNull())
+    )
     numeric_test = F.coalesce(in_range(inv["ik_numeric"], targets["ak_numeric"], targets["pk_numeric"],
                                        targets["patched_version"], "numeric"), F.lit(False))
     segment_test = F.coalesce(in_range(inv["ik_segment"], targets["ak_segment"], targets["pk_segment"],
