@@ -66,3 +66,13 @@ def version_parse_report(inventories: list[DataFrame], catalog: DataFrame) -> Da
         parse_status("version").alias("status"),
         "occurrences",
     )
+
+
+def normalize_versions(df: DataFrame, column: str, prefix: str = "") -> DataFrame:
+    """Add the comparable keys of a version column under both modes and its parse status:
+    ``<prefix>numeric_value``, ``<prefix>segment_key``, ``<prefix>status``."""
+    return df.withColumns({
+        f"{prefix}numeric_value": numeric_version(column),
+        f"{prefix}segment_key": segment_key(column),
+        f"{prefix}status": parse_status(column),
+    })

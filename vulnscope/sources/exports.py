@@ -34,3 +34,12 @@ def read_intune_json_export(spark: SparkSession, path: str) -> DataFrame:
     device_id, publisher and os. Missing fields are NULL."""
     raw = spark.read.schema(INTUNE_EXPORT).json(path)
     return conform_intune(raw, keep=("device_id", "publisher", "os"))
+
+
+CVE_DETAILS_JSON = "cve_id string, description string, cvss_score double, cvss_vector string, cwe string, " \
+                   "published_at timestamp, modified_at timestamp"
+
+
+def read_cve_details_json(spark: SparkSession, path: str) -> DataFrame:
+    """CVE details delivered as JSON Lines, read with an explicit schema."""
+    return spark.read.schema(CVE_DETAILS_JSON).json(path)

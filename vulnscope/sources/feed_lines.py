@@ -148,3 +148,17 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_feed_lines(lines: DataFrame) -> DataFrame:
     return quarantined_lines(classify_lines(lines))
+
+
+def read_landed_lines(spark, root: str) -> DataFrame:
+    """(file_name, line_no, line) of every JSON Lines file under ``root``; each file is
+    read whole, so line numbers are exact."""
+    from ..streaming.feed_validation import lines_of_files
+    files = (spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+             .load(root).select(F.col("_metadata.file_path").alias("path"), "value"))
+    return lines_of_files(files, root)
+
+
+def read_feed(spark, root: str) -> DataFrame:
+    """Landed feed files under ``root`` as feed records (lines that fit the schema)."""
+    return parse_feed_lines(read_landed_lines(spark, root))
