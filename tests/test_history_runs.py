@@ -137,3 +137,19 @@ def test_csv_export_skips_empty(spark, tiny):
     target = os.path.join(tempfile.mkdtemp(prefix="csv-"), "none")
     assert not export_csv(matches(spark, tiny).limit(0), target)
     assert not os.path.exists(target)
+
+
+def test_normal_run_can_skip_alerts_already_ticketed(spark, tiny):
+    state = tempfile.mkdtemp(prefix="normal-run-suppress-")
+    run = jobs.find_run(spark, tiny, "normal")
+    row = jobs.normal_run(spark, tiny, state, run, suppress_sent=True).collect()[0]
+    queued = spark.read.parquet(os.path.join(state, "outbox")).count()
+    history_rows = spark.read.parquet(os.path.join(state, "history")).count()
+    assert history_rows == row.match_count
+    assert queued <= row.match_count
+    receipts = spark.read.parquet(os.path.join(tiny, "ticket_receipts.parquet"))
+    from vulnscope.operators.alerts import ticketed_alerts
+    stored = jobs.history_of(spark, state)
+    already = stored.join(ticketed_alerts(receipts), ["Computer_Name", "Application_Title",
+                                                      "_Application_Version", "cve_id"], "left_semi").count()
+    assert queued == row.match_count - already
