@@ -11,7 +11,7 @@ from ..schemas import INTUNE_COLUMN_MAP, INVENTORY_COLUMNS
 
 def conform_inventory(df: DataFrame, column_map: Mapping[str, str],
                       keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rename a source's columns onto the inventory contract, keeping ``keep`` extras.
+    """Rename a source's columns onto the inventory shape, keeping ``keep`` extras.
 
     Values are unchanged. A source missing one of the three columns is rejected.
     """
