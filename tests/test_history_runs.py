@@ -23,6 +23,7 @@ HISTORY_PAIRS = [
     (H.matches_by_application, H.MATCHES_BY_APPLICATION_SQL),
     (H.exposure_lifecycle, H.EXPOSURE_LIFECYCLE_SQL),
     (H.run_exposure_delta, H.RUN_EXPOSURE_DELTA_SQL),
+    (H.open_exposure_age, H.OPEN_EXPOSURE_AGE_SQL),
     (RN.run_modes, RN.RUN_MODES_SQL),
     (RN.export_matches_csv, RN.EXPORT_MATCHES_CSV_SQL),
     (RN.scheduled_run_replay, RN.SCHEDULED_RUN_REPLAY_SQL),

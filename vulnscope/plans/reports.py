@@ -122,3 +122,18 @@ WITH a AS ({_PER_ALERT.format(group='')})
 SELECT Computer_Name, Application_Title, _Application_Version, cve_id, attempts, first_run_id, last_run_id
 FROM a WHERE ticketed = 0
 """
+
+
+def exposures_by_severity(spark: SparkSession, tables: str, mode: str = "numeric") -> DataFrame:
+    """Per CVSS rating: CVEs, matches and endpoints exposed now, for patch priorities."""
+    return reports.exposures_by_severity(matches(spark, tables, mode))
+
+
+EXPOSURES_BY_SEVERITY_SQL = f"""
+SELECT CASE WHEN cvss_score IS NULL THEN 'unscored' WHEN cvss_score >= 9.0 THEN 'critical'
+            WHEN cvss_score >= 7.0 THEN 'high' WHEN cvss_score >= 4.0 THEN 'medium'
+            WHEN cvss_score > 0.0 THEN 'low' ELSE 'none' END AS severity,
+       count(DISTINCT cve_id) AS cve_count, count(*) AS match_count,
+       count(DISTINCT Computer_Name) AS endpoint_count
+FROM {_MATCHES_NUMERIC} m GROUP BY 1
+"""
