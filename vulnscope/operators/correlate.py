@@ -22,15 +22,6 @@ from .ranges import flatten_ranges
 from .sizing import bounded_broadcast, spread
 
 
-def alias_pairs(mapping: DataFrame) -> DataFrame:
-    """Distinct (title key, product key) pairs of the alias table; NULL keys never join."""
-    return (mapping
-            .select(title_key("jamf_app_title").alias("title_key"),
-                    product_key("kev_product").alias("product_key"))
-            .where(F.col("title_key").isNotNull() & F.col("product_key").isNotNull())
-            .distinct())
-
-
 def correlation_targets(mapping: DataFrame, catalog: DataFrame, mode: str,
                         carry: Sequence[str] = ()) -> DataFrame:
     """Ranges reachable from each alias title key, with the mode's version keys.
@@ -42,8 +33,13 @@ def correlation_targets(mapping: DataFrame, catalog: DataFrame, mode: str,
     keyed = ranges.select(
         product_key("product").alias("product_key"),
         "cve_id", "kev_description", "cvss_score", "affected_version", "patched_version", *carry,
-    ).distinct()
-    targets = alias_pairs(mapping).join(keyed, "product_key").drop("product_key").distinct()
+    )
+    aliases = (mapping.select(title_key("jamf_app_title").alias("title_key"),
+                              product_key("kev_product").alias("product_key"))
+               .where(F.col("title_key").isNotNull() & F.col("product_key").isNotNull()))
+    # Both inputs are small fixed-size tables; one distinct after the join absorbs repeated
+    # aliases and ranges repeated across catalogue loads.
+    targets = aliases.join(keyed, "product_key").drop("product_key").distinct()
     return targets.select(
         F.col("title_key").alias("target_title_key"),
         "cve_id", "kev_description", "cvss_score", "affected_version", "patched_version",
