@@ -4,26 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Largest number of rows a join side may have to be broadcast to every executor.
-# Override per session with the setting ``vulnscope.broadcast.maxRows``.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# Largest join side that may be broadcast to every executor, in rows and in bytes (as
+# measured by the rows' JSON text, which is at least their in-memory size for text).
+# Override per session with ``vulnscope.broadcast.maxRows`` and ``vulnscope.broadcast.maxBytes``.
+DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+
+
+def _setting(df: DataFrame, name: str, default: int) -> int:
+    value = df.sparkSession.conf.get(name, None)
+    return int(value) if value else default
 
 
 def broadcast_max_rows(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("vulnscope.broadcast.maxRows", None)
-    return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
+    return _setting(df, "vulnscope.broadcast.maxRows", DEFAULT_BROADCAST_MAX_ROWS)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes``
+    bytes of row text.
 
-    The count runs one small job over the (small, fixed-size) inputs of ``df``. Above the
-    limit the side is left unmarked, so Spark plans a shuffle join instead and adaptive
-    execution splits skewed keys.
+    One small aggregate job over the (small, fixed-size) inputs of ``df`` measures both.
+    Above either limit the side is left unmarked, so Spark plans a shuffle join instead and
+    adaptive execution splits skewed keys.
     """
-    limit = broadcast_max_rows(df) if max_rows is None else max_rows
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
+    row_limit = broadcast_max_rows(df) if max_rows is None else max_rows
+    byte_limit = _setting(df, "vulnscope.broadcast.maxBytes", DEFAULT_BROADCAST_MAX_BYTES) \
+        if max_bytes is None else max_bytes
+    size = df.agg(F.count("*").alias("rows"),
+                  F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))).alias("bytes")).first()
+    small = size["rows"] <= row_limit and (size["bytes"] or 0) <= byte_limit
+    return F.broadcast(df) if small else df
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
