@@ -154,3 +154,18 @@ def test_normal_run_can_skip_alerts_already_ticketed(spark, tiny):
     already = stored.join(ticketed_alerts(receipts), ["Computer_Name", "Application_Title",
                                                       "_Application_Version", "cve_id"], "left_semi").count()
     assert queued == row.match_count - already
+
+
+def test_days_and_times_are_utc_in_any_session_zone(spark, tiny):
+    from vulnscope.operators.reports import health_ticket
+    expected = H.dashboard_endpoints_over_time(spark, tiny).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert H.dashboard_endpoints_over_time(spark, tiny).collect() == expected
+        run = jobs.find_run(spark, tiny, "health")
+        ticket = health_ticket(matches(spark, tiny).limit(0), run.run_id, run.scheduled_at, "ITSEC",
+                               ("kev",)).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    utc_run = jobs.find_run(spark, tiny, "health")
+    assert utc_run.scheduled_at.strftime("%Y-%m-%d %H:%M:%S") + "Z" in ticket.description

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions.times import utc_date
 from ..schemas import CATALOG, HISTORY
 from .tables import read_table
 
@@ -46,7 +47,7 @@ def read_catalog(spark: SparkSession, tables: str, loads_path: str | None = None
 
 def write_match_history(history: DataFrame, path: str) -> None:
     """Store history partitioned by UTC day of processing and by run."""
-    overwrite_partitions(history.withColumn("day", F.to_date("_processed_at")), path, "day", "run_id")
+    overwrite_partitions(history.withColumn("day", utc_date("_processed_at")), path, "day", "run_id")
 
 
 def read_match_history(spark: SparkSession, path: str) -> DataFrame:
