@@ -7,8 +7,10 @@ and CVE, all ranges already sorted in preference order, and the first one that p
 version test wins. Because every row of a match key meets the same ranges, any batch
 that first sees a key emits the same values the batch job would. A streaming
 de-duplication on the match key keeps the keys already emitted in the state store, so a
-key repeated by later or late rows is never emitted again; the file sink and the
-checkpoint make the output exactly-once across stops and restarts.
+key repeated by later or late rows is never emitted again. Each micro-batch writes its new
+matches, and one ticket payload per match, to partitions named by the batch id; after a
+stop Spark reruns an unfinished batch with the same input and state, and the rerun
+replaces its own partitions, so the output is exactly-once across stops and restarts.
 """
 
 from __future__ import annotations
@@ -18,8 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.keys import title_key
 from ..functions.versions import in_range, version_keys
+from ..operators.alerts import DEFAULT_PROJECT, ticket_outbox_rows, ticket_payloads
 from ..operators.correlate import correlation_targets
 from ..operators.sizing import bounded_broadcast
+from ..sources.sinks import overwrite_partitions, write_outbox
 from ..schemas import INVENTORY_COLUMNS, MATCH_COLUMNS, MATCH_KEY
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,9 +56,12 @@ def row_matches(inventory: DataFrame, targets: DataFrame, mode: str) -> DataFram
 def start_incremental_correlation(spark: SparkSession, landing: str, inventory_schema,
                                   mapping: DataFrame, catalog: DataFrame, mode: str,
                                   matches_path: str, checkpoint: str, files_per_batch: int = 1,
-                                  available_now: bool = True) -> StreamingQuery:
-    """Start correlating inventory files landing under ``landing`` (Parquet); new matches
-    are appended to ``matches_path`` exactly once. Returns the running query."""
+                                  available_now: bool = True, outbox_path: str | None = None,
+                                  project: str = DEFAULT_PROJECT) -> StreamingQuery:
+    """Start correlating inventory files landing under ``landing`` (Parquet). Each batch's
+    new matches go to ``matches_path`` (partition ``batch_id``) and, when ``outbox_path``
+    is given, one ticket payload per new match to that outbox (channel 'ticket', run
+    ``stream-<batch id>``). Returns the running query."""
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     inventory = (spark.readStream.schema(inventory_schema)
@@ -62,7 +69,16 @@ def start_incremental_correlation(spark: SparkSession, landing: str, inventory_s
                  .parquet(landing))
     targets = bounded_broadcast(ranked_targets(mapping, catalog, mode))
     new_matches = row_matches(inventory, targets, mode).dropDuplicates(list(MATCH_KEY))
-    writer = (new_matches.writeStream.format("parquet").outputMode("append")
-              .option("path", matches_path).option("checkpointLocation", checkpoint))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        stored = batch.persist()
+        overwrite_partitions(stored.withColumn("batch_id", F.lit(batch_id).cast("bigint")), matches_path, "batch_id")
+        if outbox_path:
+            payloads = ticket_payloads(stored, project)
+            write_outbox(ticket_outbox_rows(payloads, F.lit(f"stream-{batch_id}")), outbox_path)
+        stored.unpersist()
+
+    writer = (new_matches.writeStream.outputMode("append").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
