@@ -67,3 +67,23 @@ def test_ticket_payloads_print_null_as_empty(spark):
         assert "null" not in p.description and p.cve_id in p.summary
         assert len(p.description.split("\n")) == 5
     assert set(MATCH_COLUMNS[:4]) <= set(payloads[0].asDict())
+
+
+def test_markdown_and_chat_carry_the_preview_rows(spark, odd):
+    from vulnscope.plans.correlation import matches
+    found = matches(spark, odd, "segment")
+    markdown, shown, total = reports.markdown_preview(found).select("markdown", "shown", "total").collect()[0]
+    assert total == found.count() and shown == min(25, total)
+    top = reports.preview_matches(found, 25).collect()
+    lines = markdown.split("\n")
+    body = lines[2:2 + shown]
+    for line, row in zip(body, top):
+        cells = [c.replace("\\|", "|") for c in line[2:-2].split(" | ")]
+        assert cells == ["" if v is None else str(v).replace("\n", " ") for v in list(row)[1:]]
+    assert ("of %d" % total in markdown) == (total > 25)
+    payload, chat_shown, chat_total = reports.chat_digest_payload(found).collect()[0]
+    text = json.loads(payload)["text"]
+    rows_in_chat = text.split("```")[1].strip("\n").split("\n")[1:]
+    assert chat_total == total and chat_shown == min(10, total) == len(rows_in_chat)
+    for line, row in zip(rows_in_chat, top[:10]):
+        assert line == " | ".join("" if v is None else str(v) for v in list(row)[1:])
