@@ -4,16 +4,19 @@ Plan: the catalogue and the alias table are small and fixed, so they are joined
 one "targets" table keyed by title key (alias title -> product -> ranges, with version keys
 precomputed). The inventory, the only large input, is scanned once and joined to the targets
 on the title key with the version test as the join's residual condition; the targets are
-broadcast when a count proves them small. Matches are deduplicated per match key with a
-max over a struct, which Spark aggregates partially on the map side, so a key repeated by
-many devices (one shared device name, re-sent exports) is collapsed before the shuffle.
+broadcast when one aggregate job proves them small. Within each (title key, CVE) the
+targets are ranked once, in preference order, on that small table; matches are then
+deduplicated per match key by a hash aggregate of the best rank, combined on the map side,
+so a key repeated by many devices (one shared device name, re-sent exports) collapses
+before the shuffle and only eight bytes of range identity cross it. The preferred range's
+columns (descriptions can be long) are fetched back through the same broadcast table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.keys import product_key, title_key
 from ..functions.versions import check_mode, in_range, may_have_key, version_keys
@@ -40,25 +43,34 @@ def correlation_targets(mapping: DataFrame, catalog: DataFrame, mode: str,
     # Both inputs are small fixed-size tables; one distinct after the join absorbs repeated
     # aliases and ranges repeated across catalogue loads.
     targets = aliases.join(keyed, "product_key").drop("product_key").distinct()
-    return targets.select(
+    keyed_targets = targets.select(
         F.col("title_key").alias("target_title_key"),
         "cve_id", "kev_description", "cvss_score", "affected_version", "patched_version",
         version_keys("affected_version", mode).alias("affected_key"),
         version_keys("patched_version", mode).alias("patched_key"),
         *carry,
     )
+    # Preference within a (title key, CVE): largest patched key (NULL last), then largest
+    # patched text, score, affected text, description (code point order, NULL last). The
+    # highest rank is the preferred range.
+    preference = Window.partitionBy("target_title_key", "cve_id").orderBy(
+        "patched_key", "patched_version", "cvss_score", "affected_version", "kev_description", *carry)
+    return keyed_targets.withColumn("target_rank", F.row_number().over(preference))
 
 
 def correlation_candidates(inventory: DataFrame, mapping: DataFrame, catalog: DataFrame,
                            mode: str, carry: Sequence[str] = (),
-                           target_carry: Sequence[str] = ()) -> DataFrame:
+                           target_carry: Sequence[str] = (),
+                           targets: DataFrame | None = None) -> DataFrame:
     """Every (inventory row, range) pair that passes the mode's version test.
 
     ``carry`` names extra inventory columns kept on each candidate (a source tag, a landing
-    time); ``target_carry`` names catalogue columns kept likewise. Repeated inventory rows
-    give repeated candidates.
+    time); ``target_carry`` names catalogue columns kept likewise. ``targets`` may pass
+    targets already built and size-checked. Repeated inventory rows give repeated
+    candidates.
     """
-    targets = bounded_broadcast(correlation_targets(mapping, catalog, mode, target_carry))
+    if targets is None:
+        targets = bounded_broadcast(correlation_targets(mapping, catalog, mode, target_carry))
     early = inventory.where(may_have_key("_Application_Version", mode))
     inv = spread(early.select(*INVENTORY_COLUMNS, *carry)).select(
         *INVENTORY_COLUMNS, *carry,
@@ -78,32 +90,25 @@ def correlation_candidates(inventory: DataFrame, mapping: DataFrame, catalog: Da
 RANGE_COLUMNS = tuple(c for c in MATCH_COLUMNS if c not in MATCH_KEY)
 
 
-def best_range(mode: str) -> Column:
-    """The preferred candidate per match key: largest patched key (NULL last), then largest
-    patched text, score, affected text and description (code point order, NULL last)."""
-    check_mode(mode)
-    return F.struct(
-        F.col("patched_key").alias("rank_key"),
-        "patched_version", "cvss_score", "affected_version", "kev_description",
-    )
-
-
-def dedupe_matches(candidates: DataFrame, mode: str, key: Sequence[str] = MATCH_KEY,
-                   extra: Mapping[str, Column] | None = None) -> DataFrame:
-    """One row per match key with the preferred range's columns, plus ``extra`` aggregates."""
+def best_matches(inventory: DataFrame, mapping: DataFrame, catalog: DataFrame, mode: str,
+                 key: Sequence[str] = MATCH_KEY, carry: Sequence[str] = (),
+                 extra: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row per match key with its preferred range's columns, plus ``extra`` aggregates
+    over the key's candidates (``carry`` names the inventory columns they need)."""
     extra = dict(extra or {})
-    grouped = candidates.groupBy(*key).agg(
-        F.max(best_range(mode)).alias("best"),
+    targets = bounded_broadcast(correlation_targets(mapping, catalog, mode))
+    candidates = correlation_candidates(inventory, mapping, catalog, mode, carry=carry, targets=targets)
+    # The title key is a function of the raw title, so grouping by it too keeps the groups.
+    best = candidates.groupBy(*key, "title_key").agg(
+        F.max("target_rank").alias("target_rank"),
         *[agg.alias(name) for name, agg in extra.items()],
     )
-    return grouped.select(
-        *key,
-        *[F.col(f"best.{c}").alias(c) for c in RANGE_COLUMNS],
-        *extra.keys(),
-    )
+    ranges = targets.select(F.col("target_title_key").alias("title_key"), "cve_id", "target_rank",
+                            *RANGE_COLUMNS)
+    return best.join(ranges, ["title_key", "cve_id", "target_rank"]).select(*key, *RANGE_COLUMNS, *extra)
 
 
 def correlate(inventory: DataFrame, mapping: DataFrame, catalog: DataFrame,
               mode: str) -> DataFrame:
     """Matches of installed applications to catalogued vulnerable ranges (8 columns)."""
-    return dedupe_matches(correlation_candidates(inventory, mapping, catalog, mode), mode)
+    return best_matches(inventory, mapping, catalog, mode)

@@ -13,7 +13,7 @@ from ..functions.versions import SEGMENT_PATTERN
 from ..operators import catalog as catalog_ops
 from ..operators import inventory as inventory_ops
 from ..operators import modes, resolve
-from ..operators.correlate import correlate, correlation_candidates, dedupe_matches
+from ..operators.correlate import best_matches, correlate
 from ..operators.ranges import kev_version_ranges as distinct_ranges
 from ..schemas import MATCH_KEY
 from ..sources.tables import read_table
@@ -88,9 +88,8 @@ def correlate_unified_segment(spark: SparkSession, tables: str) -> DataFrame:
     """Segment-mode matches of both sources together, keyed and tagged by source."""
     inventory = inventory_ops.unified_inventory(read_table(spark, tables, "jamf_inventory"),
                                                 read_table(spark, tables, "intune_inventory"))
-    candidates = correlation_candidates(inventory, read_table(spark, tables, "app_mapping"),
-                                        read_table(spark, tables, "kevs"), "segment", carry=("source",))
-    return dedupe_matches(candidates, "segment", key=("source", *MATCH_KEY))
+    return best_matches(inventory, read_table(spark, tables, "app_mapping"), read_table(spark, tables, "kevs"),
+                        "segment", key=("source", *MATCH_KEY), carry=("source",))
 
 
 def mode_disagreement(spark: SparkSession, tables: str) -> DataFrame:
@@ -190,6 +189,5 @@ def correlate_vendor_versions(spark: SparkSession, tables: str) -> DataFrame:
     build numbers as a last component. Keyed and tagged by source."""
     inventory = inventory_ops.unified_inventory(read_table(spark, tables, "jamf_inventory"),
                                                 read_table(spark, tables, "intune_inventory"))
-    candidates = correlation_candidates(inventory, read_table(spark, tables, "app_mapping"),
-                                        read_table(spark, tables, "kevs"), "vendor", carry=("source",))
-    return dedupe_matches(candidates, "vendor", key=("source", *MATCH_KEY))
+    return best_matches(inventory, read_table(spark, tables, "app_mapping"), read_table(spark, tables, "kevs"),
+                        "vendor", key=("source", *MATCH_KEY), carry=("source",))

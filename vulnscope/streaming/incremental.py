@@ -30,10 +30,10 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def ranked_targets(mapping: DataFrame, catalog: DataFrame, mode: str) -> DataFrame:
-    """Per (title key, CVE): its ranges as an array sorted in preference order (largest
-    patched key first, then patched text, score, affected text, description; NULL last)."""
+    """Per (title key, CVE): its ranges as an array sorted in preference order (highest
+    target rank first)."""
     targets = correlation_targets(mapping, catalog, mode)
-    ranked = F.struct(F.col("patched_key").alias("rank_key"), "patched_version", "cvss_score",
+    ranked = F.struct("target_rank", F.col("patched_key").alias("rank_key"), "patched_version", "cvss_score",
                       "affected_version", "kev_description", "affected_key")
     return targets.groupBy("target_title_key", "cve_id").agg(
         F.sort_array(F.collect_list(ranked), asc=False).alias("ranges"))
