@@ -14,8 +14,13 @@ from .tables import read_table
 
 
 def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df``; other partitions stay.
+
+    Rows are rebalanced by the partition columns first, so each partition is written as a
+    few files of a sensible size; adaptive execution splits a partition that holds a large
+    share of the rows instead of sending it to one task.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
