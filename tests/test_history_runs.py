@@ -124,8 +124,8 @@ def test_csv_export_round_trip(spark, odd):
     found = matches(spark, odd, "segment")
     target = os.path.join(tempfile.mkdtemp(prefix="csv-"), "matches")
     assert export_csv(found, target)
-    files = [f for f in os.listdir(target) if f.endswith(".txt") or f.startswith("part-")]
-    assert len(files) == 1
+    files = [f for f in os.listdir(target) if not f.startswith((".", "_"))]
+    assert files == ["matches.csv"]
     schema = ", ".join(f"{c} string" for c in found.columns)
     back = spark.read.schema(schema).csv(target, header=True, escape='"', multiLine=True,
                                          nullValue="\u0000", ignoreLeadingWhiteSpace=False,

@@ -82,8 +82,18 @@ def csv_field(value: F.Column) -> F.Column:
     return F.when(text.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(text)
 
 
-def export_csv(df: DataFrame, path: str) -> bool:
-    """Write all rows of ``df`` as one CSV file with a header under ``path``.
+def _rename_single_part(spark: SparkSession, folder: str, file_name: str) -> None:
+    """Give the one data file Spark wrote into ``folder`` the name ``file_name``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder + "/part-*"))
+    if len(parts) == 1:
+        fs.rename(parts[0].getPath(), jvm.org.apache.hadoop.fs.Path(folder + "/" + file_name))
+
+
+def export_csv(df: DataFrame, path: str, file_name: str = "matches.csv") -> bool:
+    """Write all rows of ``df`` as one CSV file with a header, ``path/file_name``.
 
     Lines are rendered in parallel; one final task writes the single file (an attachment
     for one ticket). Writes nothing and returns False when ``df`` is empty.
@@ -96,4 +106,5 @@ def export_csv(df: DataFrame, path: str) -> bool:
     head = df.sparkSession.range(1).select(F.lit(header).alias("value"), F.lit(0).alias("part"))
     (head.unionByName(lines).repartition(1).sortWithinPartitions("part").select("value")
      .write.mode("overwrite").text(path))
+    _rename_single_part(df.sparkSession, path, file_name)
     return True
