@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import alerts, reports
 from ..sources.tables import read_table
 from .correlation import matches
-from .sql_parts import correlate_sql
+from .sql_parts import correlate_sql, numeric_sql
 
 
 def health_summary(spark: SparkSession, tables: str, mode: str = "numeric") -> DataFrame:
@@ -137,3 +137,25 @@ SELECT CASE WHEN cvss_score IS NULL THEN 'unscored' WHEN cvss_score >= 9.0 THEN
        count(DISTINCT Computer_Name) AS endpoint_count
 FROM {_MATCHES_NUMERIC} m GROUP BY 1
 """
+
+
+def remediation_targets(spark: SparkSession, tables: str, mode: str = "numeric") -> DataFrame:
+    """Per installed title and version with exposures: reach, worst score, version to install."""
+    return reports.remediation_targets(matches(spark, tables, mode), mode)
+
+
+REMEDIATION_TARGETS_SQL = f"""
+WITH m AS {_MATCHES_NUMERIC},
+best AS (
+  SELECT Application_Title, _Application_Version, patched_version,
+         row_number() OVER (PARTITION BY Application_Title, _Application_Version
+                            ORDER BY {numeric_sql('patched_version')} DESC NULLS LAST, patched_version DESC) AS rn
+  FROM m WHERE patched_version IS NOT NULL)
+SELECT g.Application_Title, g._Application_Version, g.endpoint_count, g.cve_count, g.max_cvss,
+       b.patched_version AS upgrade_to
+FROM (SELECT Application_Title, _Application_Version, count(DISTINCT Computer_Name) AS endpoint_count,
+             count(DISTINCT cve_id) AS cve_count, max(cvss_score) AS max_cvss
+      FROM m GROUP BY ALL) g
+LEFT JOIN best b ON b.Application_Title = g.Application_Title
+ AND b._Application_Version = g._Application_Version AND b.rn = 1
+"""
