@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import alerts, reports
+from ..session import checkpoint_root
 from ..sources.tables import read_table
 from .correlation import matches
 from .sql_parts import correlate_sql, numeric_sql
@@ -21,14 +22,21 @@ def preview_matches(spark: SparkSession, tables: str, n: int = reports.TICKET_PR
     return reports.preview_matches(matches(spark, tables, mode), n)
 
 
+def stored_matches(spark: SparkSession, tables: str, mode: str = "numeric") -> DataFrame:
+    """Current matches, checkpointed to the shared checkpoint folder, for reports that read
+    them twice (a count and a preview) without correlating twice."""
+    checkpoint_root(spark)
+    return matches(spark, tables, mode).checkpoint(eager=True)
+
+
 def markdown_preview(spark: SparkSession, tables: str, mode: str = "numeric") -> DataFrame:
     """The first 25 matches as a Markdown table for the health ticket."""
-    return reports.markdown_preview(matches(spark, tables, mode)).select("markdown", "shown", "total")
+    return reports.markdown_preview(stored_matches(spark, tables, mode)).select("markdown", "shown", "total")
 
 
 def chat_digest_payload(spark: SparkSession, tables: str, mode: str = "numeric") -> DataFrame:
     """The chat message of the health summary as a JSON payload."""
-    return reports.chat_digest_payload(matches(spark, tables, mode))
+    return reports.chat_digest_payload(stored_matches(spark, tables, mode))
 
 
 def exposures_by_cve(spark: SparkSession, tables: str, mode: str = "numeric") -> DataFrame:
