@@ -169,3 +169,22 @@ def test_days_and_times_are_utc_in_any_session_zone(spark, tiny):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     utc_run = jobs.find_run(spark, tiny, "health")
     assert utc_run.scheduled_at.strftime("%Y-%m-%d %H:%M:%S") + "Z" in ticket.description
+
+
+def test_replay_redoes_a_run_stopped_midway_without_duplicates(spark, short_schedule):
+    clean = tempfile.mkdtemp(prefix="replay-clean-")
+    jobs.replay_schedule(spark, short_schedule, clean)
+    state = tempfile.mkdtemp(prefix="replay-stopped-")
+    jobs.replay_schedule(spark, short_schedule, state, max_runs=2)
+    # The third run writes its outputs but stops before it is recorded as finished.
+    third = jobs.scheduled_runs(spark, short_schedule)[2]
+    if third.mode == "normal":
+        jobs.normal_run(spark, short_schedule, state, third)
+    else:
+        jobs.health_run(spark, short_schedule, state, third)
+    resumed = rows(jobs.replay_schedule(spark, short_schedule, state).collect())
+    assert resumed == rows(spark.read.parquet(os.path.join(clean, "run_summaries")).select(
+        "run_id", "mode", "records_ingested", "match_count", "endpoint_count").collect())
+    for table in ("history", "outbox", "catalog_loads"):
+        assert rows(spark.read.parquet(os.path.join(state, table)).collect()) == rows(
+            spark.read.parquet(os.path.join(clean, table)).collect()), table
