@@ -188,3 +188,20 @@ def test_replay_redoes_a_run_stopped_midway_without_duplicates(spark, short_sche
     for table in ("history", "outbox", "catalog_loads"):
         assert rows(spark.read.parquet(os.path.join(state, table)).collect()) == rows(
             spark.read.parquet(os.path.join(clean, table)).collect()), table
+
+
+def test_history_is_stored_by_utc_day_and_run(spark, tiny):
+    target = os.path.join(tempfile.mkdtemp(prefix="history-"), "history")
+    stored = H.build_match_history(spark, tiny, target=target)
+    runs = {r.run_id: r._processed_at for r in stored.select("run_id", "_processed_at").distinct().collect()}
+    layout = {(day, run) for day in os.listdir(target) if day.startswith("day=")
+              for run in os.listdir(os.path.join(target, day)) if run.startswith("run_id=")}
+    expected = {(f"day={at.date().isoformat()}", f"run_id={run_id}") for run_id, at in runs.items()}
+    assert layout == expected
+
+
+def test_requeued_tickets_replace_the_runs_outbox_rows(spark, tiny):
+    outbox = os.path.join(tempfile.mkdtemp(prefix="outbox-"), "outbox")
+    first = RN.ticket_payloads(spark, tiny, outbox=outbox).count()
+    RN.ticket_payloads(spark, tiny, outbox=outbox)
+    assert spark.read.parquet(outbox).count() == first
