@@ -59,8 +59,8 @@ def test_numeric_values(spark):
 
 def test_vendor_order(spark):
     from vulnscope.functions.versions import vendor_key
-    ordered = ["10.0-beta", "10.0", "10.0.1", "10.0.1a", "10.0.1f (5)", "10.0.1g", "10.0.1g (12)", "10.0.2-rc1",
-               "10.0.2", "10.1"]
+    ordered = ["10.0-dev", "10.0-alpha", "10.0-beta", "10.0-beta2", "10.0-rc1", "10.0", "10.0.1", "10.0.1a",
+               "10.0.1f (5)", "10.0.1g", "10.0.1g (12)", "10.0.2-rc1", "10.0.2-rc2", "10.0.2", "10.1"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(ordered)], "i int, v string")
     got = [r.i for r in df.orderBy(vendor_key("v"), "i").collect()]
     assert got == list(range(len(ordered)))
@@ -85,3 +85,28 @@ def test_vendor_mode_equals_segment_on_plain_versions(spark):
         "product string")
     assert rows(correlate(inv, mapping, kevs, "vendor").collect()) == rows(
         correlate(inv, mapping, kevs, "segment").collect())
+
+
+def test_vendor_mode_catches_lettered_releases(spark):
+    from vulnscope.operators.correlate import correlate
+    # Made-up inventory and catalogue rows for the test.
+    inv = spark.createDataFrame(
+        [("host-1", "Crypto Lib", "1.0.1f"), ("host-2", "Crypto Lib", "1.0.1g"), ("host-3", "Crypto Lib", "1.0.1"),
+         ("host-4", "Crypto Lib", "1.0.2-beta"), ("host-5", "Crypto Lib", "1.0.2")],
+        "Computer_Name string, Application_Title string, _Application_Version string")
+    mapping = spark.createDataFrame([("Crypto Lib", "cryptolib")], "jamf_app_title string, kev_product string")
+    kevs = spark.createDataFrame(
+        [("CVE-1", "d", 7.5, [("CryptoLib", [("1.0.1", "1.0.1g"), ("1.0.2-alpha", "1.0.2")])], None)],
+        "cve_id string, description string, cvss_score double, "
+        "affected_products array<struct<product:string,versions:array<struct<version:string,less_than:string>>>>, "
+        "product string")
+    vendor = sorted(r.Computer_Name for r in correlate(inv, mapping, kevs, "vendor").collect())
+    segment = sorted(r.Computer_Name for r in correlate(inv, mapping, kevs, "segment").collect())
+    assert vendor == ["host-1", "host-3", "host-4"]
+    # A beta is after an alpha: the range starting at 1.0.2-beta leaves 1.0.2-alpha out.
+    later = kevs.selectExpr("cve_id", "description", "cvss_score",
+                            "array(named_struct('product', 'CryptoLib', 'versions', array(named_struct("
+                            "'version', '1.0.2-beta', 'less_than', '1.0.2')))) AS affected_products", "product")
+    alpha = inv.selectExpr("'host-6' AS Computer_Name", "Application_Title", "'1.0.2-alpha' AS _Application_Version")
+    assert correlate(alpha.limit(1), mapping, later, "vendor").count() == 0
+    assert "host-1" not in segment
