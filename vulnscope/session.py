@@ -33,19 +33,25 @@ def build_session(app_name: str = "vulnscope", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Folders made for sessions that name none, by application id.
+_own_folders: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and it must be set.
-    When it is unset in a local session (as in tests) a fresh local folder is made and set
-    for the session.
+    When it is unset in a local session (as in tests) a fresh local folder is made once per
+    application. Spark's checkpoints go to the same folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        context = spark.sparkContext
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="vulnscope-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        if context.applicationId not in _own_folders:
+            _own_folders[context.applicationId] = tempfile.mkdtemp(prefix="vulnscope-checkpoint-")
+        root = _own_folders[context.applicationId]
     spark.sparkContext.setCheckpointDir(root)
     return root
 
