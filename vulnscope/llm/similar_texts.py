@@ -208,7 +208,10 @@ def join_similar_documents(spark, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: of each class one row stays, unchanged."""
+    """The documents without near duplicates: of each class the row with the least ``doc_id``
+    stays, unchanged."""
     keyed = with_row_keys(docs).withColumn("id", F.xxhash64("file", "row"))
-    kept = near_duplicates(keyed.select("id", F.col("doc.text").alias("text"))).where("id = class_id").select("id")
+    classes = near_duplicates(keyed.select("id", F.col("doc.text").alias("text")))
+    kept = (classes.join(keyed.select("id", F.struct("doc.doc_id", "id").alias("order")), "id")
+            .groupBy("class_id").agg(F.min("order").alias("kept")).select("kept.id"))
     return keyed.join(kept, "id", "left_semi").select("doc.*")
