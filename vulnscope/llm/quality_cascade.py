@@ -181,7 +181,7 @@ class Narrowed(Measures):
 
 def sample_texts(docs: DataFrame, text: str, count: int = SAMPLE_DOCUMENTS) -> pa.Array:
     """Some texts from the first partitions that have any; only speed depends on them."""
-    return docs.select(F.col(f"`{text}`").cast("string").alias("text")).limit(count).toArrow().column("text").combine_chunks()
+    return pa.array([r[0] for r in docs.select(F.col(f"`{text}`").cast("string")).take(count)], pa.string())
 
 
 def quality_verdicts(docs: DataFrame, text: str = "text", keep: list[str] | None = None, rules: list[Rule] = RULES,
