@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 21  # text handled at once; bounds the memory of the arrays below
+PIECE_BYTES = 1 << 19  # text handled at once; bounds the memory of the arrays below
 
 WHITESPACE = np.zeros(256, bool)
 WHITESPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
