@@ -21,7 +21,7 @@ from ..session import checkpoint_root
 from ..sources.tables import read_table
 from .buckets import bucket_count, bucket_cuts
 from .stored_rows import with_row_keys
-from .textbytes import Fingerprints, Piece, covered, pieces
+from .textbytes import Fingerprints, Piece, covered, mix, pieces
 
 LENGTH = 200
 ANCHOR = 64
@@ -70,7 +70,7 @@ class Stretches:
         self.first = np.flatnonzero(inside & (change[:-1] | ~edge[:-2]))
         self.last = np.flatnonzero(inside & (change[1:] | ~edge[2:]))
         self.place = places[self.first].astype(np.int64)
-        self.anchors = codes[self.place]
+        self.anchors = mix(codes[self.place])  # the smallest codes are all alike; these fill all buckets
         self.contents = prints.of(self.first, self.last + length)
 
 
