@@ -20,7 +20,7 @@ from ..sources.tables import read_table
 from .sharing import share, shared
 from .textbytes import PUNCTUATION, Fingerprints, Piece, find_words, mix, pieces
 
-TRAINING_DOCUMENTS = 4000  # labelled documents of each kind that the model is fitted on, at most
+TRAINING_DOCUMENTS = 800  # labelled documents of each kind that the model is fitted on, at most
 BEGINNINGS = (4, 5, 6, 7, 8, 1 << 30)  # bytes of a word that serve as features; the last is all of it
 REACH = 48  # words after which the chain has forgotten a tag, to within rounding
 LEAST_SHARE = 0.01  # of the toxic documents must have a feature that marks words as toxic
