@@ -6,7 +6,7 @@ import pytest
 from vulnscope.session import build_session
 
 PROJECT_TABLES = ("jamf_inventory", "intune_inventory", "app_mapping", "kev_feed", "feed_lines",
-                  "cve_details", "kevs", "run_schedule", "ticket_receipts")
+                  "cve_details", "kevs", "run_schedule", "ticket_receipts", "alert_outbox")
 
 
 @pytest.fixture(scope="session")

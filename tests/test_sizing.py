@@ -1,8 +1,8 @@
-"""The broadcast size check and the spreading of small scans."""
+"""The broadcast size check."""
 
 from pyspark.sql import functions as F
 
-from vulnscope.operators.sizing import bounded_broadcast, spread
+from vulnscope.operators.sizing import bounded_broadcast
 
 
 def is_broadcast_hinted(df) -> bool:
@@ -17,11 +17,3 @@ def test_broadcast_only_within_row_and_byte_limits(spark):
     assert not is_broadcast_hinted(bounded_broadcast(wide, max_rows=10, max_bytes=1_000))
     empty = small.where(F.lit(False))
     assert is_broadcast_hinted(bounded_broadcast(empty, max_rows=0, max_bytes=0))
-
-
-def test_spread_only_when_too_few_partitions(spark):
-    one = spark.range(1000).coalesce(1)
-    assert spread(one, partitions=4).rdd.getNumPartitions() == 4
-    many = spark.range(1000).repartition(6)
-    assert spread(many, partitions=4).rdd.getNumPartitions() == 6
-    assert sorted(r.id for r in spread(one, partitions=4).collect()) == list(range(1000))

@@ -69,8 +69,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.health_run(spark, args.tables, args.state, run, args.mode).select(
             "run_id", "found", "match_count", "endpoint_count", "project", "summary").show(truncate=False)
     elif args.command == "replay":
-        jobs.replay_schedule(spark, args.tables, args.state, args.mode, args.max_runs).orderBy("run_id").show(
-            1000, truncate=False)
+        done = jobs.replay_schedule(spark, args.tables, args.state, args.mode, args.max_runs).orderBy("run_id")
+        done.show(done.count(), truncate=False)
     elif args.command == "ingest":
         _, counts = jobs.ingest_catalog(spark, args.tables, args.state, args.fetch_id)
         print(counts)

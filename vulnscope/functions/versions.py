@@ -11,7 +11,7 @@ from pyspark.sql import Column, functions as F
 
 # A decimal literal: optional sign, digits with an optional fraction (or a bare fraction),
 # optional exponent. Text such as 'inf', 'NaN', '1.1f' or '0x1p3' is not a number here.
-NUMERIC_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Leading numeric part of a version: optional 'v' or 'V', then dot-separated digit groups.
 SEGMENT_PATTERN = r"^[vV]?([0-9]+([.][0-9]+)*)"
@@ -22,7 +22,7 @@ TRAILING_ZEROS_PATTERN = r"([.]0+)+$"
 # Versions with vendor suffixes: numeric part, optional letter ('1.0.1f'), optional
 # pre-release tag ('-beta', '-rc2'), optional build number in parentheses (' (1148)').
 VENDOR_PATTERN = (r"^[vV]?([0-9]+(?:[.][0-9]+)*)([a-zA-Z])?"
-                  r"(?:-(dev|alpha|beta|preview|pre|rc)([0-9]*))?(?:\s*\(([0-9]+)\))?$")
+                  r"(?:-(dev|alpha|beta|preview|pre|rc)([0-9]*))?(?:\s*\(([0-9]+)\))?\z")
 
 # Pre-release tags in release order, each below the release itself (stage 0).
 PRE_RELEASE_STAGES = {"dev": -5, "alpha": -4, "beta": -3, "pre": -2, "preview": -2, "rc": -1}

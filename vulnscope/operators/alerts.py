@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ..functions.text import plain_text
+from ..functions.text import one_line, plain_text
 from ..schemas import MATCH_KEY
 
 DEFAULT_PROJECT = "ITSEC"
@@ -30,11 +30,11 @@ def ticket_payloads(matches: DataFrame, project: Column | str) -> DataFrame:
         F.lit("Known exploited vulnerability "), plain_text("cve_id"), F.lit(" in "),
         plain_text("Application_Title"), F.lit(" on "), plain_text("Computer_Name"))
     description = F.concat(
-        F.lit("Device: "), plain_text("Computer_Name"), F.lit("\n"),
-        F.lit("Application: "), plain_text("Application_Title"), F.lit("\n"),
-        F.lit("Installed version: "), plain_text("_Application_Version"), F.lit("\n"),
-        F.lit("CVE: "), plain_text("cve_id"), F.lit("\n"),
-        F.lit("Fixed in: "), plain_text("patched_version"))
+        F.lit("Device: "), one_line("Computer_Name"), F.lit("\n"),
+        F.lit("Application: "), one_line("Application_Title"), F.lit("\n"),
+        F.lit("Installed version: "), one_line("_Application_Version"), F.lit("\n"),
+        F.lit("CVE: "), one_line("cve_id"), F.lit("\n"),
+        F.lit("Fixed in: "), one_line("patched_version"))
     return matches.select(
         *MATCH_KEY,
         project_col.alias("project"),
@@ -86,3 +86,18 @@ def failed_deliveries(receipts: DataFrame) -> DataFrame:
     """Alerts none of whose attempts produced a ticket, with attempts and run span."""
     return (_per_alert(receipts).where(F.col("ticketed") == 0)
             .select(*MATCH_KEY, "attempts", "first_run_id", "last_run_id"))
+
+
+def reconcile_outbox(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per run, its distinct ticket alerts by what became of them: delivered, failed, never
+    attempted, or attempted without having been queued. Only receipts of the same run count.
+
+    Both tables become rows of one shape and meet in an aggregation by alert, so a NULL version
+    equals another and repeated rows change nothing."""
+    queued = outbox.where("channel = 'ticket'").select("run_id", *MATCH_KEY, F.lit(1).alias("q"), F.lit(0).alias("a"), F.lit(0).alias("d"))
+    tried = receipts.select("run_id", *MATCH_KEY, F.lit(0).alias("q"), F.lit(1).alias("a"), has_ticket().cast("int").alias("d"))
+    each = queued.unionAll(tried).groupBy("run_id", *MATCH_KEY).agg(*[(F.max(c) == 1).alias(c) for c in "qad"])
+    return each.groupBy("run_id").agg(
+        F.count_if(F.expr("q")).alias("queued"), F.count_if(F.expr("q and d")).alias("delivered"),
+        F.count_if(F.expr("q and a and not d")).alias("failed"), F.count_if(F.expr("q and not a")).alias("never_attempted"),
+        F.count_if(F.expr("a and not q")).alias("unqueued"))

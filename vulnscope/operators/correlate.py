@@ -22,7 +22,7 @@ from ..functions.keys import product_key, title_key
 from ..functions.versions import check_mode, in_range, may_have_key, version_keys
 from ..schemas import INVENTORY_COLUMNS, MATCH_COLUMNS, MATCH_KEY
 from .ranges import flatten_ranges
-from .sizing import bounded_broadcast, spread
+from .sizing import bounded_broadcast
 
 
 def correlation_targets(mapping: DataFrame, catalog: DataFrame, mode: str,
@@ -72,14 +72,13 @@ def correlation_candidates(inventory: DataFrame, mapping: DataFrame, catalog: Da
     if targets is None:
         targets = bounded_broadcast(correlation_targets(mapping, catalog, mode, target_carry))
     early = inventory.where(may_have_key("_Application_Version", mode))
-    inv = spread(early.select(*INVENTORY_COLUMNS, *carry)).select(
+    inv = early.select(
         *INVENTORY_COLUMNS, *carry,
         title_key("Application_Title").alias("title_key"),
         version_keys("_Application_Version", mode).alias("installed_key"),
     )
-    # The version test is wrapped so that no "key is not NULL" filter is inferred and
-    # pushed below the spread: version keys are then parsed after it, in parallel. A
-    # NULL key still never matches.
+    # The version test is wrapped so that no "key is not NULL" filter is inferred, which would
+    # parse every version twice. A NULL key still never matches.
     condition = (inv["title_key"] == targets["target_title_key"]) & F.coalesce(in_range(
         inv["installed_key"], targets["affected_key"], targets["patched_key"],
         targets["patched_version"], mode), F.lit(False))

@@ -8,7 +8,7 @@ from ..functions.keys import title_key
 from ..functions.versions import in_range, may_have_key, numeric_version, parse_status, segment_key
 from ..schemas import INVENTORY_COLUMNS, MATCH_KEY
 from .correlate import correlation_targets
-from .sizing import bounded_broadcast, spread
+from .sizing import bounded_broadcast
 
 
 def mode_disagreement(inventory: DataFrame, mapping: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def mode_disagreement(inventory: DataFrame, mapping: DataFrame, catalog: DataFra
         segment_key("patched_version").alias("pk_segment")))
     early = inventory.where(may_have_key("_Application_Version", "numeric")
                             | may_have_key("_Application_Version", "segment"))
-    inv = spread(early.select(*INVENTORY_COLUMNS)).select(
+    inv = early.select(
         *INVENTORY_COLUMNS,
         title_key("Application_Title").alias("title_key"),
         numeric_version("_Application_Version").alias("ik_numeric"),

@@ -35,14 +35,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int
                   F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))).alias("bytes")).first()
     small = size["rows"] <= row_limit and (size["bytes"] or 0) <= byte_limit
     return F.broadcast(df) if small else df
-
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions
-    than that (a small input stored in a few large row groups), so per-row work such as
-    version parsing runs in parallel. Inputs that already split into enough partitions,
-    as any large table does, pass through without a shuffle."""
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -167,3 +167,25 @@ FROM (SELECT Application_Title, _Application_Version, count(DISTINCT Computer_Na
 LEFT JOIN best b ON b.Application_Title = g.Application_Title
  AND b._Application_Version = g._Application_Version AND b.rn = 1
 """
+
+
+def alert_outbox_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """What became of each run's queued ticket alerts."""
+    return alerts.reconcile_outbox(read_table(spark, tables, "alert_outbox"), read_table(spark, tables, "ticket_receipts"))
+
+
+ALERT_OUTBOX_RECONCILIATION_SQL = """
+WITH q AS (SELECT DISTINCT run_id, Computer_Name, Application_Title, _Application_Version, cve_id
+           FROM alert_outbox WHERE channel = 'ticket'),
+     r AS (SELECT run_id, Computer_Name, Application_Title, _Application_Version, cve_id,
+                  bool_or(issue_key IS NOT NULL AND issue_key <> '') AS sent
+           FROM ticket_receipts GROUP BY ALL)
+SELECT coalesce(q.run_id, r.run_id) AS run_id, count(q.run_id) AS queued,
+       count(*) FILTER (q.run_id IS NOT NULL AND r.sent) AS delivered,
+       count(*) FILTER (q.run_id IS NOT NULL AND NOT r.sent) AS failed,
+       count(*) FILTER (r.run_id IS NULL) AS never_attempted, count(*) FILTER (q.run_id IS NULL) AS unqueued
+FROM q FULL JOIN r ON q.run_id = r.run_id AND q.Computer_Name IS NOT DISTINCT FROM r.Computer_Name
+  AND q.Application_Title IS NOT DISTINCT FROM r.Application_Title
+  AND q._Application_Version IS NOT DISTINCT FROM r._Application_Version AND q.cve_id IS NOT DISTINCT FROM r.cve_id
+GROUP BY 1
+"""

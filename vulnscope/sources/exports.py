@@ -14,11 +14,10 @@ CSV_NULL_SENTINEL = "\u0000"
 
 def read_jamf_csv_export(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A Jamf-shaped CSV export (header, quoted fields, quotes doubled) with every column
-    as text: no trimming, no case change, no number inference. An empty unquoted field is
+    as text, found by its header name: no trimming, no case change, no number inference. An empty unquoted field is
     NULL and a quoted empty field is ''. ``multi_line`` keeps quoted line breaks inside a
     value (each file is then read by one task)."""
-    return (spark.read.schema(JAMF_INVENTORY_TEXT)
-            .option("header", "true")
+    return (spark.read.option("header", "true")
             .option("quote", '"').option("escape", '"')
             .option("multiLine", str(multi_line).lower())
             .option("nullValue", CSV_NULL_SENTINEL)
@@ -26,7 +25,7 @@ def read_jamf_csv_export(spark: SparkSession, path: str, multi_line: bool = True
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "FAILFAST")
-            .csv(path))
+            .csv(path).select(*JAMF_INVENTORY_TEXT.fieldNames()))
 
 
 def read_intune_json_export(spark: SparkSession, path: str) -> DataFrame:

@@ -64,7 +64,8 @@ def check_line(line: str | None) -> tuple[str | None, str | None]:
         return "malformed", None
     try:
         record = json.loads(line, parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
-    except ValueError:
+        json.dumps(record, ensure_ascii=False).encode()  # half a surrogate pair is no text
+    except (ValueError, RecursionError):
         return "malformed", None
     if not isinstance(record, dict):
         return "malformed", None

@@ -24,17 +24,20 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None
      .partitionBy(*partition_cols).parquet(path))
 
 
+def overwrite_partition(df: DataFrame, path: str, **values) -> None:
+    """Replace one partition, named by its column values in order, with ``df``; also when
+    ``df`` has no rows, so a rerun that finds nothing leaves nothing of the earlier run."""
+    folder = "/".join([path, *[f"{name}={value}" for name, value in values.items()]])
+    df.drop(*values).write.mode("overwrite").parquet(folder)
+
+
 def append_catalog_load(load: DataFrame, loads_path: str, run_id: int, loaded_at) -> None:
     """Append one run's load to the catalogue's loads, stamped with the run and its time.
 
-    The loads are partitioned by run, so a rerun replaces its own load. An empty load
-    writes nothing.
+    The loads are partitioned by run, so a rerun replaces its own load, also by an empty one.
     """
-    stamped = load.select(*CATALOG.fieldNames(), F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
-                          F.lit(run_id).cast("bigint").alias("load_run_id"))
-    if stamped.isEmpty():
-        return
-    overwrite_partitions(stamped, loads_path, "load_run_id")
+    stamped = load.select(*CATALOG.fieldNames(), F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
+    overwrite_partition(stamped, loads_path, load_run_id=run_id)
 
 
 def read_catalog(spark: SparkSession, tables: str, loads_path: str | None = None,
@@ -96,9 +99,12 @@ def export_csv(df: DataFrame, path: str, file_name: str = "matches.csv") -> bool
     """Write all rows of ``df`` as one CSV file with a header, ``path/file_name``.
 
     Lines are rendered in parallel; one final task writes the single file (an attachment
-    for one ticket). Writes nothing and returns False when ``df`` is empty.
+    for one ticket). When ``df`` is empty there is no such file afterwards, not even one of an
+    earlier run, and the result is False.
     """
     if df.isEmpty():
+        if path_exists(df.sparkSession, path):
+            df.sparkSession.createDataFrame([], "value string").write.mode("overwrite").text(path)
         return False
     header = ",".join(df.columns)
     lines = df.select(F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns]).alias("value"),
