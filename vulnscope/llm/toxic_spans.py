@@ -125,15 +125,20 @@ def tag_marginals(grid: np.ndarray, inside: np.ndarray, moves: np.ndarray) -> tu
 
 def telling_features(codes: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Features found in several toxic documents and in hardly any clean one."""
-    flat, docs = codes.reshape(-1), np.repeat(owner, codes.shape[1])
-    order = np.lexsort((docs, flat))
-    flat, docs = flat[order], docs[order]
-    new = np.concatenate([[True], (flat[1:] != flat[:-1]) | (docs[1:] != docs[:-1])]) & (flat > 0)
-    flat, docs = flat[new], docs[new]
-    known, at = np.unique(flat, return_inverse=True)
-    bad, good = np.bincount(at, toxic[docs], len(known)), np.bincount(at, ~toxic[docs], len(known))
-    rate = (bad + 0.1) / max(toxic.sum(), 1) / ((good + 0.1) / max((~toxic).sum(), 1))
-    return known[(bad >= max(4, LEAST_SHARE * toxic.sum())) & (rate > 20)]
+    out = []
+    for column in range(codes.shape[1]):  # one at a time, to keep the driver's memory small
+        has = codes[:, column] > 0
+        flat, docs = codes[has, column], owner[has].astype(np.int32)
+        order = np.lexsort((docs, flat))
+        flat, docs = flat[order], docs[order]
+        new = np.ones(len(flat), bool)
+        new[1:] = (flat[1:] != flat[:-1]) | (docs[1:] != docs[:-1])
+        known, at = np.unique(flat[new], return_inverse=True)
+        bad = np.bincount(at, toxic[docs[new]], len(known))
+        good = np.bincount(at, ~toxic[docs[new]], len(known))
+        rate = (bad + 0.1) / max(toxic.sum(), 1) / ((good + 0.1) / max((~toxic).sum(), 1))
+        out.append(known[(bad >= max(4, LEAST_SHARE * toxic.sum())) & (rate > 20)])
+    return np.unique(np.concatenate(out))
 
 
 def fit(texts: list[str | None], toxic: np.ndarray, steps: int = 80) -> ToxicityModel:
@@ -152,7 +157,10 @@ def fit(texts: list[str | None], toxic: np.ndarray, steps: int = 80) -> Toxicity
     telling = telling_features(codes, owner, toxic)
     if not len(telling):
         return model
-    labels = toxic[owner] & np.isin(codes, telling).any(axis=1)
+    labels = np.zeros(len(codes), bool)
+    for column in codes.T:
+        labels |= np.isin(column, telling)
+    labels &= toxic[owner]
 
     # Stretches of words around labelled ones, and as many from anywhere.
     length, rng = 32, np.random.default_rng(5)
@@ -190,7 +198,8 @@ def fit(texts: list[str | None], toxic: np.ndarray, steps: int = 80) -> Toxicity
     strong = used & (weights != 0)
     model = ToxicityModel(known[strong], weights[strong], float(bias), moves, model.calibration)
 
-    x, y, w = model.document_features(codes, bounds), toxic.astype(float), model.calibration.copy()
+    x = np.concatenate([model.document_features(c, b) for c, b in parts])
+    y, w = toxic.astype(float), model.calibration.copy()
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), x.T @ (y - p) - 0.1 * w)
