@@ -28,6 +28,7 @@ HISTORY_PAIRS = [
     (RN.export_matches_csv, RN.EXPORT_MATCHES_CSV_SQL),
     (RN.scheduled_run_replay, RN.SCHEDULED_RUN_REPLAY_SQL),
     (RN.normal_run, RN.NORMAL_RUN_SQL),
+    (RN.multi_source_run, RN.MULTI_SOURCE_RUN_SQL),
 ]
 
 
@@ -75,7 +76,35 @@ def short_schedule(spark, tiny):
     return folder
 
 
-def test_replay_job_equals_one_pass_summary_and_resumes(spark, short_schedule):
+def test_replay_stores_what_single_runs_store(spark, short_schedule):
+    replayed, single = tempfile.mkdtemp(prefix="replayed-"), tempfile.mkdtemp(prefix="single-")
+    jobs.replay_schedule(spark, short_schedule, replayed)
+    for run in jobs.scheduled_runs(spark, short_schedule):
+        (jobs.normal_run if run.mode == "normal" else jobs.health_run)(spark, short_schedule, single, run)
+    for table in ("catalog_loads", "history", "outbox", "health_matches"):
+        stored = [spark.read.parquet(os.path.join(state, table)) for state in (replayed, single)]
+        assert set(stored[0].columns) == set(stored[1].columns)
+        columns = sorted(stored[0].columns)
+        assert rows(stored[0].select(columns).collect()) == rows(stored[1].select(columns).collect()), table
+
+
+def test_runs_of_one_source_make_up_the_run_of_both(spark, odd):
+    both, jamf, intune = (RN.multi_source_run(spark, odd, source=s).collect() for s in ("all", "jamf", "intune"))
+    assert jamf and intune and rows(both) == rows(jamf + intune)
+
+
+def test_multi_source_rerun_replaces_its_writes(spark, tiny):
+    state = tempfile.mkdtemp(prefix="multi-source-")
+    first = RN.multi_source_run(spark, tiny, state=state).collect()
+    assert spark.read.parquet(os.path.join(state, "outbox")).count() == len(first)
+    assert rows(RN.multi_source_run(spark, tiny, state=state).collect()) == rows(first)
+    assert spark.read.parquet(os.path.join(state, "outbox")).count() == len(first)
+    counts = spark.read.parquet(os.path.join(state, "source_summaries")).collect()
+    assert sum(r.queued_tickets for r in counts) == len(first)
+    assert sum(r.match_count for r in counts) == spark.read.parquet(os.path.join(state, "history")).count()
+
+
+def test_replay_job_equals_query_and_resumes(spark, short_schedule):
     state = tempfile.mkdtemp(prefix="replay-state-")
     partial = jobs.replay_schedule(spark, short_schedule, state, max_runs=3).collect()
     assert len(partial) == 3

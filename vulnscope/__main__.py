@@ -16,6 +16,7 @@ import sys
 from .functions.versions import MODES
 from .plans import correlation, jobs
 from .session import build_session
+from .sources.sinks import read_catalog
 from .sources.tables import read_table
 from .streaming.feed_validation import start_feed_validation
 from .streaming.incremental import start_incremental_correlation
@@ -36,11 +37,15 @@ def _parser() -> argparse.ArgumentParser:
 
     p = command("correlate", "write current matches as Parquet")
     p.add_argument("--out", required=True)
+    p.add_argument("--state", help="also use the catalogue loads stored in this state folder")
     p = command("normal-run", "ingest, correlate, store history and queue tickets for one run", state=True)
     p.add_argument("--run-id", type=int)
     p.add_argument("--suppress-sent", action="store_true", help="no new ticket for alerts already ticketed")
     p = command("health-run", "weekly health ticket, chat digest and optional CSV", state=True)
     p.add_argument("--run-id", type=int)
+    p = command("multi-source-run", "one run over both inventories, with tickets only for new alerts", state=True)
+    p.add_argument("--run-id", type=int)
+    p.add_argument("--source", choices=("all", "jamf", "intune"), default="all")
     p = command("replay", "run the whole schedule in order, resuming where it stopped", state=True)
     p.add_argument("--max-runs", type=int)
     p = command("ingest", "enrich one feed fetch and append it to the catalogue", state=True)
@@ -60,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session("vulnscope-" + args.command, master=args.master)
     if args.command == "correlate":
-        correlation.matches(spark, args.tables, args.mode).write.mode("overwrite").parquet(args.out)
+        correlation.matches(spark, args.tables, args.mode, args.state).write.mode("overwrite").parquet(args.out)
     elif args.command == "normal-run":
         run = jobs.find_run(spark, args.tables, "normal", args.run_id)
         jobs.normal_run(spark, args.tables, args.state, run, args.mode, args.suppress_sent).show(truncate=False)
@@ -68,6 +73,11 @@ def main(argv: list[str] | None = None) -> int:
         run = jobs.find_run(spark, args.tables, "health", args.run_id)
         jobs.health_run(spark, args.tables, args.state, run, args.mode).select(
             "run_id", "found", "match_count", "endpoint_count", "project", "summary").show(truncate=False)
+    elif args.command == "multi-source-run":
+        run = jobs.find_run(spark, args.tables, "normal", args.run_id)
+        jobs.multi_source_run(spark, args.tables, args.state, run, args.source, args.mode)
+        counts = spark.read.parquet(f"{args.state}/source_summaries")
+        counts.where(counts.run_id == run.run_id).show(truncate=False)
     elif args.command == "replay":
         done = jobs.replay_schedule(spark, args.tables, args.state, args.mode, args.max_runs).orderBy("run_id")
         done.show(done.count(), truncate=False)
@@ -78,7 +88,7 @@ def main(argv: list[str] | None = None) -> int:
         inventory = read_table(spark, args.tables, "jamf_inventory")
         start_incremental_correlation(
             spark, args.landing, inventory.schema, read_table(spark, args.tables, "app_mapping"),
-            read_table(spark, args.tables, "kevs"), args.mode, f"{args.state}/stream_matches",
+            read_catalog(spark, args.tables, f"{args.state}/catalog_loads"), args.mode, f"{args.state}/stream_matches",
             f"{args.state}/stream_checkpoint", args.files_per_batch, not args.continuous,
             outbox_path=f"{args.state}/outbox").awaitTermination()
     elif args.command == "stream-feed":

@@ -23,8 +23,9 @@ def has_ticket(issue_key: Column | str = "issue_key") -> Column:
     return key.isNotNull() & (key != "")
 
 
-def ticket_payloads(matches: DataFrame, project: Column | str) -> DataFrame:
-    """One ticket per match: key columns, project, type, labels, summary and description."""
+def ticket_payloads(matches: DataFrame, project: Column | str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One ticket per match: key columns, ``keep`` extras, project, type, labels, summary and
+    description."""
     project_col = F.lit(project) if isinstance(project, str) else project
     summary = F.concat(
         F.lit("Known exploited vulnerability "), plain_text("cve_id"), F.lit(" in "),
@@ -36,7 +37,7 @@ def ticket_payloads(matches: DataFrame, project: Column | str) -> DataFrame:
         F.lit("CVE: "), one_line("cve_id"), F.lit("\n"),
         F.lit("Fixed in: "), one_line("patched_version"))
     return matches.select(
-        *MATCH_KEY,
+        *MATCH_KEY, *keep,
         project_col.alias("project"),
         F.lit("Task").alias("issue_type"),
         F.array(*[F.lit(x) for x in TICKET_LABELS]).alias("labels"),
@@ -45,11 +46,24 @@ def ticket_payloads(matches: DataFrame, project: Column | str) -> DataFrame:
     )
 
 
-def ticket_outbox_rows(payloads: DataFrame, run_id: Column) -> DataFrame:
-    """Outbox rows of ticket payloads: alert id, channel, JSON payload and run."""
+def ticket_outbox_rows(payloads: DataFrame, run_id: Column, key: tuple[str, ...] = MATCH_KEY) -> DataFrame:
+    """Outbox rows of ticket payloads: alert id (of the ``key`` columns), channel, JSON payload,
+    run and match key, so that receipts can be held against them (``reconcile_outbox``)."""
     body = F.to_json(F.struct("project", "issue_type", "labels", "summary", "description"))
-    return payloads.select(alert_id(*MATCH_KEY).alias("alert_id"), F.lit("ticket").alias("channel"),
-                           body.alias("payload"), run_id.cast("string").alias("run_id"))
+    return payloads.select(alert_id(*key).alias("alert_id"), F.lit("ticket").alias("channel"),
+                           body.alias("payload"), run_id.cast("string").alias("run_id"), *MATCH_KEY)
+
+
+def health_outbox_rows(tickets: DataFrame, digests: DataFrame) -> DataFrame:
+    """Outbox rows of health tickets and chat digests, one of each per run. They concern no
+    single match, so their key columns are NULL."""
+    no_match = [F.lit(None).cast("string").alias(c) for c in MATCH_KEY]
+    run = F.col("run_id").cast("string")
+    body = F.to_json(F.struct("project", "labels", "summary", "description"))
+    return (tickets.select(alert_id("run_id").alias("alert_id"), F.lit("health_ticket").alias("channel"),
+                           body.alias("payload"), run.alias("run_id"), *no_match)
+            .unionByName(digests.select(F.sha2(F.concat(F.lit("chat:"), run), 256).alias("alert_id"),
+                                        F.lit("chat").alias("channel"), "payload", run.alias("run_id"), *no_match)))
 
 
 def ticketed_alerts(receipts: DataFrame) -> DataFrame:
@@ -63,6 +77,14 @@ def suppress_sent_alerts(matches: DataFrame, receipts: DataFrame) -> DataFrame:
     return matches.join(ticketed_alerts(receipts), list(MATCH_KEY), "left_anti")
 
 
+def without_ticket(matches: DataFrame, receipts: DataFrame, before) -> DataFrame:
+    """Matches whose alert had no ticket by the time ``before``, whatever source reported it. A
+    NULL in the match key equals another."""
+    sent = ticketed_alerts(receipts.where(F.col("sent_at") < F.lit(before).cast("timestamp")))
+    same = [matches[c].eqNullSafe(sent[c]) for c in MATCH_KEY]
+    return matches.join(sent, same, "left_anti")
+
+
 def _per_alert(receipts: DataFrame, *group: str) -> DataFrame:
     return receipts.groupBy(*group, *MATCH_KEY).agg(
         F.max(has_ticket().cast("int")).alias("ticketed"),

@@ -29,7 +29,8 @@ def correlation_targets(mapping: DataFrame, catalog: DataFrame, mode: str,
                         carry: Sequence[str] = ()) -> DataFrame:
     """Ranges reachable from each alias title key, with the mode's version keys.
 
-    ``carry`` names catalogue columns kept on each target (such as when it was loaded).
+    ``carry`` names catalogue columns kept on each target, at their least value over the
+    loads that repeat the range (such as when it was first loaded).
     """
     check_mode(mode)
     ranges = flatten_ranges(catalog, tuple(carry))
@@ -42,7 +43,12 @@ def correlation_targets(mapping: DataFrame, catalog: DataFrame, mode: str,
                .where(F.col("title_key").isNotNull() & F.col("product_key").isNotNull()))
     # Both inputs are small fixed-size tables; one distinct after the join absorbs repeated
     # aliases and ranges repeated across catalogue loads.
-    targets = aliases.join(keyed, "product_key").drop("product_key").distinct()
+    reached = aliases.join(keyed, "product_key").drop("product_key")
+    if carry:
+        targets = reached.groupBy(*[c for c in reached.columns if c not in carry]).agg(
+            *[F.min(c).alias(c) for c in carry])
+    else:
+        targets = reached.distinct()
     keyed_targets = targets.select(
         F.col("title_key").alias("target_title_key"),
         "cve_id", "kev_description", "cvss_score", "affected_version", "patched_version",
@@ -91,11 +97,12 @@ RANGE_COLUMNS = tuple(c for c in MATCH_COLUMNS if c not in MATCH_KEY)
 
 def best_matches(inventory: DataFrame, mapping: DataFrame, catalog: DataFrame, mode: str,
                  key: Sequence[str] = MATCH_KEY, carry: Sequence[str] = (),
-                 extra: Mapping[str, Column] | None = None) -> DataFrame:
+                 extra: Mapping[str, Column] | None = None, target_carry: Sequence[str] = ()) -> DataFrame:
     """One row per match key with its preferred range's columns, plus ``extra`` aggregates
-    over the key's candidates (``carry`` names the inventory columns they need)."""
+    over the key's candidates (``carry`` and ``target_carry`` name the inventory and catalogue
+    columns they need)."""
     extra = dict(extra or {})
-    targets = bounded_broadcast(correlation_targets(mapping, catalog, mode))
+    targets = bounded_broadcast(correlation_targets(mapping, catalog, mode, target_carry))
     candidates = correlation_candidates(inventory, mapping, catalog, mode, carry=carry, targets=targets)
     # The title key is a function of the raw title, so grouping by it too keeps the groups.
     best = candidates.groupBy(*key, "title_key").agg(

@@ -7,25 +7,29 @@ same results in DuckDB SQL over the tables registered as views, for tests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.versions import SEGMENT_PATTERN
 from ..operators import catalog as catalog_ops
 from ..operators import inventory as inventory_ops
-from ..operators import modes, resolve
+from ..operators import modes, patching, resolve, suggestions
 from ..operators.correlate import best_matches, correlate
 from ..operators.ranges import kev_version_ranges as distinct_ranges
 from ..schemas import MATCH_KEY
+from ..sources.sinks import read_catalog
 from ..sources.tables import read_table
 from .sql_parts import (INTUNE_AS_INVENTORY_SQL, RANGES_SQL, UNIFIED_INVENTORY_SQL, correlate_sql,
                         numeric_sql, segment_sql, title_key_sql)
 
 
-def matches(spark: SparkSession, tables: str, mode: str = "numeric") -> DataFrame:
-    """Current matches of the Jamf inventory in the given mode."""
+def matches(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None) -> DataFrame:
+    """Current matches of the Jamf inventory in the given mode. With the state folder of the
+    scheduled jobs, the catalogue includes what they have loaded."""
     return correlate(read_table(spark, tables, "jamf_inventory"),
                      read_table(spark, tables, "app_mapping"),
-                     read_table(spark, tables, "kevs"), mode)
+                     read_catalog(spark, tables, state and os.path.join(state, "catalog_loads")), mode)
 
 
 def correlate_numeric(spark: SparkSession, tables: str) -> DataFrame:
@@ -191,3 +195,52 @@ def correlate_vendor_versions(spark: SparkSession, tables: str) -> DataFrame:
                                                 read_table(spark, tables, "intune_inventory"))
     return best_matches(inventory, read_table(spark, tables, "app_mapping"), read_table(spark, tables, "kevs"),
                         "vendor", key=("source", *MATCH_KEY), carry=("source",))
+
+
+def alias_suggestions(spark: SparkSession, tables: str, min_similarity: float = 0.5) -> DataFrame:
+    """Catalogue products whose names share many words with installed titles that no alias maps."""
+    return suggestions.alias_suggestions(unified_inventory(spark, tables), read_table(spark, tables, "app_mapping"),
+                                         read_table(spark, tables, "kevs"), min_similarity)
+
+
+def device_patch_progress(spark: SparkSession, tables: str) -> DataFrame:
+    """Exposures of each device through its snapshots: open, patched and since when, or unknown."""
+    return patching.device_patch_progress(read_table(spark, tables, "jamf_inventory"),
+                                          read_table(spark, tables, "app_mapping"), read_table(spark, tables, "kevs"))
+
+
+ALIAS_SUGGESTIONS_SQL = f"""
+WITH t AS (
+  SELECT {title_key_sql('Application_Title')} AS title_key, count(*) AS install_count FROM ({UNIFIED_INVENTORY_SQL})
+  GROUP BY 1),
+tw AS (SELECT *, list_distinct(regexp_extract_all(title_key, '[\\p{{L}}\\p{{Nd}}]+')) AS tws FROM t
+       WHERE title_key NOT IN (SELECT {title_key_sql('jamf_app_title')} FROM app_mapping WHERE jamf_app_title IS NOT NULL)),
+pw AS (SELECT DISTINCT lower(product) AS product_key,
+              list_distinct(regexp_extract_all(lower(product), '[\\p{{L}}\\p{{Nd}}]+')) AS pws
+       FROM ({RANGES_SQL}) WHERE product IS NOT NULL),
+pairs AS (SELECT title_key, product_key, install_count, len(list_intersect(tws, pws)) AS shared, len(tws) + len(pws) AS both_sizes
+          FROM tw, pw)
+SELECT title_key, product_key, shared / (both_sizes - shared) AS similarity, install_count
+FROM pairs WHERE shared > 0 AND shared / (both_sizes - shared) >= 0.5
+"""
+
+# Each snapshot correlated by itself: its device and time travel in the device name.
+DEVICE_PATCH_PROGRESS_SQL = f"""
+WITH snap AS (SELECT *, {title_key_sql('Application_Title')} AS title_key FROM jamf_inventory
+              WHERE Serial_Number IS NOT NULL AND Report_Date IS NOT NULL),
+renamed AS (SELECT struct_pack(s := Serial_Number, d := Report_Date) AS Computer_Name, Application_Title,
+                   _Application_Version FROM snap),
+hits AS (SELECT Computer_Name.s AS Serial_Number, {title_key_sql('Application_Title')} AS title_key, cve_id,
+                Computer_Name.d AS d FROM ({correlate_sql('segment', inventory='renamed')})),
+e AS (SELECT Serial_Number, title_key, cve_id, min(d) AS first_seen, max(d) AS last_seen FROM hits GROUP BY ALL),
+l AS (SELECT Serial_Number, max(Report_Date) AS latest FROM snap GROUP BY ALL),
+s AS (SELECT e.*, CASE WHEN last_seen = latest THEN 'open'
+    WHEN NOT EXISTS (SELECT 1 FROM snap x WHERE x.Serial_Number = e.Serial_Number AND x.title_key = e.title_key
+                     AND x.Report_Date = latest) THEN 'absent'
+    WHEN EXISTS (SELECT 1 FROM snap x WHERE x.Serial_Number = e.Serial_Number AND x.title_key = e.title_key
+                 AND x.Report_Date = latest AND ({segment_sql('x._Application_Version')}) IS NULL) THEN 'unknown'
+    ELSE 'patched' END AS status FROM e JOIN l USING (Serial_Number))
+SELECT s.*, CASE WHEN status = 'patched' THEN (SELECT min(x.Report_Date) FROM snap x WHERE x.Serial_Number = s.Serial_Number
+    AND x.title_key = s.title_key AND x.Report_Date > s.last_seen) END AS patched_at
+FROM s
+"""
