@@ -6,6 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from vulnscope.operators.history import (endpoints_over_time, exposure_lifecycle, open_exposure_age, recent_matches,
+                                         run_exposure_delta, top_applications)
 from vulnscope.plans import history as H
 from vulnscope.plans import jobs
 from vulnscope.plans import runs as RN
@@ -39,6 +41,17 @@ def test_history_queries_equal_reference_sql(spark, request, folder, query, sql)
     assert_matches_sql(query(spark, path), sql, path)
 
 
+def test_dashboards_equal_those_of_the_stored_history(spark, odd):
+    history, runs = H.build_match_history(spark, odd), H.normal_runs(spark, odd)
+    for query, stored in ((H.dashboard_top_applications, top_applications(history)),
+                          (H.dashboard_endpoints_over_time, endpoints_over_time(history)),
+                          (H.dashboard_recent_matches, recent_matches(history)),
+                          (H.exposure_lifecycle, exposure_lifecycle(history)),
+                          (H.run_exposure_delta, run_exposure_delta(history, runs)),
+                          (H.open_exposure_age, open_exposure_age(history, runs))):
+        assert rows(query(spark, odd).collect()) == rows(stored.collect()), query.__name__
+
+
 def test_endpoints_over_time_is_in_date_order(spark, tiny):
     dates = [r.date for r in H.dashboard_endpoints_over_time(spark, tiny).collect()]
     assert dates == sorted(dates)

@@ -38,11 +38,12 @@ def test_inventory_is_scanned_once_and_read_narrowly(spark, tiny):
     assert "BroadcastHashJoin" in plan
 
 
-def test_no_cartesian_products_in_reports(spark, tiny):
-    for df in (H.dashboard_top_applications(spark, tiny), H.run_exposure_delta(spark, tiny),
-               RN.scheduled_run_replay(spark, tiny), C.mode_disagreement(spark, tiny)):
+def test_matches_meet_neither_runs_nor_each_other_in_reports(spark, tiny):
+    for df in (H.dashboard_top_applications(spark, tiny), H.dashboard_endpoints_over_time(spark, tiny),
+               H.dashboard_recent_matches(spark, tiny), H.exposure_lifecycle(spark, tiny),
+               H.run_exposure_delta(spark, tiny), C.mode_disagreement(spark, tiny)):
         plan = plan_of(df)
-        assert "CartesianProduct" not in plan
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 

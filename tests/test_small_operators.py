@@ -1,11 +1,16 @@
 """Small operators: version normalisation columns, report order, CVE details JSON reader."""
 
+import datetime
 import os
 import tempfile
 
 from vulnscope.operators.modes import normalize_versions
+from vulnscope.operators.patching import device_patch_progress
 from vulnscope.operators.reports import sort_matches
+from vulnscope.plans import jobs
 from vulnscope.plans.correlation import matches
+from vulnscope.plans.reports import exposures_by_cve
+from vulnscope.schemas import CATALOG
 from vulnscope.sources.exports import read_cve_details_json
 from vulnscope.sources.tables import read_table
 
@@ -34,3 +39,30 @@ def test_cve_details_json_round_trip(spark, tiny):
     target = os.path.join(tempfile.mkdtemp(prefix="details-"), "json")
     details.write.json(target)
     assert rows(read_cve_details_json(spark, target).collect()) == rows(details.collect())
+
+
+def test_reports_see_loaded_catalogue_rows(spark, tiny):
+    state = tempfile.mkdtemp(prefix="loaded-")
+    jobs.ingest_catalog(spark, tiny, state)
+    alone, grown = (matches(spark, tiny, "segment", s) for s in (None, state))
+    loaded = spark.read.parquet(f"{state}/catalog_loads").select("cve_id")
+    new = grown.join(alone, "cve_id", "left_anti")
+    assert new.count() == new.join(loaded.distinct(), "cve_id", "left_semi").count()
+    assert exposures_by_cve(spark, tiny, "segment", state).count() == grown.select("cve_id").distinct().count()
+
+
+def test_patch_progress_of_one_device(spark):
+    """A made-up device with four weekly snapshots and one range: 1.0 up to 2.0."""
+    week = [datetime.datetime(2026, 1, d) for d in (1, 8, 15, 22)]
+    catalog = spark.createDataFrame([("CVE-1", "d", 5.0, [("Tool", [("1.0", "2.0")])], None)], CATALOG)
+    titles = {"mended": ["1.5", "1.6", "2.0", "2.1"], "still": ["1.1"] * 4, "gone": ["1.1", None, None, None],
+              "odd": ["1.1", "1.1", "1.1", "beta"]}
+    mapping = spark.createDataFrame([(t, "tool") for t in titles], "jamf_app_title string, kev_product string")
+    seen = [("mac", t, v, "S1", at) for t, versions in titles.items() for v, at in zip(versions, week) if v]
+    inventory = spark.createDataFrame(seen + [("mac", "still", "1.1", None, week[0])],
+                                      "Computer_Name string, Application_Title string, _Application_Version string, "
+                                      "Serial_Number string, Report_Date timestamp")
+    got = {r.title_key: (r.first_seen, r.last_seen, r.status, r.patched_at)
+           for r in device_patch_progress(inventory, mapping, catalog).collect()}
+    assert got == {"mended": (week[0], week[1], "patched", week[2]), "still": (week[0], week[3], "open", None),
+                   "gone": (week[0], week[0], "absent", None), "odd": (week[0], week[2], "unknown", None)}
