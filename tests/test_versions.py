@@ -66,8 +66,12 @@ def test_vendor_order(spark):
     assert got == list(range(len(ordered)))
     same = spark.createDataFrame([("10.0",), ("10.0.0",), ("v10.0",), (" 10 ",)], "v string")
     assert len({tuple(r[0]) for r in same.select(vendor_key("v")).collect()}) == 1
-    unknown = spark.createDataFrame([("1.0-weird",), ("unknown",), ("",), (None,)], "v string")
-    assert [r[0] for r in unknown.select(vendor_key("v")).collect()] == [None] * 4
+    unread = spark.createDataFrame([("unknown",), ("",), (None,)], "v string")
+    assert [r[0] for r in unread.select(vendor_key("v")).collect()] == [None] * 3
+    # A tag in capitals counts as usual; a suffix of unknown form is ignored, not the whole version.
+    for text, equal in (("10.0-RC1", "10.0-rc1"), ("10.0-weird", "10.0"), ("10.0-beta99999999999999999999", None)):
+        keys = spark.createDataFrame([(text, equal or "10.0")], "a string, b string").select(vendor_key("a"), vendor_key("b")).first()
+        assert keys[0] == keys[1] if equal else keys[0] < keys[1]
 
 
 def test_vendor_mode_equals_segment_on_plain_versions(spark):

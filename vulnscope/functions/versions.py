@@ -22,7 +22,7 @@ TRAILING_ZEROS_PATTERN = r"([.]0+)+$"
 # Versions with vendor suffixes: numeric part, optional letter ('1.0.1f'), optional
 # pre-release tag ('-beta', '-rc2'), optional build number in parentheses (' (1148)').
 VENDOR_PATTERN = (r"^[vV]?([0-9]+(?:[.][0-9]+)*)([a-zA-Z])?"
-                  r"(?:-(dev|alpha|beta|preview|pre|rc)([0-9]*))?(?:\s*\(([0-9]+)\))?\z")
+                  r"(?:-((?i:dev|alpha|beta|preview|pre|rc))([0-9]*))?(?:\s*\(([0-9]+)\))?\z")
 
 # Pre-release tags in release order, each below the release itself (stage 0).
 PRE_RELEASE_STAGES = {"dev": -5, "alpha": -4, "beta": -3, "pre": -2, "preview": -2, "rc": -1}
@@ -72,33 +72,35 @@ def parse_status(version: Column | str) -> Column:
             .otherwise(F.lit("ok")))
 
 
+def _suffix_number(digits: Column) -> Column:
+    """A number in a suffix: 0 when absent; one beyond 64 bits counts as the largest."""
+    return F.when(digits == "", F.lit(0)).otherwise(
+        F.coalesce(digits.try_cast("bigint"), F.lit(2**63 - 1))).cast("bigint")
+
+
 def vendor_key(version: Column | str) -> Column:
-    """Comparable key honouring vendor suffixes, or NULL for a suffix it does not know.
+    """Comparable key honouring vendor suffixes, or NULL when there is no numeric part.
 
     The numeric part as in ``segment_key``, then an end marker (-1, so any further numeric
     segment sorts higher), the release stage (dev -5, alpha -4, beta -3, pre/preview -2,
-    rc -1, release 0), the pre-release number, the suffix letter (a=1 ... z=26, 0 for none)
-    and the build number (0 for none). So 1.0.1 < 1.0.1f < 1.0.1g < 1.0.2,
-    10.0-beta < 10.0-rc1 < 10.0-rc2 < 10.0 = 10.0.0, and 1.15 < 1.15 (1148).
+    rc -1, release 0; in any letter case), the pre-release number, the suffix letter (a=1 ...
+    z=26, 0 for none) and the build number (0 for none). So 1.0.1 < 1.0.1f < 1.0.1g < 1.0.2,
+    10.0-beta < 10.0-rc1 < 10.0-rc2 < 10.0 = 10.0.0, and 1.15 < 1.15 (1148). A suffix of
+    another form is ignored, as in segment mode, so that its installs are not left out.
     """
     text = F.trim(_col(version))
-    whole = text.rlike(VENDOR_PATTERN)
-    numeric = segment_key(F.regexp_extract(text, VENDOR_PATTERN, 1))
     letter = F.lower(F.regexp_extract(text, VENDOR_PATTERN, 2))
-    tag = F.regexp_extract(text, VENDOR_PATTERN, 3)
+    tag = F.lower(F.regexp_extract(text, VENDOR_PATTERN, 3))
     stage = F.lit(0)
     for name, value in PRE_RELEASE_STAGES.items():
         stage = F.when(tag == name, F.lit(value)).otherwise(stage)
-    tag_number = F.regexp_extract(text, VENDOR_PATTERN, 4)
-    build = F.regexp_extract(text, VENDOR_PATTERN, 5)
     trailer = F.array(
         F.lit(-1).cast("bigint"), stage.cast("bigint"),
-        F.when(tag_number != "", tag_number.try_cast("bigint")).otherwise(F.lit(0)).cast("bigint"),
+        _suffix_number(F.regexp_extract(text, VENDOR_PATTERN, 4)),
         F.when(letter != "", F.ascii(letter) - 96).otherwise(F.lit(0)).cast("bigint"),
-        F.when(build != "", build.try_cast("bigint")).otherwise(F.lit(0)).cast("bigint"),
+        _suffix_number(F.regexp_extract(text, VENDOR_PATTERN, 5)),
     )
-    complete = ~F.array_join(trailer.cast("array<string>"), ".", "?").contains("?")
-    return F.when(whole & complete, F.concat(numeric, trailer))
+    return F.concat(segment_key(version), trailer)
 
 
 # Text that can have a segment or vendor key starts like this (after trimming).
