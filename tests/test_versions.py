@@ -1,5 +1,8 @@
 """Version keys and the range test of both modes, on hand-written cases."""
 
+import re
+
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +117,79 @@ def test_vendor_mode_catches_lettered_releases(spark):
     alpha = inv.selectExpr("'host-6' AS Computer_Name", "Application_Title", "'1.0.2-alpha' AS _Application_Version")
     assert correlate(alpha.limit(1), mapping, later, "vendor").count() == 0
     assert "host-1" not in segment
+
+
+def test_vendors_order_markers_their_own_way(spark):
+    from vulnscope.operators.correlate import best_matches
+    # Made-up products: for one vendor 'b' is a beta, for the other a patch letter.
+    inv = spark.createDataFrame(
+        [(f"{title}-{v}", title, v) for title in ("Early", "Late", "Plain") for v in ("2.0a", "2.0b", "2.0b2", "2.0", "2.0-RC1")],
+        "Computer_Name string, Application_Title string, _Application_Version string")
+    mapping = spark.createDataFrame([("early", "Early"), ("late", "LATE "), ("plain", "Plain")], "jamf_app_title string, kev_product string")
+    kevs = spark.createDataFrame(
+        [("CVE-1", "d", 5.0, [(p, [("2.0b", "2.0c")])], None) for p in ("EARLY", "Late ", "Plain")],
+        "cve_id string, description string, cvss_score double, "
+        "affected_products array<struct<product:string,versions:array<struct<version:string,less_than:string>>>>, "
+        "product string")
+    markers = spark.createDataFrame(
+        [("early", "A", -3), ("Early", "b", -2), ("Early", "b", -2), ("late", "b", 2), ("late", None, 1), (None, "b", 7)],
+        "product string, marker string, rank bigint")
+    found = best_matches(inv, mapping, kevs, "vendor", markers=markers).collect()
+    assert sorted(r.Computer_Name for r in found) == [
+        "Early-2.0", "Early-2.0-RC1", "Early-2.0b", "Early-2.0b2", "Late-2.0b", "Late-2.0b2", "Plain-2.0b", "Plain-2.0b2"]
+    with pytest.raises(ValueError):
+        best_matches(inv, mapping, kevs, "segment", markers=markers)
+
+
+def _plain_key(text, ranks):
+    """A version's place in its vendor's order, worked out without Spark."""
+    found = re.match(r"[vV]?(\d+(?:\.\d+)*)(.*)", (text or "").strip(" "), re.S)
+    if not found:
+        return None
+    segments = [int(s) for s in found[1].split(".")]
+    while len(segments) > 1 and not segments[-1]:
+        segments.pop()
+    if max(segments) >= 2 ** 63:
+        return None
+    suffix = re.fullmatch(r"(?:-?([a-zA-Z]+)(\d*))?(?:\s*\((\d+)\))?", found[2])
+    marker, number, build = suffix.groups() if suffix else (None, None, None)
+    common = {"alpha": -3, "beta": -2, "rc": -1} | {c: i for i, c in enumerate("abcdefghijklmnopqrstuvwxyz", 1)}
+    rank = ranks.get((marker or "").lower(), common.get((marker or "").lower()))
+    return segments, 0 if rank is None else rank, int(number or 0) if rank is not None else 0, int(build or 0)
+
+
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_vendor_matches_equal_a_plain_search(spark, folder, request):
+    from vulnscope.plans.correlation import correlate_vendor_versions
+    tables = request.getfixturevalue(folder)
+    con = duckdb.connect()
+    read = lambda sql: con.execute(re.sub(r"@(\w+)", rf"'{tables}/\1.parquet'", sql)).fetchall()
+    ranks = {}
+    for product, marker, rank in read("SELECT trim(lower(product)), lower(marker), rank FROM @version_markers"):
+        ranks.setdefault(product, {})[marker] = rank
+    ranges = {}
+    for cve, top, affected in read("SELECT cve_id, product, affected_products FROM @kevs UNION ALL "
+                                   "SELECT cve_id, product, affected_products FROM @vendor_kevs"):
+        for part in affected or []:
+            product = part and (part["product"] if part["product"] is not None else top)
+            for v in (part and part["versions"]) or []:
+                if v and product is not None:
+                    ranges.setdefault(product.lower(), set()).add((cve, v["version"], v["less_than"]))
+    title_key = lambda title: title.replace(".app", "").lower()
+    products = {}
+    for title, product in read("SELECT jamf_app_title, kev_product FROM @app_mapping"):
+        if title is not None and product is not None:
+            products.setdefault(title_key(title), set()).add(product.lower())
+    expected = set()
+    for source, device, title, version in read(
+            "SELECT DISTINCT 'jamf', Computer_Name, Application_Title, _Application_Version FROM @jamf_inventory UNION "
+            "SELECT DISTINCT 'intune', device_name, app_name, app_version FROM @intune_inventory"):
+        for product in products.get(title_key(title), ()):
+            own = ranks.get(product.strip(" "), {})
+            key = _plain_key(version, own)
+            for cve, low, high in ranges.get(product, ()) if key else ():
+                low_key, high_key = _plain_key(low, own), _plain_key(high, own)
+                if (high_key and key < high_key and (low_key is None or low_key <= key)) or (high is None and key == low_key):
+                    expected.add((source, device, title, version, cve))
+    found = [tuple(r)[:5] for r in correlate_vendor_versions(spark, tables).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected and expected

@@ -19,13 +19,14 @@ SEGMENT_PATTERN = r"^[vV]?([0-9]+([.][0-9]+)*)"
 # Trailing zero segments, removed so that '2.5', '2.5.0' and '2.5.00' compare equal.
 TRAILING_ZEROS_PATTERN = r"([.]0+)+$"
 
-# Versions with vendor suffixes: numeric part, optional letter ('1.0.1f'), optional
-# pre-release tag ('-beta', '-rc2'), optional build number in parentheses (' (1148)').
-VENDOR_PATTERN = (r"^[vV]?([0-9]+(?:[.][0-9]+)*)([a-zA-Z])?"
-                  r"(?:-((?i:dev|alpha|beta|preview|pre|rc))([0-9]*))?(?:\s*\(([0-9]+)\))?\z")
+# Versions with vendor suffixes: numeric part, up to two markers with an optional number
+# ('f', '-beta', '-rc2', 'f-rc1'), optional build number in parentheses (' (1148)').
+VENDOR_PATTERN = (r"^[vV]?[0-9]+(?:[.][0-9]+)*(?:-?([a-zA-Z]+)[.]?([0-9]*))?"
+                  r"(?:-([a-zA-Z]+)[.]?([0-9]*))?(?:\s*\(([0-9]+)\))?\z")
 
-# Pre-release tags in release order, each below the release itself (stage 0).
-PRE_RELEASE_STAGES = {"dev": -5, "alpha": -4, "beta": -3, "pre": -2, "preview": -2, "rc": -1}
+# Where markers stand when a vendor has not said otherwise: below 0 before the plain version.
+# Single letters follow it in alphabetical order.
+COMMON_MARKERS = {"dev": -4, "alpha": -3, "beta": -2, "pre": -2, "preview": -2, "rc": -1}
 
 MODES = ("numeric", "segment", "vendor")
 
@@ -78,29 +79,46 @@ def _suffix_number(digits: Column) -> Column:
         F.coalesce(digits.try_cast("bigint"), F.lit(2**63 - 1))).cast("bigint")
 
 
-def vendor_key(version: Column | str) -> Column:
-    """Comparable key honouring vendor suffixes, or NULL when there is no numeric part.
-
-    The numeric part as in ``segment_key``, then an end marker (-1, so any further numeric
-    segment sorts higher), the release stage (dev -5, alpha -4, beta -3, pre/preview -2,
-    rc -1, release 0; in any letter case), the pre-release number, the suffix letter (a=1 ...
-    z=26, 0 for none) and the build number (0 for none). So 1.0.1 < 1.0.1f < 1.0.1g < 1.0.2,
-    10.0-beta < 10.0-rc1 < 10.0-rc2 < 10.0 = 10.0.0, and 1.15 < 1.15 (1148). A suffix of
-    another form is ignored, as in segment mode, so that its installs are not left out.
-    """
+def vendor_parts(version: Column | str) -> Column:
+    """A version split for vendor order: its segment key, two markers in lower case with their
+    numbers, and the build number. A suffix of another form is ignored, as in segment mode, so
+    that its installs are not left out."""
     text = F.trim(_col(version))
-    letter = F.lower(F.regexp_extract(text, VENDOR_PATTERN, 2))
-    tag = F.lower(F.regexp_extract(text, VENDOR_PATTERN, 3))
-    stage = F.lit(0)
-    for name, value in PRE_RELEASE_STAGES.items():
-        stage = F.when(tag == name, F.lit(value)).otherwise(stage)
-    trailer = F.array(
-        F.lit(-1).cast("bigint"), stage.cast("bigint"),
-        _suffix_number(F.regexp_extract(text, VENDOR_PATTERN, 4)),
-        F.when(letter != "", F.ascii(letter) - 96).otherwise(F.lit(0)).cast("bigint"),
-        _suffix_number(F.regexp_extract(text, VENDOR_PATTERN, 5)),
-    )
-    return F.concat(segment_key(version), trailer)
+    part = lambda group: F.regexp_extract(text, VENDOR_PATTERN, group)
+    return F.struct(segment_key(version).alias("segments"),
+                    F.lower(part(1)).alias("marker"), _suffix_number(part(2)).alias("number"),
+                    F.lower(part(3)).alias("next_marker"), _suffix_number(part(4)).alias("next_number"),
+                    _suffix_number(part(5)).alias("build"))
+
+
+def _marker_rank(marker: Column, ranks: Column | None) -> Column:
+    """The vendor's rank of a marker, else the common one; NULL for none or an unknown one."""
+    common = F.when(F.length(marker) == 1, F.ascii(marker) - 96)
+    for name, rank in COMMON_MARKERS.items():
+        common = common.when(marker == name, F.lit(rank))
+    common = common.cast("bigint")
+    return common if ranks is None else F.coalesce(F.try_element_at(ranks, marker), common)
+
+
+def rank_parts(parts: Column, ranks: Column | None = None) -> Column:
+    """Comparable key of ``vendor_parts``, or NULL when there is no numeric part.
+
+    The segment key, then an end marker (-1, so any further segment sorts higher), the rank and
+    number of both markers and the build number, each 0 when absent. ``ranks`` maps markers to
+    the ranks that the product's vendor gives them. So 1.0.1 < 1.0.1f < 1.0.1g < 1.0.2,
+    10.0-beta < 10.0-rc1 < 10.0-rc2 < 10.0 = 10.0.0, and 1.15 < 1.15 (1148); where a vendor
+    uses 'b' for beta, 1.15b < 1.15.
+    """
+    trailer = [F.lit(-1)]
+    for marker, number in (("marker", "number"), ("next_marker", "next_number")):
+        rank = _marker_rank(parts[marker], ranks)
+        trailer += [F.coalesce(rank, F.lit(0)), F.when(rank.isNotNull(), parts[number]).otherwise(F.lit(0))]
+    return F.concat(parts["segments"], F.array(*[c.cast("bigint") for c in [*trailer, parts["build"]]]))
+
+
+def vendor_key(version: Column | str, ranks: Column | None = None) -> Column:
+    """Comparable key of a version text in vendor order (see ``rank_parts``)."""
+    return rank_parts(vendor_parts(version), ranks)
 
 
 # Text that can have a segment or vendor key starts like this (after trimming).

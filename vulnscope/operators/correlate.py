@@ -19,25 +19,31 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.keys import product_key, title_key
-from ..functions.versions import check_mode, in_range, may_have_key, version_keys
+from ..functions.versions import check_mode, in_range, may_have_key, rank_parts, vendor_key, vendor_parts, version_keys
 from ..schemas import INVENTORY_COLUMNS, MATCH_COLUMNS, MATCH_KEY
-from .ranges import flatten_ranges
+from .ranges import flatten_ranges, marker_ranks
 from .sizing import bounded_broadcast
 
 
 def correlation_targets(mapping: DataFrame, catalog: DataFrame, mode: str,
-                        carry: Sequence[str] = ()) -> DataFrame:
+                        carry: Sequence[str] = (), markers: DataFrame | None = None) -> DataFrame:
     """Ranges reachable from each alias title key, with the mode's version keys.
 
     ``carry`` names catalogue columns kept on each target, at their least value over the
-    loads that repeat the range (such as when it was first loaded).
+    loads that repeat the range (such as when it was first loaded). ``markers`` (vendor mode
+    only) says how vendors order their version markers; targets then carry ``marker_ranks``, by
+    which installed versions have to be read too.
     """
-    check_mode(mode)
+    if check_mode(mode) != "vendor" and markers is not None:
+        raise ValueError("version markers need vendor mode")
     ranges = flatten_ranges(catalog, tuple(carry))
     keyed = ranges.select(
         product_key("product").alias("product_key"),
         "cve_id", "kev_description", "cvss_score", "affected_version", "patched_version", *carry,
     )
+    if markers is not None:
+        ranks = marker_ranks(markers)
+        keyed = keyed.join(ranks, F.trim("product_key") == ranks["marked_product"], "left").drop("marked_product")
     aliases = (mapping.select(title_key("jamf_app_title").alias("title_key"),
                               product_key("kev_product").alias("product_key"))
                .where(F.col("title_key").isNotNull() & F.col("product_key").isNotNull()))
@@ -49,12 +55,16 @@ def correlation_targets(mapping: DataFrame, catalog: DataFrame, mode: str,
             *[F.min(c).alias(c) for c in carry])
     else:
         targets = reached.distinct()
+    key, ranked = (lambda version: version_keys(version, mode)), []
+    if markers is not None:
+        ranks = F.map_from_entries("marker_ranks")
+        key, ranked = (lambda version: vendor_key(version, ranks)), [ranks.alias("marker_ranks")]
     keyed_targets = targets.select(
         F.col("title_key").alias("target_title_key"),
         "cve_id", "kev_description", "cvss_score", "affected_version", "patched_version",
-        version_keys("affected_version", mode).alias("affected_key"),
-        version_keys("patched_version", mode).alias("patched_key"),
-        *carry,
+        key("affected_version").alias("affected_key"),
+        key("patched_version").alias("patched_key"),
+        *carry, *ranked,
     )
     # Preference within a (title key, CVE): largest patched key (NULL last), then largest
     # patched text, score, affected text, description (code point order, NULL last). The
@@ -78,15 +88,18 @@ def correlation_candidates(inventory: DataFrame, mapping: DataFrame, catalog: Da
     if targets is None:
         targets = bounded_broadcast(correlation_targets(mapping, catalog, mode, target_carry))
     early = inventory.where(may_have_key("_Application_Version", mode))
+    # Where the order depends on the product, versions are split here and ranked in the join.
+    ranked = "marker_ranks" in targets.columns
     inv = early.select(
         *INVENTORY_COLUMNS, *carry,
         title_key("Application_Title").alias("title_key"),
-        version_keys("_Application_Version", mode).alias("installed_key"),
+        (vendor_parts("_Application_Version") if ranked else version_keys("_Application_Version", mode)).alias("installed_key"),
     )
+    installed = rank_parts(inv["installed_key"], targets["marker_ranks"]) if ranked else inv["installed_key"]
     # The version test is wrapped so that no "key is not NULL" filter is inferred, which would
     # parse every version twice. A NULL key still never matches.
     condition = (inv["title_key"] == targets["target_title_key"]) & F.coalesce(in_range(
-        inv["installed_key"], targets["affected_key"], targets["patched_key"],
+        installed, targets["affected_key"], targets["patched_key"],
         targets["patched_version"], mode), F.lit(False))
     return inv.join(targets, condition, "inner")
 
@@ -97,12 +110,13 @@ RANGE_COLUMNS = tuple(c for c in MATCH_COLUMNS if c not in MATCH_KEY)
 
 def best_matches(inventory: DataFrame, mapping: DataFrame, catalog: DataFrame, mode: str,
                  key: Sequence[str] = MATCH_KEY, carry: Sequence[str] = (),
-                 extra: Mapping[str, Column] | None = None, target_carry: Sequence[str] = ()) -> DataFrame:
+                 extra: Mapping[str, Column] | None = None, target_carry: Sequence[str] = (),
+                 markers: DataFrame | None = None) -> DataFrame:
     """One row per match key with its preferred range's columns, plus ``extra`` aggregates
     over the key's candidates (``carry`` and ``target_carry`` name the inventory and catalogue
-    columns they need)."""
+    columns they need). ``markers`` gives the vendors' own version order in vendor mode."""
     extra = dict(extra or {})
-    targets = bounded_broadcast(correlation_targets(mapping, catalog, mode, target_carry))
+    targets = bounded_broadcast(correlation_targets(mapping, catalog, mode, target_carry, markers))
     candidates = correlation_candidates(inventory, mapping, catalog, mode, carry=carry, targets=targets)
     # The title key is a function of the raw title, so grouping by it too keeps the groups.
     best = candidates.groupBy(*key, "title_key").agg(

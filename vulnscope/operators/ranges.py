@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..functions.keys import product_key
+
 RANGE_COLUMNS = ("cve_id", "product", "kev_description", "cvss_score", "affected_version",
                  "patched_version")
 
@@ -38,3 +40,15 @@ def flatten_ranges(catalog: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
 def kev_version_ranges(catalog: DataFrame) -> DataFrame:
     """Distinct ranges; loading the same catalogue rows again changes nothing."""
     return flatten_ranges(catalog).distinct()
+
+
+def marker_ranks(markers: DataFrame) -> DataFrame:
+    """How each product's version markers order, from ``product``, ``marker`` and ``rank``.
+
+    Returns ``marked_product`` (trimmed product key) and ``marker_ranks``, its markers in lower
+    case with their ranks, sorted. A marker with two ranks keeps the lower one.
+    """
+    named = markers.where(F.col("product").isNotNull() & F.col("marker").isNotNull() & F.col("rank").isNotNull())
+    ranks = named.groupBy(F.trim(product_key("product")).alias("marked_product"), F.lower("marker").alias("marker")).agg(
+        F.min("rank").alias("rank"))
+    return ranks.groupBy("marked_product").agg(F.sort_array(F.collect_list(F.struct("marker", "rank"))).alias("marker_ranks"))

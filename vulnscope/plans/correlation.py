@@ -17,7 +17,7 @@ from ..operators import inventory as inventory_ops
 from ..operators import modes, patching, resolve, suggestions
 from ..operators.correlate import best_matches, correlate
 from ..operators.ranges import kev_version_ranges as distinct_ranges
-from ..schemas import MATCH_KEY
+from ..schemas import CATALOG, MATCH_KEY
 from ..sources.sinks import read_catalog
 from ..sources.tables import read_table
 from .sql_parts import (INTUNE_AS_INVENTORY_SQL, RANGES_SQL, UNIFIED_INVENTORY_SQL, correlate_sql,
@@ -188,13 +188,14 @@ FROM c
 
 
 def correlate_vendor_versions(spark: SparkSession, tables: str) -> DataFrame:
-    """Matches of both inventory sources with vendor version order: letter suffixes after
-    the release ('1.0.1f' < '1.0.1g'), pre-release tags before it ('10.0-beta' < '10.0') and
-    build numbers as a last component. Keyed and tagged by source."""
+    """Matches of both inventory sources to the catalogue and to the vendors' own entries, with
+    versions in each vendor's order: ``version_markers`` says which suffixes come before the
+    plain version and which after it. Keyed and tagged by source."""
     inventory = inventory_ops.unified_inventory(read_table(spark, tables, "jamf_inventory"),
                                                 read_table(spark, tables, "intune_inventory"))
-    return best_matches(inventory, read_table(spark, tables, "app_mapping"), read_table(spark, tables, "kevs"),
-                        "vendor", key=("source", *MATCH_KEY), carry=("source",))
+    catalog = read_catalog(spark, tables).unionByName(read_table(spark, tables, "vendor_kevs").select(*CATALOG.fieldNames()))
+    return best_matches(inventory, read_table(spark, tables, "app_mapping"), catalog, "vendor", key=("source", *MATCH_KEY),
+                        carry=("source",), markers=read_table(spark, tables, "version_markers"))
 
 
 def alias_suggestions(spark: SparkSession, tables: str, min_similarity: float = 0.5) -> DataFrame:
