@@ -47,6 +47,10 @@ def test_matches_meet_neither_runs_nor_each_other_in_reports(spark, tiny):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_stored_history_needs_no_join_by_time(spark, tiny):
+    assert "NestedLoopJoin" not in plan_of(H.match_history(spark, tiny))
+
+
 def test_ticket_outbox_payloads_are_json(spark, tiny):
     outbox = os.path.join(tempfile.mkdtemp(prefix="outbox-"), "outbox")
     payloads = RN.ticket_payloads(spark, tiny, outbox=outbox)

@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.times import utc_date
 from ..schemas import CATALOG, HISTORY
+from ..session import work_folder
 from .tables import read_table
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored in a new work folder and read back, for results that are used twice."""
+    folder = work_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay.
 
