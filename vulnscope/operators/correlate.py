@@ -31,8 +31,8 @@ def correlation_targets(mapping: DataFrame, catalog: DataFrame, mode: str,
 
     ``carry`` names catalogue columns kept on each target, at their least value over the
     loads that repeat the range (such as when it was first loaded). ``markers`` (vendor mode
-    only) says how vendors order their version markers; targets then carry ``marker_ranks``, by
-    which installed versions have to be read too.
+    only) says how vendors order their version markers; targets then carry ``marked_product`` and
+    its ``marker_ranks``, by which installed versions have to be read too.
     """
     if check_mode(mode) != "vendor" and markers is not None:
         raise ValueError("version markers need vendor mode")
@@ -43,7 +43,7 @@ def correlation_targets(mapping: DataFrame, catalog: DataFrame, mode: str,
     )
     if markers is not None:
         ranks = marker_ranks(markers)
-        keyed = keyed.join(ranks, F.trim("product_key") == ranks["marked_product"], "left").drop("marked_product")
+        keyed = keyed.join(ranks, F.trim("product_key") == ranks["marked_product"], "left").na.fill("", ["marked_product"])
     aliases = (mapping.select(title_key("jamf_app_title").alias("title_key"),
                               product_key("kev_product").alias("product_key"))
                .where(F.col("title_key").isNotNull() & F.col("product_key").isNotNull()))
@@ -58,7 +58,7 @@ def correlation_targets(mapping: DataFrame, catalog: DataFrame, mode: str,
     key, ranked = (lambda version: version_keys(version, mode)), []
     if markers is not None:
         ranks = F.map_from_entries("marker_ranks")
-        key, ranked = (lambda version: vendor_key(version, ranks)), [ranks.alias("marker_ranks")]
+        key, ranked = (lambda version: vendor_key(version, ranks)), ["marked_product", ranks.alias("marker_ranks")]
     keyed_targets = targets.select(
         F.col("title_key").alias("target_title_key"),
         "cve_id", "kev_description", "cvss_score", "affected_version", "patched_version",
@@ -88,18 +88,26 @@ def correlation_candidates(inventory: DataFrame, mapping: DataFrame, catalog: Da
     if targets is None:
         targets = bounded_broadcast(correlation_targets(mapping, catalog, mode, target_carry))
     early = inventory.where(may_have_key("_Application_Version", mode))
-    # Where the order depends on the product, versions are split here and ranked in the join.
     ranked = "marker_ranks" in targets.columns
     inv = early.select(
         *INVENTORY_COLUMNS, *carry,
         title_key("Application_Title").alias("title_key"),
         (vendor_parts("_Application_Version") if ranked else version_keys("_Application_Version", mode)).alias("installed_key"),
     )
-    installed = rank_parts(inv["installed_key"], targets["marker_ranks"]) if ranked else inv["installed_key"]
+    same_target = inv["title_key"] == targets["target_title_key"]
+    if ranked:
+        # The order depends on the product: a version is read once for each product its title
+        # stands for, not once for each range.
+        orders = bounded_broadcast(
+            targets.select(F.col("target_title_key").alias("title_key"), F.col("marked_product").alias("ordered_as"),
+                           F.col("marker_ranks").alias("ranks")).dropDuplicates(["title_key", "ordered_as"]))
+        inv = inv.join(orders, "title_key").withColumn(
+            "installed_key", rank_parts(F.col("installed_key"), F.col("ranks"))).drop("ranks")
+        same_target = (inv["title_key"] == targets["target_title_key"]) & (inv["ordered_as"] == targets["marked_product"])
     # The version test is wrapped so that no "key is not NULL" filter is inferred, which would
     # parse every version twice. A NULL key still never matches.
-    condition = (inv["title_key"] == targets["target_title_key"]) & F.coalesce(in_range(
-        installed, targets["affected_key"], targets["patched_key"],
+    condition = same_target & F.coalesce(in_range(
+        inv["installed_key"], targets["affected_key"], targets["patched_key"],
         targets["patched_version"], mode), F.lit(False))
     return inv.join(targets, condition, "inner")
 
