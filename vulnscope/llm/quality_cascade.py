@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +17,33 @@ from .textbytes import NEWLINE, PIECE_BYTES, WHITESPACE, Fingerprints, Piece, co
     gram_owners, mix, pieces
 
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
-CAPITALS = (np.arange(256) >= 0x41) & (np.arange(256) <= 0x5A)
-SMALL = (np.arange(256) >= 0x61) & (np.arange(256) <= 0x7A)
+LETTER, CAPITAL = 1, 2
+CHEROKEE = range(0x13A0, 0x13F6)  # mostly written in its capitals alone, which then stress nothing
 REPEAT_WINDOW = 8
 
 SAMPLE_DOCUMENTS = 2000  # documents on which the rules' cost and selectivity are estimated
 
 
+@cache
+def letter_kinds() -> np.ndarray:
+    """For every code point: 0, or that it is a letter or a capital one, in any script."""
+    chars = map(chr, range(sys.maxunicode + 1))
+    kinds = np.fromiter((c.isalpha() and LETTER + c.isupper() for c in chars), np.uint8, sys.maxunicode + 1)
+    kinds[CHEROKEE] = LETTER
+    return kinds
+
+
+def code_points(data: np.ndarray, leads: np.ndarray) -> np.ndarray:
+    """The code points of the characters of two to four UTF-8 bytes that start at ``leads``."""
+    first = data[leads]
+    more = 1 + (first >= 0xE0).astype(np.uint8) + (first >= 0xF0)
+    codes = (first & (0x3F >> more)).astype(np.int64)
+    for k in (1, 2, 3):
+        own = np.flatnonzero(more >= k)
+        codes[own] = codes[own] << 6 | data[np.minimum(leads[own] + k, len(data) - 1)] & 0x3F
+    return np.minimum(codes, sys.maxunicode)  # only broken text has larger ones
+
+
 class Measures:
     """What rules look at, per text of a piece; each is computed once, when first asked for."""
 
@@ -55,10 +77,18 @@ class Measures:
         return self.piece.sums(SYMBOLS[self.piece.data])
 
     def _n_capitals(self):
-        return self.piece.sums(CAPITALS[self.piece.data])
+        return self.piece.sums(self.letters == CAPITAL)
 
     def _n_letters(self):
-        return self.n_capitals + self.piece.sums(SMALL[self.piece.data])
+        return self.piece.sums(self.letters > 0)
+
+    def _letters(self):
+        """The kind of letter that starts at each byte."""
+        data = self.piece.data
+        kinds = np.where(data < 0x80, letter_kinds()[data], 0)
+        leads = np.flatnonzero(data >= 0xC0)
+        kinds[leads] = letter_kinds()[code_points(data, leads)]
+        return kinds
 
     def _n_lines(self):
         return self.lines[0]
@@ -135,6 +165,7 @@ RULES = [
 def order_rules(sample: pa.Array, rules: list[Rule]) -> list[Rule]:
     """Sort rules by texts rejected per second on the sample, best first. The order affects
     speed and which rule a rejected text is filed under, never which texts are rejected."""
+    letter_kinds()  # made once per process, so not part of a rule's cost
     gain = {}
     for rule in rules:
         hit, began = 0, time.thread_time()
