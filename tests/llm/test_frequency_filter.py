@@ -50,6 +50,25 @@ def test_held_out_texts_score_better_than_by_single_words(spark, sf001):
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
 
 
+def test_scores_equal_plain_counts_however_large_the_filter(spark, monkeypatch):
+    # So much room for each entry that none is found by chance, and the filter takes over 64 MB.
+    monkeypatch.setattr(ff, "BITS_PER_ENTRY", 400_000)
+    docs = documents(spark).selectExpr("doc_id", "doc_id % 5 = 0 as held_out", "text")
+    got = {r["doc_id"]: r for r in ff.score_texts(docs).collect()}
+    train = [tokens(r[1]) for r in corpus() if r[0] % 5]
+    words, pairs = Counter(t for own in train for t in own), Counter(p for own in train for p in zip([None, *own], own))
+    n, v = sum(words.values()), len(words)
+    level = lambda count: ff.LEVEL_VALUES[ff.count_levels(np.array([count]))[0]] if count else 0.0
+    for doc, text, *_ in corpus():
+        own, model = tokens(text), 0
+        for before, t in zip([None, *own], own):
+            one, last, both = level(words[t]), level(words[before]), level(pairs[before, t] if pairs[before, t] > 1 else 0)
+            alone = (one + .5) / (n + .5 * (v + 1))
+            model += math.log10((min(both, one, last) + ff.SMOOTHING * alone) / (last + ff.SMOOTHING))
+        best, other = max(model, got[doc]["base_score"]), min(model, got[doc]["base_score"])
+        assert got[doc]["score"] == pytest.approx(best + math.log10(.5 + .5 * 10 ** max(other - best, -300)))
+
+
 def test_small_filter_and_no_rows(spark):
     docs = documents(spark).selectExpr("doc_id", "doc_id % 5 = 0 as held_out", "text")
     whole, small = ff.train_filter(docs.select("text")), ff.train_filter(docs.select("text"), 2000)

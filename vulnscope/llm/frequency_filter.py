@@ -2,9 +2,8 @@
 
 All words and word pairs of the training documents are counted exactly. The filter then
 stores each count as a level on a logarithmic scale: an n-gram of level q is entered q times,
-as "n-gram, 1" to "n-gram, q", and a worker finds its count by probing levels. The filter is
-what every worker needs, so its size is fixed beforehand: n-grams seen so rarely that they
-would not fit are left out of it and treated as unseen.
+as "n-gram, 1" to "n-gram, q", and its count is found by probing levels. The filter grows with
+the counts, so no worker holds all of it: n-grams are sent to the segment of their bucket.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import DataFrame, functions as F
 from ..session import work_folder
 from ..sources.tables import read_table
 from .buckets import bucket_count, bucket_cuts, bucket_edges
-from .sharing import share, shared
 from .textbytes import WHITESPACE, Fingerprints, Piece, find_words, mix, pieces
 
 FILTER_BYTES = 64 << 20
@@ -201,121 +199,147 @@ def train_filter(texts: DataFrame, limit: int = FILTER_BYTES) -> LogFrequencyFil
                               words["tokens"] if words else 0, words["entries"] if words else 0)
 
 
-def log_probabilities(codes: np.ndarray, model: LogFrequencyFilter) -> np.ndarray:
-    """log10 of each token's smoothed probability after the token before it."""
-    words, at = np.unique(codes, return_inverse=True)
-    count = LEVEL_VALUES[model.levels(words)][at]
-    pairs, at = np.unique(pair_codes(codes) & ~np.uint64(0xFFFF), return_inverse=True)
-    both = LEVEL_VALUES[model.levels(pairs)][at]
-    before = np.concatenate([LEVEL_VALUES[model.levels(np.array([END]))], count[:-1]])
-    alone = (count + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
+def planes(values: np.ndarray) -> bytes:
+    """Integers as bytes, those of equal weight side by side, which compresses well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def from_planes(raw: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+
+
+def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes in order, and the place of each code among them."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    new = np.concatenate([[True], codes[1:] != codes[:-1]])
+    places = np.empty(len(codes), np.uint32)
+    places[order] = np.cumsum(new, dtype=np.uint32) - np.uint32(1)
+    return codes[new], places
+
+
+def distinct_pairs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs among a chunk's tokens in order, and which one each token ends."""
+    return distinct(pair_codes(codes) & ~np.uint64(0xFFFF))
+
+
+def log_probabilities(count: np.ndarray, both: np.ndarray, tokens: int, entries: int) -> np.ndarray:
+    """log10 of each token's smoothed probability after the token before it, from the counts of
+    the token and of the pair. The last token is an end, as is the one before the first."""
+    before = np.roll(count, 1)
+    alone = (count + 0.5) / (tokens + 0.5 * (entries + 1))
     both = np.minimum(both, np.minimum(count, before))  # no pair is more frequent than its words
     return np.log10((both + SMOOTHING * alone) / (before + SMOOTHING))
 
 
-def _score_chunks(filter_, buckets: int):
-    """Per chunk: one row with its documents and their filter scores, and for every bucket a
-    row that asks for the exact counts of the chunk's words."""
+def _chunk_rows(chunk: int, buckets: int, rows: list[pa.RecordBatch], held: list[Piece]) -> pa.RecordBatch:
+    """One row with a chunk's documents and their tokens, and for every bucket a row with the
+    chunk's words and pairs and how often its training documents have them."""
+    ids = pa.chunked_array([r.column(0) for r in rows])
+    held_out = np.concatenate([r.column(1).to_numpy(zero_copy_only=False) for r in rows]).astype(bool)
+    found = [token_codes(piece) for piece in held]
+    codes, sizes = np.concatenate([c for c, _ in found]), np.concatenate([np.diff(b) for _, b in found])
+    del found
+    learnt = np.repeat(~held_out, sizes)
+
+    def parts(grams: np.ndarray, places: np.ndarray) -> Iterator[list[bytes]]:
+        cuts = bucket_cuts(grams, buckets)
+        for values in (grams, np.bincount(places[learnt], minlength=len(grams)).astype(np.uint32)):
+            yield [planes(values[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+    words, places = distinct(codes)
+    a, b = parts(words, places)
+    c, d = parts(*distinct_pairs(codes))
+    home = (7 * (chunk >> 24) + chunk) % buckets  # differs between the tasks' first chunks
+    nothing = [None] * buckets
+    return pa.RecordBatch.from_pydict({
+        "bucket": pa.array([home, *range(buckets)], pa.int32()), "chunk": [chunk] * (buckets + 1),
+        "ids": pa.array([ids.to_pylist(), *nothing], pa.list_(pa.int64())),
+        "held_out": [held_out.astype(np.uint8).tobytes(), *nothing],
+        "a": [sizes.astype(np.int64).tobytes(), *a], "b": [planes(places), *b],
+        "c": pa.array([None, *c], pa.binary()), "d": pa.array([None, *d], pa.binary()),
+        "tokens": pa.nulls(buckets + 1, pa.int64()), "entries": pa.nulls(buckets + 1, pa.int64())})
+
+
+def _ask(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, model = TaskContext.get().partitionId(), shared(filter_)
+        task = TaskContext.get().partitionId()
         for number, (rows, held) in enumerate(chunks(batches, 2)):
-            chunk = (task << 24) + number
-            ids = pa.chunked_array([r.column(0) for r in rows])
-            held_out = np.concatenate([r.column(1).to_numpy(zero_copy_only=False) for r in rows]).astype(bool)
-            codes, sizes, scores = [], [], []
-            for piece in held:
-                own, bounds = token_codes(piece)
-                codes.append(own)
-                sizes.append(np.diff(bounds))
-                scores.append(np.add.reduceat(log_probabilities(own, model), bounds[:-1]))
-            codes, sizes = np.concatenate(codes), np.concatenate(sizes)
-            owners = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
-            order = np.argsort(codes, kind="stable")
-            codes, owners = codes[order], owners[order]
-            first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-            times = np.diff(np.append(first, len(codes))).astype(np.uint32)
-            learnt = np.add.reduceat(~held_out[owners], first).astype(np.uint32)
-            cuts = bucket_cuts(codes[first], buckets)
-            spots = np.append(first, len(codes))
-            filled = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
-            part = lambda a, b: a[cuts[b]:cuts[b + 1]].tobytes()
-            yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array([chunk % buckets, *filled], pa.int32()), "chunk": [chunk] * (len(filled) + 1),
-                "ids": pa.array([ids.to_pylist()] + [None] * len(filled), pa.list_(pa.int64())),
-                "held_out": [held_out.astype(np.uint8).tobytes()] + [None] * len(filled),
-                "a": [sizes.astype(np.int64).tobytes(), *[part(codes[first], b) for b in filled]],
-                "b": [np.concatenate(scores).tobytes(), *[part(times, b) for b in filled]],
-                "c": [None, *[part(learnt, b) for b in filled]],
-                "d": [None, *[owners[spots[cuts[b]]:spots[cuts[b + 1]]].tobytes() for b in filled]]})
+            yield _chunk_rows((task << 24) + number, buckets, rows, held)
     return run
 
 
-CHUNK_SCHEMA = "bucket int, chunk long, ids array<long>, held_out binary, a binary, b binary, c binary, d binary"
+CHUNK_SCHEMA = ("bucket int, chunk long, ids array<long>, held_out binary, a binary, b binary, c binary, d binary, "
+                "tokens long, entries long")
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Sum a bucket's counts over all chunks, and add them up per document of each chunk."""
-    asked = [r for r in table.select(["chunk", "a", "b", "c", "d"]).to_pylist() if r["c"] is not None]
-    given = table.filter(pc.is_valid(table.column("held_out")))
-    if not asked:
-        return given
-    codes = np.concatenate([np.frombuffer(r["a"], np.uint64) for r in asked])
-    _, at = np.unique(codes, return_inverse=True)
-    total = np.bincount(at, np.concatenate([np.frombuffer(r["c"], np.uint32) for r in asked]))[at]
-    value, known, start, out = np.log10(total + 0.5), total > 0, 0, {"chunk": [], "a": [], "b": [], "c": []}
-    for r in asked:
-        times, owners = np.frombuffer(r["b"], np.uint32), np.frombuffer(r["d"], np.uint16)
-        own = slice(start, start + len(times))
-        start += len(times)
-        docs = np.flatnonzero(np.bincount(owners))
-        out["chunk"].append(r["chunk"])
-        out["a"].append(docs.astype(np.uint16).tobytes())
-        out["b"].append(np.bincount(owners, np.repeat(value[own], times))[docs].tobytes())
-        out["c"].append(np.bincount(owners, np.repeat(known[own], times))[docs].astype(np.uint32).tobytes())
-    n = len(asked)
-    answers = pa.table({"bucket": pa.array([0] * n, pa.int32()), "chunk": out["chunk"], "ids": pa.nulls(n, pa.list_(pa.int64())),
-                        "held_out": pa.nulls(n, pa.binary()), "a": out["a"], "b": out["b"], "c": out["c"], "d": pa.nulls(n, pa.binary())})
-    return pa.concat_tables([given.cast(answers.schema), answers])
-
-
-def _finish(tokens: int, distinct: int):
-    def run(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        own = next(r for r in rows if r["held_out"] is not None)
-        sizes, model = np.frombuffer(own["a"], np.int64), np.frombuffer(own["b"], np.float64)
-        base, known = np.zeros(len(sizes)), np.zeros(len(sizes), np.int64)
-        for r in sorted((r for r in rows if r["held_out"] is None), key=lambda r: r["a"] + r["b"]):
-            docs = np.frombuffer(r["a"], np.uint16)
-            base[docs] += np.frombuffer(r["b"], np.float64)
-            known[docs] += np.frombuffer(r["c"], np.uint32)
-        base -= sizes * np.log10(tokens + 0.5 * (distinct + 1))
-        # Half of each model's probability: never much worse than the better one.
-        best, other = np.maximum(base, model), np.minimum(base, model)
-        score = best + np.log10(0.5 + 0.5 * 10.0 ** np.maximum(other - best, -300))
-        return pa.table({"doc_id": pa.array(own["ids"], pa.int64()), "held_out": np.frombuffer(own["held_out"], np.uint8) > 0,
-                         "n_tokens": sizes, "n_known": known, "train_tokens": np.full(len(sizes), tokens),
-                         "base_score": base, "score": score})
-    return run
+    """Sum a bucket's counts over all chunks, enter them in the bucket's filter segment, and
+    give each chunk the exact counts of its words and the levels of its words and pairs."""
+    asked = table.filter(pc.is_null(table.column("held_out")))
+    grams, places, totals, sizes = [], [], [], []
+    for codes, learnt in ("ab", "cd"):
+        parts = [from_planes(x, np.uint64) for x in asked.column(codes).to_pylist()]
+        found, at = distinct(np.concatenate(parts))
+        times = np.concatenate([from_planes(x, np.uint32) for x in asked.column(learnt).to_pylist()])
+        grams.append(found)
+        places.append(at)
+        totals.append(np.bincount(at, times, len(found)).astype(np.int64))
+        sizes.append(np.cumsum([len(x) for x in parts])[:-1])
+    kept = [totals[0] > 0, totals[1] > 1]  # most pairs occur once and tell nothing
+    segment = _segment(np.concatenate([g[k] for g, k in zip(grams, kept)]),
+                       count_levels(np.concatenate([t[k] for t, k in zip(totals, kept)])).astype(np.uint64))
+    model = LogFrequencyFilter({0: segment}, 1, int(totals[0].sum()), int(kept[0].sum()))
+    levels = [np.split(model.levels(g).astype(np.uint8)[at], cuts) for g, at, cuts in zip(grams, places, sizes)]
+    n = asked.num_rows
+    answers = {"b": [planes(x) for x in np.split(totals[0][places[0]], sizes[0])], "c": [x.tobytes() for x in levels[0]],
+               "d": [x.tobytes() for x in levels[1]], "tokens": [model.tokens] * n, "entries": [model.distinct] * n}
+    for name, values in answers.items():
+        at = asked.schema.get_field_index(name)
+        asked = asked.set_column(at, asked.schema.field(at), pa.array(values, asked.schema.field(at).type))
+    return pa.concat_tables([table.filter(pc.is_valid(table.column("held_out"))), asked])
+
+
+def _finish(table: pa.Table) -> pa.Table:
+    """Score a chunk's documents with the counts from all buckets."""
+    rows = table.to_pylist()
+    own = next(r for r in rows if r["held_out"] is not None)
+    told = sorted((r for r in rows if r["held_out"] is None), key=lambda r: r["bucket"])
+    join = lambda name, read: np.concatenate([read(r[name]) for r in told])
+    values = lambda raw: LEVEL_VALUES[np.frombuffer(raw, np.uint8)]
+    tokens, entries = sum(r["tokens"] for r in told), sum(r["entries"] for r in told)
+    sizes, at = np.frombuffer(own["a"], np.int64), from_planes(own["b"], np.uint32)
+    starts = np.cumsum(sizes) - sizes
+    total = join("b", lambda raw: from_planes(raw, np.int64))
+    pair_at = distinct_pairs(join("a", lambda raw: from_planes(raw, np.uint64))[at])[1]
+    model = np.add.reduceat(log_probabilities(join("c", values)[at], join("d", values)[pair_at], tokens, entries), starts)
+    base = np.add.reduceat(np.log10(total + 0.5)[at], starts) - sizes * np.log10(tokens + 0.5 * (entries + 1))
+    # Half of each model's probability: never much worse than the better one.
+    best, other = np.maximum(base, model), np.minimum(base, model)
+    score = best + np.log10(0.5 + 0.5 * 10.0 ** np.maximum(other - best, -300))
+    return pa.table({"doc_id": pa.array(own["ids"], pa.int64()), "held_out": np.frombuffer(own["held_out"], np.uint8) > 0,
+                     "n_tokens": sizes, "n_known": np.add.reduceat((total > 0)[at].astype(np.int64), starts),
+                     "train_tokens": np.full(len(sizes), tokens), "base_score": base, "score": score})
 
 
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                 "base_score double, score double")
 
 
-def score_texts(docs: DataFrame, limit: int = FILTER_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame) -> DataFrame:
     """Train on the rows of ``docs`` (``doc_id``, ``held_out``, ``text``) that are not held out
     and score all of them.
 
-    ``base_score`` is exact: a chunk of documents asks each bucket of words for their
-    corpus-wide counts and gets sums per document back, so neither texts nor a vocabulary
-    move. ``score`` is the log10 probability under an even mixture of that model and of the
-    pair model in the filter. A null text is empty: its one token is the end.
+    One pass over the texts: a chunk of documents tells each bucket its words and pairs with
+    their counts, and gets those of the whole corpus back. ``base_score`` is exact. ``score`` is
+    the log10 probability under an even mixture of that model and of the pair model in the
+    filter, which has all words and all pairs seen twice, however many there are. A null text
+    is empty: its one token is the end.
     """
-    model = train_filter(docs.where("not held_out").select("text"), limit)
-    filter_ = share(docs.sparkSession, model)
-    asked = docs.select("doc_id", "held_out", "text").mapInArrow(_score_chunks(filter_, model.buckets), CHUNK_SCHEMA)
+    asked = docs.select("doc_id", "held_out", "text").mapInArrow(_ask(bucket_count(docs)), CHUNK_SCHEMA)
     return (asked.groupBy("bucket").applyInArrow(_answer, CHUNK_SCHEMA)
-            .groupBy("chunk").applyInArrow(_finish(model.tokens, model.distinct), SCORE_SCHEMA))
+            .groupBy("chunk").applyInArrow(_finish, SCORE_SCHEMA))
 
 
 def score_documents(spark, folder: str) -> DataFrame:
