@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from .textbytes import Fingerprints, Piece, pieces
 
-MEMO_WORDS = 400_000  # distinct words that a worker keeps with their ids (about 100 MB)
+MEMO_WORDS = 700_000  # distinct words that a worker keeps with their ids (about 150 MB)
 
 _SPACE, _BREAK = 0x20, 0x0A
 _GRAPHIC = np.array([0x21 <= b <= 0x7E for b in range(256)])
@@ -18,6 +19,8 @@ _LETTER = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
 _MARK = _GRAPHIC & ~np.array([b < 0x80 and chr(b).isalnum() for b in range(256)])
 #: First bytes of characters beyond ASCII, leaving out those of which some are white space.
 _WIDE = np.array([0xC3 <= b <= 0xDF or 0xE4 <= b <= 0xF4 for b in range(256)])
+#: Words whose bytes, but for the space, are their own signs in the alphabet of byte-level models.
+_PLAIN = re.compile(rb" ?(?:[A-Za-z]|\xC3[\xA1-\xAC\xAE-\xB6\xB8-\xBF])+")
 _TWO_BYTES = np.array([0xC3 <= b <= 0xDF for b in range(256)])
 
 
@@ -57,7 +60,7 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, memo: dict[int, bytes],
     """Ids of each text as ``(first row, ids, bounds)``, some rows at a time; ``end`` is appended
     to every text. ``memo`` keeps words and their ids between calls and never grows beyond
     ``MEMO_WORDS`` and one batch. Null texts are empty."""
-    by_word = splits_at_spaces(tokenizer)
+    by_word, model = splits_at_spaces(tokenizer), tokenizer.model
     whole = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
     for piece in pieces(texts):
         raw = piece.data.tobytes()
@@ -70,10 +73,16 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, memo: dict[int, bytes],
         new = [i for i, c in enumerate(keys) if c not in memo]
         if len(memo) + len(new) > MEMO_WORDS:
             memo.clear()
-            new = range(len(keys))
-        words = [raw[starts[first[i]]:ends[first[i]]].decode() for i in new]
-        for i, found in zip(new, tokenizer.encode_batch(words, add_special_tokens=False)):
-            memo[keys[i]] = np.array(found.ids, np.uint32).tobytes()
+            new = list(range(len(keys)))
+        others = []
+        for i, a, b in zip(new, starts[first[new]].tolist(), ends[first[new]].tolist()):
+            word = raw[a:b]
+            if apart and _PLAIN.fullmatch(word):
+                memo[keys[i]] = array("I", [t.id for t in model.tokenize(word.decode("latin-1").replace(" ", "\u0120"))]).tobytes()
+            else:
+                others.append((i, word.decode()))
+        for (i, _), found in zip(others, tokenizer.encode_batch([word for _, word in others], add_special_tokens=False)):
+            memo[keys[i]] = array("I", found.ids).tobytes()
         held = [memo[c] for c in keys]
         flat = np.frombuffer(b"".join(held), np.uint32)
         sizes = np.array([len(h) for h in held], np.int64) // 4
