@@ -6,7 +6,8 @@ import pytest
 from vulnscope.session import build_session
 
 PROJECT_TABLES = ("jamf_inventory", "intune_inventory", "app_mapping", "kev_feed", "feed_lines",
-                  "cve_details", "kevs", "run_schedule", "ticket_receipts", "alert_outbox")
+                  "cve_details", "kevs", "run_schedule", "ticket_receipts", "alert_outbox",
+                  "device_register", "cve_detail_updates", "advisory_lines")
 
 
 @pytest.fixture(scope="session")

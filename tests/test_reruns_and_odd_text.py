@@ -2,7 +2,6 @@
 up for the tests."""
 
 import os
-import shutil
 
 from pyspark.sql import functions as F
 
@@ -18,14 +17,16 @@ from vulnscope.sources.feed_lines import check_line
 
 def test_a_rerun_without_matches_clears_the_earlier_run(spark, tiny, tmp_path):
     tables, state = str(tmp_path / "tables"), str(tmp_path / "state")
-    shutil.copytree(tiny, tables)
+    os.mkdir(tables)
+    for name in os.listdir(tiny):
+        os.symlink(os.path.join(tiny, name), os.path.join(tables, name))
     normal, health = (jobs.find_run(spark, tables, mode) for mode in ("normal", "health"))
     assert jobs.normal_run(spark, tables, state, normal).first()["match_count"] > 0
     assert jobs.health_run(spark, tables, state, health).first()["match_count"] > 0
     emptied = spark.read.parquet(f"{tiny}/jamf_inventory.parquet").limit(0)
     emptied.write.parquet(str(tmp_path / "none"))
-    os.rename(f"{tables}/jamf_inventory.parquet", str(tmp_path / "before"))
-    os.rename(str(tmp_path / "none"), f"{tables}/jamf_inventory.parquet")
+    os.unlink(f"{tables}/jamf_inventory.parquet")
+    os.symlink(str(tmp_path / "none"), f"{tables}/jamf_inventory.parquet")
     assert jobs.normal_run(spark, tables, state, normal).first()["match_count"] == 0
     assert jobs.health_run(spark, tables, state, health).first()["match_count"] == 0
     assert jobs.history_of(spark, state).count() == 0

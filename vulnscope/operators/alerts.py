@@ -54,6 +54,15 @@ def ticket_outbox_rows(payloads: DataFrame, run_id: Column, key: tuple[str, ...]
                            body.alias("payload"), run_id.cast("string").alias("run_id"), *MATCH_KEY)
 
 
+def batch_outbox_rows(payloads: DataFrame, run_id: str) -> DataFrame:
+    """Outbox rows of tickets that hold many matches. They have no match key of their own, but for
+    the title and CVE that their matches share."""
+    body = F.to_json(F.struct("project", "issue_type", "labels", "summary", "description"))
+    none = F.lit(None).cast("string")
+    return payloads.select(alert_id("cve_id", "Application_Title", "ticket_no").alias("alert_id"), F.lit("ticket").alias("channel"), body.alias("payload"),
+                           F.lit(run_id).alias("run_id"), none.alias("Computer_Name"), "Application_Title", none.alias("_Application_Version"), "cve_id")
+
+
 def health_outbox_rows(tickets: DataFrame, digests: DataFrame) -> DataFrame:
     """Outbox rows of health tickets and chat digests, one of each per run. They concern no
     single match, so their key columns are NULL."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.keys import title_key
+from ..functions.times import MICROS_PER_DAY
 from ..functions.versions import segment_key
 from .correlate import correlation_candidates
 
@@ -38,3 +39,21 @@ def device_patch_progress(inventory: DataFrame, mapping: DataFrame, catalog: Dat
     told = exposures.join(titles, [*device, "last_seen"]).join(latest, "Serial_Number").withColumn("status", status)
     return told.select(*device, "cve_id", "first_seen", "last_seen", "status",
                        F.when(F.col("status") == "patched", F.col("next")).alias("patched_at"))
+
+
+def patch_time_curve(progress: DataFrame) -> DataFrame:
+    """Per title and age in whole days, the share of exposures still unpatched (Kaplan-Meier), from
+    the rows of ``device_patch_progress``.
+
+    An exposure that was not seen patched leaves at the age at which it was last seen: it counts as
+    at risk until then, and never as patched. Counts are added up per age first, so the windows hold
+    one row per title and age. Ages at which nothing was patched give no row.
+    """
+    end = F.when(F.col("status") == "patched", F.col("patched_at")).otherwise(F.col("last_seen"))
+    age = F.floor((F.unix_micros(end) - F.unix_micros("first_seen")) / F.lit(MICROS_PER_DAY))
+    ages = progress.groupBy("title_key", age.cast("bigint").alias("age_days")).agg(
+        F.count("*").alias("leaving"), F.count_if(F.col("status") == "patched").alias("patched"))
+    by_title = Window.partitionBy("title_key")
+    counted = ages.withColumn("at_risk", F.sum("leaving").over(by_title.orderBy(F.desc("age_days")))).where("patched > 0")
+    open_still = F.product(1 - F.col("patched") / F.col("at_risk")).over(by_title.orderBy("age_days"))
+    return counted.select("title_key", "age_days", "at_risk", "patched", open_still.alias("share_open"))
