@@ -73,6 +73,14 @@ def test_removal_leaves_no_window_and_clean_texts_alone(spark):
     assert len(left) < len(rows)
 
 
+def test_items_without_an_id_leak_but_are_not_listed(spark):
+    passage = " ".join(f"secret{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"before {passage} after"), (2, "nothing")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, passage), ("b", "other words")], "item_id string, text string")
+    found = {r["doc_id"]: r for r in dc.find_leaks(docs, items).collect()}
+    assert [x["words"] for x in found[1]["leaks"]] == [12] and found[1]["leaked_items"] == [] and found[2]["leaks"] == []
+
+
 def test_empty_tables(spark):
     rows, items = leaky()
     docs, tests = documents(spark), spark.createDataFrame(items, "item_id long, text string")

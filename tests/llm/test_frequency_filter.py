@@ -31,18 +31,29 @@ def test_base_scores_equal_plain_counts(spark, tmp_path):
         assert r["base_score"] - 0.302 < r["score"] <= 0
 
 
-def test_filter_finds_levels_and_few_others():
+def test_filter_finds_all_levels_and_hardly_any_others():
     rng = np.random.default_rng(2)
-    codes = np.sort(rng.integers(0, 1 << 63, 5000).astype(np.uint64) * np.uint64(2))
+    codes, others = (rng.integers(0, 1 << 63, n).astype(np.uint64) * np.uint64(2) for n in (5000, 200_000))
     counts = rng.integers(1, 5000, 5000)
-    levels = ff.count_levels(counts)
-    cuts = ff.bucket_cuts(codes, 4)
-    segments = {b: ff._segment(codes[cuts[b]:cuts[b + 1]], levels[cuts[b]:cuts[b + 1]].astype(np.uint64)) for b in range(4)}
-    model = ff.LogFrequencyFilter(segments, 4, 1, 1)
-    found = model.levels(codes)
-    assert (found >= levels).all() and (found == levels).mean() > 0.9  # a filter never finds less
-    assert np.abs(np.log(ff.LEVEL_VALUES[levels] / counts)).max() < math.log(ff.LEVEL_BASE)
-    assert (model.levels(rng.integers(0, 1 << 63, 5000).astype(np.uint64)) > 0).mean() < 0.06
+    model = ff.LogFrequencyFilter(codes, counts, 5000)
+    levels, found = ff.count_levels(counts), model.levels(codes)
+    assert (found >= levels).all() and (found == levels).mean() > 0.998
+    assert (ff.LEAST[levels] <= counts).all() and (counts <= ff.MOST[levels]).all()
+    assert (model.levels(others) > 0).mean() < 0.001
+
+
+def test_probabilities_of_the_next_word_never_exceed_one():
+    rng = np.random.default_rng(3)
+    text = np.minimum(rng.zipf(1.3, 200_000), 30_000).astype(np.uint64)
+    words, counts = np.unique(text, return_counts=True)
+    pairs, both = np.unique(np.stack([text[:-1], text[1:]]), axis=1, return_counts=True)
+    code = lambda a, b: ff.mix(a * ff.PAIR_SALT + b)
+    model = ff.LogFrequencyFilter(np.concatenate([ff.mix(words), code(*pairs)]), np.concatenate([counts, both]), len(words))
+    levels = model.levels(ff.mix(words))
+    for k in [*range(20), *rng.integers(0, len(words), 80)]:
+        follow = model.levels(code(np.full(len(words), words[k]), words))
+        total = (10 ** ff.log_probabilities(levels, np.full(len(words), levels[k]), follow, len(text), len(words))).sum()
+        assert 0.5 < total < 1.01
 
 
 def test_held_out_texts_score_better_than_by_single_words(spark, sf001):
@@ -50,28 +61,27 @@ def test_held_out_texts_score_better_than_by_single_words(spark, sf001):
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
 
 
-def test_scores_equal_plain_counts_however_large_the_filter(spark, monkeypatch):
-    # So much room for each entry that none is found by chance, and the filter takes over 64 MB.
-    monkeypatch.setattr(ff, "BITS_PER_ENTRY", 400_000)
+def test_scores_equal_plain_counts(spark, monkeypatch):
+    # So many probes for each entry that none is found by chance.
+    build = ff.LogFrequencyFilter.__init__
+    monkeypatch.setattr(ff.LogFrequencyFilter, "__init__", lambda self, codes, counts, _: build(self, codes, counts, 1 << 40))
     docs = documents(spark).selectExpr("doc_id", "doc_id % 5 = 0 as held_out", "text")
     got = {r["doc_id"]: r for r in ff.score_texts(docs).collect()}
     train = [tokens(r[1]) for r in corpus() if r[0] % 5]
     words, pairs = Counter(t for own in train for t in own), Counter(p for own in train for p in zip([None, *own], own))
     n, v = sum(words.values()), len(words)
-    level = lambda count: ff.LEVEL_VALUES[ff.count_levels(np.array([count]))[0]] if count else 0.0
+    level = lambda count: ff.count_levels(np.array([count]))[0] if count else 0
     for doc, text, *_ in corpus():
         own, model = tokens(text), 0
         for before, t in zip([None, *own], own):
-            one, last, both = level(words[t]), level(words[before]), level(pairs[before, t] if pairs[before, t] > 1 else 0)
+            one, last, both = ff.LEAST[level(words[t])], ff.MOST[level(words[before])], ff.LEAST[level(pairs[before, t])]
             alone = (one + .5) / (n + .5 * (v + 1))
             model += math.log10((min(both, one, last) + ff.SMOOTHING * alone) / (last + ff.SMOOTHING))
         best, other = max(model, got[doc]["base_score"]), min(model, got[doc]["base_score"])
         assert got[doc]["score"] == pytest.approx(best + math.log10(.5 + .5 * 10 ** max(other - best, -300)))
 
 
-def test_small_filter_and_no_rows(spark):
+def test_no_rows_and_nothing_to_learn_from(spark):
     docs = documents(spark).selectExpr("doc_id", "doc_id % 5 = 0 as held_out", "text")
-    whole, small = ff.train_filter(docs.select("text")), ff.train_filter(docs.select("text"), 2000)
-    assert len(small.bits) <= 2000 < len(whole.bits) and small.distinct == whole.distinct
     assert ff.score_texts(docs.limit(0)).count() == 0
     assert ff.score_texts(docs.where("held_out")).where("n_known = 0").count() == docs.where("held_out").count()

@@ -125,7 +125,7 @@ class SuffixAutomaton:
 class ItemIndex:
     """An automaton over a block of items, and the words that it knows."""
 
-    def __init__(self, names: list[str], texts: list[str | None], window: int):
+    def __init__(self, names: list[str | None], texts: list[str | None], window: int):
         items = []
         for piece in pieces(pa.array(texts, pa.string())):
             words, codes = text_words(piece)
@@ -171,7 +171,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", keep: list
     ``items`` has ``item_id`` and ``text``. Returns the columns ``keep`` of every document (all
     by default) with ``n_words``, ``leaks`` (byte and word ranges of leaked runs of words:
     start, end, words) and ``leaked_items`` (sorted). A set of items too large for one
-    automaton is taken in blocks, one pass each. Null texts have no words and no leaks.
+    automaton is taken in blocks, one pass each. Null texts have no words and no leaks. Items
+    without an id leak like others, but are not listed.
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("n_words", "leaks", "leaked_items")]
     sent = kept if text in kept else [*kept, text]
@@ -182,7 +183,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", keep: list
     out = docs.select(*[F.col(f"`{c}`") for c in sent])
     for k, block in enumerate(blocks):
         # A block is small by construction; its automaton goes to every worker once.
-        rows = block.select(F.col("item_id").cast("string"), "text").where("item_id is not null").toArrow()
+        rows = block.select(F.col("item_id").cast("string"), "text").toArrow()
         index = share(docs.sparkSession, ItemIndex(rows.column(0).to_pylist(), rows.column(1).to_pylist(), window))
         last = k == len(blocks) - 1
         fields = [docs.schema[c] for c in (kept if last else sent)] + found
@@ -225,7 +226,7 @@ def _leak_pass(index, at: int, fields: list[T.StructField], again: bool):
                     leaks[r].append({"start": int(words.starts[a] - zero), "end": int(words.ends[b - 1] - zero), "words": b - a})
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns[:width], pa.array(np.diff(words.bounds).astype(np.int64)), pa.array(leaks, leak),
-                     pa.array([sorted(s) for s in by_row], pa.list_(pa.string()))], names=names)
+                     pa.array([sorted(s - {None}) for s in by_row], pa.list_(pa.string()))], names=names)
 
     return run
 

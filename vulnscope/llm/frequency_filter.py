@@ -16,14 +16,10 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from ..session import work_folder
 from ..sources.tables import read_table
-from .buckets import bucket_count, bucket_cuts, bucket_edges
+from .buckets import bucket_count, bucket_cuts
 from .textbytes import WHITESPACE, Fingerprints, Piece, find_words, mix, pieces
 
-FILTER_BYTES = 64 << 20
-BITS_PER_ENTRY = 8
-PROBES = 3
 LEVEL_BASE = 1.5
 LEVELS = 64  # 1.5 ** 63 is over 10 ** 11 occurrences
 SMOOTHING = 100.0  # weight of the single-word model, in occurrences of the word before
@@ -54,11 +50,9 @@ def count_levels(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(counts) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
 
-_at = np.arange(1, 400)
-#: The mean count of each level; level 0 is an n-gram that was not found.
-LEVEL_VALUES = np.array([0.0, *[
-    np.mean(_at[count_levels(_at) == q]) if q < 14 and (count_levels(_at) == q).any() else LEVEL_BASE ** (q - 0.5)
-    for q in range(1, LEVELS + 1)]])
+#: The least and the most occurrences of each level; level 0 is an n-gram that was not found.
+LEAST = np.array([0.0, *[max(1.0, np.ceil(LEVEL_BASE ** (q - 1) - 1e-6)) for q in range(1, LEVELS + 1)]])
+MOST = np.array([0.0, *[np.ceil(LEVEL_BASE ** q - 1e-6) - 1 for q in range(1, LEVELS + 1)]])
 
 
 def chunks(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[list[pa.RecordBatch], list[Piece]]]:
@@ -76,129 +70,46 @@ def chunks(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[list[
         yield rows, held
 
 
-def _count_chunks(buckets: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, held in chunks(batches, 0):
-            for kind in ("word", "pair"):
-                codes = np.concatenate([token_codes(p)[0] if kind == "word" else pair_codes(token_codes(p)[0]) for p in held])
-                codes, counts = np.unique(codes, return_counts=True)
-                cuts = bucket_cuts(codes, buckets)
-                filled = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
-                part = lambda a, b: a[cuts[b]:cuts[b + 1]].tobytes()
-                # The six high bytes identify a pair well enough for a filter.
-                slim = codes if kind == "word" else np.ascontiguousarray(codes.view(np.uint8).reshape(-1, 8)[:, 2:])
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array(filled, pa.int32()), "kind": [kind] * len(filled),
-                    "codes": [part(slim, b) for b in filled], "counts": [part(counts.astype(np.uint32), b) for b in filled]})
-    return run
-
-
-def _sum_counts(table: pa.Table) -> pa.Table:
-    """Corpus-wide counts of one bucket's words or pairs, and how many have each level."""
-    kind = table.column("kind")[0].as_py()
-    raw = np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint8)
-    if kind == "pair":
-        wide = np.zeros((len(raw) // 6, 8), np.uint8)
-        wide[:, 2:] = raw.reshape(-1, 6)
-        raw = wide
-    codes = raw.reshape(-1).view(np.uint64)
-    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32)
-    order = np.argsort(codes)
-    codes = codes[order]
-    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-    codes, counts = codes[first], np.add.reduceat(counts[order].astype(np.int64), first)
-    levels = count_levels(counts)
-    tokens, distinct = int(counts.sum()), len(codes)
-    keep = levels > 1 if kind == "pair" else levels > 0  # most pairs occur once and tell nothing
-    return pa.table({
-        "bucket": table.column("bucket")[:1], "kind": [kind], "tokens": [tokens], "entries": [distinct],
-        "histogram": pa.array([np.bincount(levels[keep], minlength=LEVELS + 1).tolist()], pa.list_(pa.int64())),
-        "codes": [codes[keep].tobytes()], "levels": [levels[keep].astype(np.uint8).tobytes()]})
-
-
 class LogFrequencyFilter:
-    """Bloom filter segments, one per bucket of codes, that answer with an n-gram's level."""
+    """A Bloom filter that answers with the level of an n-gram's count, never with a lower one.
+
+    A false answer adds to the probability of a word that never followed another. There are as many
+    such words as the vocabulary has, so the probes of each entry grow with its logarithm, and the
+    bits with the probes; all false answers together then add less than 1 %.
+    """
 
-    def __init__(self, segments: dict[int, bytes], buckets: int, tokens: int, distinct: int):
-        self.buckets, self.tokens, self.distinct = buckets, tokens, distinct
-        parts = [np.frombuffer(segments.get(b, b"\0"), np.uint8) for b in range(buckets)]
-        self.bits = np.concatenate(parts)
-        self.sizes = np.array([len(p) for p in parts], np.uint64) * np.uint64(8)
-        self.starts = np.concatenate([[0], np.cumsum(self.sizes)[:-1]]).astype(np.uint64)
-        self.edges = bucket_edges(buckets)
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, vocabulary: int):
+        self.probes = max(8, int(vocabulary).bit_length())
+        levels = count_levels(counts).astype(np.uint64)
+        self.size = np.uint64(max(8, int(levels.sum()) * self.probes * 3 // 2))
+        bits = np.zeros(int(self.size), bool)
+        while len(codes):
+            for k in range(self.probes):
+                bits[self._positions(codes, levels, k)] = True
+            levels = levels - np.uint64(1)
+            codes, levels = codes[levels > 0], levels[levels > 0]
+        self.bits = np.packbits(bits, bitorder="little")
+
+    def _positions(self, codes: np.ndarray, levels: np.ndarray | np.uint64, probe: int) -> np.ndarray:
+        """The bit of each code at a level. The last term keeps the probes of a code apart when its
+        steps happen to lead in a circle."""
+        h = mix(codes + levels * PAIR_SALT)
+        steps = np.uint64(probe) * (h & np.uint64(0xFFFFFFFF) | np.uint64(1)) + np.uint64((probe ** 3 - probe) // 6)
+        return (((h >> np.uint64(32)) + steps) % self.size).astype(np.int64)
 
     def levels(self, codes: np.ndarray) -> np.ndarray:
         """Probe level after level, until one is missing."""
         out, alive = np.zeros(len(codes), np.int64), np.arange(len(codes))
-        home = np.searchsorted(self.edges, codes, "right")
-        sizes, starts = self.sizes[home], self.starts[home]
         for level in range(1, LEVELS + 1):
-            for k in range(PROBES):
-                at = positions(codes[alive], np.full(len(alive), level, np.uint64), k, sizes[alive]) + starts[alive]
-                alive = alive[self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0]
+            for k in range(self.probes):
+                at = self._positions(codes[alive], np.uint64(level), k)
+                alive = alive[self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0]
             if not len(alive):
                 break
             out[alive] = level
         return out
 
 
-def positions(codes: np.ndarray, levels: np.ndarray, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
-    """The bit for a code at a level."""
-    h = mix(codes + levels * PAIR_SALT)
-    return ((h >> np.uint64(32)) + np.uint64(probe) * (h & np.uint64(0xFFFFFFFF) | np.uint64(1))) % size
-
-
-def _segment(codes: np.ndarray, levels: np.ndarray) -> bytes:
-    size = max(1, int(levels.sum()) * BITS_PER_ENTRY // 8)
-    bits = np.zeros(size * 8, bool)
-    while len(codes):
-        for k in range(PROBES):
-            bits[positions(codes, levels, k, np.uint64(size * 8)).astype(np.int64)] = True
-        levels = levels - np.uint64(1)
-        codes, levels = codes[levels > 0], levels[levels > 0]
-    return np.packbits(bits, bitorder="little").tobytes()
-
-
-def train_filter(texts: DataFrame, limit: int = FILTER_BYTES) -> LogFrequencyFilter:
-    """Count all words and pairs of a one-column table of texts and enter them in a filter of
-    at most ``limit`` bytes.
-
-    Counts are combined per chunk of text and summed by buckets of codes, at least twice as many
-    as input partitions, so a bucket stays as small as a task's input. Frequent n-grams come
-    once per chunk. Only the finished filter reaches the driver. Words are entered from their
-    first occurrence and pairs from their second; if that is too much for ``limit``, the
-    rarest levels are left out.
-    """
-    spark = texts.sparkSession
-    buckets = bucket_count(texts)
-    folder = work_folder(spark, "ngram-counts")
-    (texts.mapInArrow(_count_chunks(buckets), "bucket int, kind string, codes binary, counts binary")
-     .groupBy("bucket", "kind").applyInArrow(_sum_counts, "bucket int, kind string, tokens long, entries long, "
-                                             "histogram array<long>, codes binary, levels binary")
-     .write.parquet(folder))
-    counted = spark.read.parquet(folder)
-    sums = {r["kind"]: r for r in counted.groupBy("kind").agg(
-        F.sum("tokens").alias("tokens"), F.sum("entries").alias("entries"),
-        *[F.sum(F.col("histogram")[q]).alias(f"l{q}") for q in range(LEVELS + 1)]).collect()}
-    histogram = np.array([sum(r[f"l{q}"] for r in sums.values()) for q in range(LEVELS + 1)])
-    entries = np.cumsum((histogram * np.arange(LEVELS + 1))[::-1])[::-1]  # if levels from q on are kept
-    least = int(np.argmax(entries * BITS_PER_ENTRY // 8 + buckets <= limit))
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bucket, codes, levels in zip(*[c.to_pylist() for c in batch.columns]):
-                codes = np.frombuffer(b"".join(codes), np.uint64)
-                levels = np.frombuffer(b"".join(levels), np.uint8).astype(np.uint64)
-                yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()), "bits": [
-                    _segment(codes[levels >= least], levels[levels >= least])]})
-
-    segments = (counted.groupBy("bucket").agg(F.collect_list(F.struct("codes", "levels")).alias("both"))
-                .select("bucket", "both.codes", "both.levels").mapInArrow(build, "bucket int, bits binary").toArrow())
-    words = sums.get("word")
-    return LogFrequencyFilter(dict(zip(*[c.to_pylist() for c in segments.columns])), buckets,
-                              words["tokens"] if words else 0, words["entries"] if words else 0)
-
-
 def planes(values: np.ndarray) -> bytes:
     """Integers as bytes, those of equal weight side by side, which compresses well."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
@@ -224,13 +135,13 @@ def distinct_pairs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct(pair_codes(codes) & ~np.uint64(0xFFFF))
 
 
-def log_probabilities(count: np.ndarray, both: np.ndarray, tokens: int, entries: int) -> np.ndarray:
-    """log10 of each token's smoothed probability after the token before it, from the counts of
-    the token and of the pair. The last token is an end, as is the one before the first."""
-    before = np.roll(count, 1)
-    alone = (count + 0.5) / (tokens + 0.5 * (entries + 1))
-    both = np.minimum(both, np.minimum(count, before))  # no pair is more frequent than its words
-    return np.log10((both + SMOOTHING * alone) / (before + SMOOTHING))
+def log_probabilities(word: np.ndarray, before: np.ndarray, both: np.ndarray, tokens: int, entries: int) -> np.ndarray:
+    """log10 of each token's smoothed probability after the token before it, from the levels of the
+    two and of the pair. Pairs count with the least of their level and the token before with the most
+    of its own, so the probabilities of all tokens that can follow never exceed 1 together."""
+    alone = (LEAST[word] + 0.5) / (tokens + 0.5 * (entries + 1))
+    pair = np.minimum(LEAST[both], np.minimum(LEAST[word], MOST[before]))  # no pair is more frequent than its words
+    return np.log10((pair + SMOOTHING * alone) / (MOST[before] + SMOOTHING))
 
 
 def _chunk_rows(chunk: int, buckets: int, rows: list[pa.RecordBatch], held: list[Piece]) -> pa.RecordBatch:
@@ -274,7 +185,7 @@ CHUNK_SCHEMA = ("bucket int, chunk long, ids array<long>, held_out binary, a bin
                 "tokens long, entries long")
 
 
-def _answer(table: pa.Table) -> pa.Table:
+def _answer(table: pa.Table, buckets: int) -> pa.Table:
     """Sum a bucket's counts over all chunks, enter them in the bucket's filter segment, and
     give each chunk the exact counts of its words and the levels of its words and pairs."""
     asked = table.filter(pc.is_null(table.column("held_out")))
@@ -287,14 +198,14 @@ def _answer(table: pa.Table) -> pa.Table:
         places.append(at)
         totals.append(np.bincount(at, times, len(found)).astype(np.int64))
         sizes.append(np.cumsum([len(x) for x in parts])[:-1])
-    kept = [totals[0] > 0, totals[1] > 1]  # most pairs occur once and tell nothing
-    segment = _segment(np.concatenate([g[k] for g, k in zip(grams, kept)]),
-                       count_levels(np.concatenate([t[k] for t, k in zip(totals, kept)])).astype(np.uint64))
-    model = LogFrequencyFilter({0: segment}, 1, int(totals[0].sum()), int(kept[0].sum()))
+    kept = [t > 0 for t in totals]
+    entries = int(kept[0].sum())
+    # Words are spread evenly over the buckets.
+    model = LogFrequencyFilter(np.concatenate([g[k] for g, k in zip(grams, kept)]), np.concatenate([t[k] for t, k in zip(totals, kept)]), entries * buckets)
     levels = [np.split(model.levels(g).astype(np.uint8)[at], cuts) for g, at, cuts in zip(grams, places, sizes)]
     n = asked.num_rows
     answers = {"b": [planes(x) for x in np.split(totals[0][places[0]], sizes[0])], "c": [x.tobytes() for x in levels[0]],
-               "d": [x.tobytes() for x in levels[1]], "tokens": [model.tokens] * n, "entries": [model.distinct] * n}
+               "d": [x.tobytes() for x in levels[1]], "tokens": [int(totals[0].sum())] * n, "entries": [entries] * n}
     for name, values in answers.items():
         at = asked.schema.get_field_index(name)
         asked = asked.set_column(at, asked.schema.field(at), pa.array(values, asked.schema.field(at).type))
@@ -307,13 +218,15 @@ def _finish(table: pa.Table) -> pa.Table:
     own = next(r for r in rows if r["held_out"] is not None)
     told = sorted((r for r in rows if r["held_out"] is None), key=lambda r: r["bucket"])
     join = lambda name, read: np.concatenate([read(r[name]) for r in told])
-    values = lambda raw: LEVEL_VALUES[np.frombuffer(raw, np.uint8)]
+    levels = lambda raw: np.frombuffer(raw, np.uint8)
     tokens, entries = sum(r["tokens"] for r in told), sum(r["entries"] for r in told)
     sizes, at = np.frombuffer(own["a"], np.int64), from_planes(own["b"], np.uint32)
     starts = np.cumsum(sizes) - sizes
     total = join("b", lambda raw: from_planes(raw, np.int64))
     pair_at = distinct_pairs(join("a", lambda raw: from_planes(raw, np.uint64))[at])[1]
-    model = np.add.reduceat(log_probabilities(join("c", values)[at], join("d", values)[pair_at], tokens, entries), starts)
+    word = join("c", levels)[at]
+    # The last token is an end, as is the one before the first.
+    model = np.add.reduceat(log_probabilities(word, np.roll(word, 1), join("d", levels)[pair_at], tokens, entries), starts)
     base = np.add.reduceat(np.log10(total + 0.5)[at], starts) - sizes * np.log10(tokens + 0.5 * (entries + 1))
     # Half of each model's probability: never much worse than the better one.
     best, other = np.maximum(base, model), np.minimum(base, model)
@@ -334,11 +247,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     One pass over the texts: a chunk of documents tells each bucket its words and pairs with
     their counts, and gets those of the whole corpus back. ``base_score`` is exact. ``score`` is
     the log10 probability under an even mixture of that model and of the pair model in the
-    filter, which has all words and all pairs seen twice, however many there are. A null text
+    filter, which has all words and all pairs, however many there are. A null text
     is empty: its one token is the end.
     """
-    asked = docs.select("doc_id", "held_out", "text").mapInArrow(_ask(bucket_count(docs)), CHUNK_SCHEMA)
-    return (asked.groupBy("bucket").applyInArrow(_answer, CHUNK_SCHEMA)
+    buckets = bucket_count(docs)
+    asked = docs.select("doc_id", "held_out", "text").mapInArrow(_ask(buckets), CHUNK_SCHEMA)
+    return (asked.groupBy("bucket").applyInArrow(lambda table: _answer(table, buckets), CHUNK_SCHEMA)
             .groupBy("chunk").applyInArrow(_finish, SCORE_SCHEMA))
 
 
