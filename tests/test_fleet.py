@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from vulnscope.operators import batching, catalog, drift, enrich, machines, patching, reports, upgrades
+from vulnscope.operators import batching, catalog, closing, drift, enrich, machines, patching, reports, upgrades
 from vulnscope.operators.alerts import batch_outbox_rows
 from vulnscope.operators.correlate import correlate
 from vulnscope.plans import feed as feed_plans, fleet, runs
@@ -202,3 +202,24 @@ def test_late_rows_correct_events_also_after_a_stop(spark, tmp_path):
     # The rest of that snapshot shows the application after all.
     assert land(3, [("A", "Viewer", "1.3", "S1", day(3)), ("A", "Viewer", "2.0", "S1", day(8))]) == [("closed", day(8)), ("opened", day(1))]
     assert spark.read.parquet(events).where("change < 0").count() == 2
+
+
+def test_a_revised_range_outdates_a_match(spark):
+    inventory = spark.createDataFrame([(f"M{v}", "Viewer", v, None, None) for v in ("1.0", "1.5")], JAMF)
+    feed = spark.createDataFrame([(1, day(1), "C3", "Viewer", [(None, [("1.0", "2.0")])]), (2, day(2), "C1", " Viewer ", [(None, [("1.4", "2.0")])]),
+                                  (2, day(2), "C2", None, [("other", [("1.0", "2.0")])])], FEED)
+    old = kevs(spark, ("C1", "1.0", "2.0"), ("C2", "1.5", None), ("C3", "1.5", "1.6"))
+    got = sorted(tuple(r)[2:] for r in closing.outdated_matches(inventory, aliases(spark), old, feed).collect())
+    assert got == [("1.0", "C1", "revised"), ("1.5", "C2", "revised"), ("1.5", "C3", "unlisted")]
+
+
+def test_tickets_close_when_newer_reports_show_no_exposure(spark):
+    inventory = spark.createDataFrame([
+        ("A", "Viewer", "1.0", "S1", day(1)), ("A", "Viewer", "3.0", "S1", day(9)), ("B", "Viewer", "1.0", "S2", day(9)), ("C", "Viewer", "3.0", "S3", day(2)),
+        ("D", "Viewer", "?", "S4", day(9))], JAMF)
+    sent = [("K1", "A"), ("K1", "A"), ("K2", "A"), ("K2", "B"), ("K3", "C"), ("K4", "D"), ("K5", "gone"), ("", "A"), (None, "A")]
+    receipts = spark.createDataFrame([(k, m, "viewer", "C1", day(5)) for k, m in sent],
+                                     "issue_key string, Computer_Name string, Application_Title string, cve_id string, sent_at timestamp")
+    told = closing.tickets_to_close(receipts, inventory, aliases(spark), kevs(spark, ("C1", "1.0", "2.0")))
+    assert {r[0]: tuple(r[1:]) for r in told.collect()} == {"K1": ("close", 1, 0), "K2": ("keep", 2, 1), "K3": ("check", 1, 0), "K4": ("check", 1, 0), "K5": ("check", 1, 0)}
+    assert [json.loads(r["payload"]) for r in closing.closing_requests(told, "r").collect()] == [{"issue_key": "K1", "action": "close", "alerts": 1}]

@@ -31,6 +31,8 @@ def _parser() -> argparse.ArgumentParser:
         p = sub.add_parser(name, help=help_text)
         p.add_argument("--tables", required=True, help="folder of the Parquet tables")
         p.add_argument("--mode", choices=MODES, default="numeric", help="version comparison mode")
+        if name in ("correlate", "normal-run", "health-run"):
+            p.add_argument("--source", choices=("all", "jamf", "intune"), default="jamf", help="inventory source")
         if state:
             p.add_argument("--state", required=True, help="state folder on shared storage")
         return p
@@ -65,13 +67,13 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session("vulnscope-" + args.command, master=args.master)
     if args.command == "correlate":
-        correlation.matches(spark, args.tables, args.mode, args.state).write.mode("overwrite").parquet(args.out)
+        correlation.matches(spark, args.tables, args.mode, args.state, args.source).write.mode("overwrite").parquet(args.out)
     elif args.command == "normal-run":
         run = jobs.find_run(spark, args.tables, "normal", args.run_id)
-        jobs.normal_run(spark, args.tables, args.state, run, args.mode, args.suppress_sent).show(truncate=False)
+        jobs.normal_run(spark, args.tables, args.state, run, args.mode, args.suppress_sent, args.source).show(truncate=False)
     elif args.command == "health-run":
         run = jobs.find_run(spark, args.tables, "health", args.run_id)
-        jobs.health_run(spark, args.tables, args.state, run, args.mode).select(
+        jobs.health_run(spark, args.tables, args.state, run, args.mode, args.source).select(
             "run_id", "found", "match_count", "endpoint_count", "project", "summary").show(truncate=False)
     elif args.command == "multi-source-run":
         run = jobs.find_run(spark, args.tables, "normal", args.run_id)

@@ -39,3 +39,13 @@ def union_inventories(sources: Mapping[str, DataFrame]) -> DataFrame:
 def unified_inventory(jamf: DataFrame, intune: DataFrame) -> DataFrame:
     """Both device-management sources in the inventory shape, tagged 'jamf' or 'intune'."""
     return union_inventories({"jamf": jamf, "intune": conform_intune(intune)})
+
+
+def chosen_inventory(jamf: DataFrame, intune: DataFrame, source: str) -> DataFrame:
+    """The inventory of one source ('jamf' or 'intune') or of both ('all'), tagged by source."""
+    sources = {"jamf": jamf, "intune": conform_intune(intune)}
+    if source != "all":
+        if source not in sources:
+            raise ValueError(f"source must be 'all' or one of {tuple(sources)}, got {source!r}")
+        sources = {source: sources[source]}
+    return union_inventories(sources)

@@ -55,8 +55,9 @@ def approx_endpoints_over_time(presence: DataFrame, normal_runs: DataFrame, rsd:
     """Estimated distinct device names per day (relative error ``rsd``), in date order. Names go
     into one sketch for the day they were first seen; a day merges the sketches up to it."""
     size = math.ceil(2 * math.log2(1.04 / rsd))
+    name = F.when(F.col("Computer_Name").isNotNull(), F.xxhash64("Computer_Name"))  # sketches ignore empty text
     new = presence.groupBy(utc_date(_first("scheduled_at")).alias("since")).agg(
-        F.hll_sketch_agg("Computer_Name", size).alias("sketch"))
+        F.hll_sketch_agg(name, size).alias("sketch"))
     days = normal_runs.select(utc_date("scheduled_at").alias("date")).distinct()
     return (days.join(new, F.col("since") <= F.col("date"))
             .groupBy("date").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("endpoints_estimate"))

@@ -24,11 +24,11 @@ from .sql_parts import (INTUNE_AS_INVENTORY_SQL, RANGES_SQL, UNIFIED_INVENTORY_S
                         numeric_sql, segment_sql, title_key_sql)
 
 
-def matches(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None) -> DataFrame:
-    """Current matches of the Jamf inventory in the given mode. With the state folder of the
-    scheduled jobs, the catalogue includes what they have loaded."""
-    return correlate(read_table(spark, tables, "jamf_inventory"),
-                     read_table(spark, tables, "app_mapping"),
+def matches(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None, source: str = "jamf") -> DataFrame:
+    """Current matches in the given mode, of one inventory source or of 'all'. With the state folder
+    of the scheduled jobs, the catalogue includes what they have loaded."""
+    inventory = inventory_ops.chosen_inventory(read_table(spark, tables, "jamf_inventory"), read_table(spark, tables, "intune_inventory"), source)
+    return correlate(inventory, read_table(spark, tables, "app_mapping"),
                      read_catalog(spark, tables, state and os.path.join(state, "catalog_loads")), mode)
 
 

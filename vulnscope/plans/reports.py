@@ -11,54 +11,54 @@ from .correlation import matches
 from .sql_parts import correlate_sql, numeric_sql
 
 
-def health_summary(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None) -> DataFrame:
+def health_summary(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None, source: str = "jamf") -> DataFrame:
     """Whether matches exist, how many, and on how many distinct endpoints (one row)."""
-    return reports.health_summary(matches(spark, tables, mode, state))
+    return reports.health_summary(matches(spark, tables, mode, state, source))
 
 
 def preview_matches(spark: SparkSession, tables: str, n: int = reports.TICKET_PREVIEW_ROWS,
-                    mode: str = "numeric", state: str | None = None) -> DataFrame:
+                    mode: str = "numeric", state: str | None = None, source: str = "jamf") -> DataFrame:
     """The first n matches by device and application, with the five preview columns."""
-    return reports.preview_matches(matches(spark, tables, mode, state), n)
+    return reports.preview_matches(matches(spark, tables, mode, state, source), n)
 
 
-def stored_matches(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None) -> DataFrame:
+def stored_matches(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None, source: str = "jamf") -> DataFrame:
     """Current matches, checkpointed to the shared checkpoint folder, for reports that read
     them twice (a count and a preview) without correlating twice."""
     checkpoint_root(spark)
-    return matches(spark, tables, mode, state).checkpoint(eager=True)
+    return matches(spark, tables, mode, state, source).checkpoint(eager=True)
 
 
-def markdown_preview(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None) -> DataFrame:
+def markdown_preview(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None, source: str = "jamf") -> DataFrame:
     """The first 25 matches as a Markdown table for the health ticket."""
-    return reports.markdown_preview(stored_matches(spark, tables, mode, state)).select("markdown", "shown", "total")
+    return reports.markdown_preview(stored_matches(spark, tables, mode, state, source)).select("markdown", "shown", "total")
 
 
-def chat_digest_payload(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None) -> DataFrame:
+def chat_digest_payload(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None, source: str = "jamf") -> DataFrame:
     """The chat message of the health summary as a JSON payload."""
-    return reports.chat_digest_payload(stored_matches(spark, tables, mode, state))
+    return reports.chat_digest_payload(stored_matches(spark, tables, mode, state, source))
 
 
-def exposures_by_cve(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None) -> DataFrame:
+def exposures_by_cve(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None, source: str = "jamf") -> DataFrame:
     """Per CVE: exposed endpoints, installs and applications, and its score."""
-    return reports.exposures_by_cve(matches(spark, tables, mode, state))
+    return reports.exposures_by_cve(matches(spark, tables, mode, state, source))
 
 
-def exposures_by_device(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None) -> DataFrame:
+def exposures_by_device(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None, source: str = "jamf") -> DataFrame:
     """Per endpoint name: its CVEs, matches and worst score."""
-    return reports.exposures_by_device(matches(spark, tables, mode, state))
+    return reports.exposures_by_device(matches(spark, tables, mode, state, source))
 
 
 def top_cves_by_endpoints(spark: SparkSession, tables: str, mode: str = "numeric",
-                          state: str | None = None) -> DataFrame:
+                          state: str | None = None, source: str = "jamf") -> DataFrame:
     """The ten CVEs exposed on the most endpoints."""
-    return reports.top_cves_by_endpoints(matches(spark, tables, mode, state))
+    return reports.top_cves_by_endpoints(matches(spark, tables, mode, state, source))
 
 
 def suppress_sent_alerts(spark: SparkSession, tables: str, mode: str = "numeric",
-                         state: str | None = None) -> DataFrame:
+                         state: str | None = None, source: str = "jamf") -> DataFrame:
     """Current matches whose alert has not yet produced a ticket."""
-    return alerts.suppress_sent_alerts(matches(spark, tables, mode, state),
+    return alerts.suppress_sent_alerts(matches(spark, tables, mode, state, source),
                                        read_table(spark, tables, "ticket_receipts"))
 
 
@@ -135,9 +135,9 @@ FROM a WHERE ticketed = 0
 
 
 def exposures_by_severity(spark: SparkSession, tables: str, mode: str = "numeric",
-                          state: str | None = None) -> DataFrame:
+                          state: str | None = None, source: str = "jamf") -> DataFrame:
     """Per CVSS rating: CVEs, matches and endpoints exposed now, for patch priorities."""
-    return reports.exposures_by_severity(matches(spark, tables, mode, state))
+    return reports.exposures_by_severity(matches(spark, tables, mode, state, source))
 
 
 EXPOSURES_BY_SEVERITY_SQL = f"""
@@ -150,9 +150,9 @@ FROM {_MATCHES_NUMERIC} m GROUP BY 1
 """
 
 
-def remediation_targets(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None) -> DataFrame:
+def remediation_targets(spark: SparkSession, tables: str, mode: str = "numeric", state: str | None = None, source: str = "jamf") -> DataFrame:
     """Per installed title and version with exposures: reach, worst score, version to install."""
-    return reports.remediation_targets(matches(spark, tables, mode, state), mode)
+    return reports.remediation_targets(matches(spark, tables, mode, state, source), mode)
 
 
 REMEDIATION_TARGETS_SQL = f"""
