@@ -1,5 +1,7 @@
 """The choice of inventory, and what jobs report. All rows are made up for the tests."""
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +41,15 @@ def test_a_device_without_a_name_counts(spark):
     runs_of = spark.sql("SELECT timestamp'2026-03-01 06:00:00' AS scheduled_at, 1L AS run_id, 1 AS ordinal")
     presence = runs_of.select(F.lit("").alias("Computer_Name"), F.array(F.struct("scheduled_at", "run_id", "ordinal")).alias("runs"))
     assert approx_endpoints_over_time(presence, runs_of).first()["endpoints_estimate"] == 1.0
+
+
+def test_a_replay_exports_one_file_for_each_health_run(spark, tiny, tmp_path):
+    state = str(tmp_path)
+    jobs.replay_schedule(spark, tiny, state, "segment")
+    attached = {r.run_id for r in jobs.scheduled_runs(spark, tiny) if r.mode == "health" and r.attach_csv}
+    stored = spark.read.parquet(f"{state}/health_matches").where(F.col("run_id").isin(list(attached)))
+    found = {r["run_id"]: r["count"] for r in stored.groupBy("run_id").count().collect()}
+    folders = glob.glob(f"{state}/exports/run_id=*")
+    assert found and {int(f.rpartition("=")[2]) for f in folders} == set(found)
+    for run_id, count in found.items():
+        assert spark.read.csv(f"{state}/exports/run_id={run_id}/matches.csv", header=True, escape='"', multiLine=True).count() == count

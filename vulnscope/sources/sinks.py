@@ -122,3 +122,18 @@ def export_csv(df: DataFrame, path: str, file_name: str = "matches.csv") -> bool
      .write.mode("overwrite").text(path))
     _rename_single_part(df.sparkSession, path, file_name)
     return True
+
+
+def export_csv_by_run(df: DataFrame, path: str, file_name: str = "matches.csv") -> None:
+    """As ``export_csv``, for many runs in one job: the rows of each ``run_id`` become one file
+    ``path/run_id=R/file_name``. Runs without rows get none."""
+    columns = [c for c in df.columns if c != "run_id"]
+    lines = df.select("run_id", F.lit(1).alias("part"), F.concat_ws(",", *[csv_field(F.col(c)) for c in columns]).alias("value"))
+    heads = df.select("run_id").distinct().select("run_id", F.lit(0).alias("part"), F.lit(",".join(columns)).alias("value"))
+    (heads.unionByName(lines).repartition("run_id").sortWithinPartitions("run_id", "part").select("run_id", "value")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").text(path))
+    spark = df.sparkSession
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for folder in fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/run_id=*")):
+        _rename_single_part(spark, folder.getPath().toString(), file_name)
