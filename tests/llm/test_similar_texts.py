@@ -3,7 +3,7 @@ import re
 from collections import Counter
 
 from vulnscope.llm import similar_texts as st
-from vulnscope.llm.components import connected_components
+from vulnscope.operators.links import connected_components
 
 from .made_up import corpus, documents, prose, stored, vocabulary
 

@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from ..operators.links import connected_components
 from ..session import work_folder
 from ..sources.tables import read_table
-from .components import connected_components
 from .stored_rows import with_row_keys
 from .textbytes import PUNCTUATION, Fingerprints, Piece, find_words, gram_codes, gram_owners, mix, pieces
 
