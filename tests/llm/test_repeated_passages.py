@@ -34,6 +34,20 @@ def test_real_texts(spark, tiny):
     assert {r[0]: tuple(r[1:]) for r in rp.cut_repeated_passages(spark, tiny).collect()} == expected(rows)
 
 
+def test_crowded_anchors_give_the_same_result(spark):
+    # One made-up passage within different text each time, some of it shared by a few only.
+    shared, rng = "".join(map(chr, np.random.default_rng(3).integers(97, 122, 450))), np.random.default_rng(4)
+    noise = lambda n: "".join(map(chr, rng.integers(97, 122, n)))
+    tails = [noise(120) for _ in range(5)]
+    rows = [(i, noise(150) + shared + tails[i % 5][:20 * (i % 7)] + noise(90)) for i in range(60)] + corpus()[:40]
+    rows = [(i, r[1]) for i, r in enumerate(rows)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    want = {k: v[:3] for k, v in expected(rows).items()}
+    for crowd in (1, 8, rp.CROWD):
+        got = rp.remove_repeats(docs, ["doc_id"], crowd=crowd).collect()
+        assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"]) for r in got} == want
+
+
 def test_suffix_ranks_sort_like_the_suffixes():
     data = np.frombuffer(b"banana bandana banana" * 3, np.uint8)
     rank = rp.suffix_ranks(data, 13)

@@ -6,7 +6,9 @@ of the ``ANCHOR`` byte strings in it, the one with the smallest fingerprint. Equ
 have equal anchors at the same place, and neighbouring passages mostly share theirs, so a
 text falls into stretches, one per anchor. Stretches whose anchor occurs nowhere else hold no
 repeats; stretches with an equal twin are repeats throughout. Only the others, at the edges of
-copied text, are brought together by anchor and put into a suffix array.
+copied text, are brought together by anchor and put into a suffix array. Where a passage is
+shared so widely that its edges alone would overfill a task, the passages of those edges are
+brought together by their own fingerprints instead.
 """
 
 from __future__ import annotations
@@ -27,7 +29,10 @@ LENGTH = 200
 ANCHOR = 64
 BLOCK_ROWS = 512  # stored rows whose repeats are worked out together
 
-REPEATED, WANTED = 1, 2  # a stretch with an equal twin; a stretch whose text is to be compared
+CROWD = 2048  # different stretches with one anchor, above which their passages are spread over all tasks
+
+# A stretch with an equal twin; one whose text is to be compared; one whose passages are counted one by one.
+REPEATED, WANTED, CROWDED = 1, 2, 4
 
 _PLACE = np.uint64((1 << 31) - 1)
 
@@ -107,8 +112,8 @@ def _announce(buckets: int):
     return run
 
 
-def _judge(table: pa.Table) -> pa.Table:
-    """Tell each block which of its stretches are repeated, and whose text is wanted."""
+def _judge(table: pa.Table, crowd: int) -> pa.Table:
+    """Tell each block which of its stretches are repeated, and whose text or passages are wanted."""
     blocks, twice = table.column("block").to_numpy(), table.column("twice").to_pylist()
     join = lambda name: np.frombuffer(b"".join(table.column(name).to_pylist()), np.uint64)
     anchors, contents, sizes = join("anchors"), join("contents"), np.array([len(t) for t in twice])
@@ -120,10 +125,11 @@ def _judge(table: pa.Table) -> pa.Table:
     group = np.cumsum(new) - 1
     repeated = np.add.reduceat(n, start) > 1
     anchor_of = np.cumsum(new_anchor)[start] - 1
-    contested = (np.bincount(anchor_of) > 1)[anchor_of]
-    # One block supplies the text of each distinct stretch.
+    kinds = np.bincount(anchor_of)[anchor_of]
+    wanted = np.select([kinds > crowd, kinds > 1], [CROWDED, WANTED], 0)
+    # One block supplies each distinct stretch.
     flags = np.zeros(len(order), np.uint8)
-    flags[order] = REPEATED * repeated[group] + WANTED * (contested[group] & new)
+    flags[order] = REPEATED * repeated[group] + wanted[group] * new
     owner, told = np.repeat(np.arange(len(sizes)), sizes), flags > 0
     cuts = np.searchsorted(owner[told], np.arange(len(sizes) + 1))
     contents, flags = contents[told], flags[told]
@@ -147,25 +153,45 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.nda
     return np.where(keys[at] == wanted, values[at], 0).astype(values.dtype)
 
 
+def _passages(piece: Piece, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and fingerprints of all passages of some stretches."""
+    counts = last - first + 1
+    starts = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+    return starts, Fingerprints(piece).windows(LENGTH)[starts] if len(starts) else np.zeros(0, np.uint64)
+
+
+SUPPLIED = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("content", pa.int64()), ("flags", pa.int32()), ("text", pa.binary()),
+                      ("passages", pa.binary()), ("twice", pa.binary())])
+
+
 def _supply(buckets: int):
-    """The wanted stretches of a block, with their text, by bucket of anchors."""
+    """The wanted stretches of a block: their text, by bucket of anchors, or where an anchor is
+    crowded their distinct passages, by bucket of those, and which of them are known to occur twice."""
     def run(_, docs: pa.Table, answers: pa.Table) -> pa.Table:
         keys, flags = _told(answers)
-        keys, out, seen = keys[flags & WANTED > 0], {n: [] for n in ("bucket", "block", "content", "flags", "text")}, set()
-        flags = flags[flags & WANTED > 0]
+        some = flags & (WANTED | CROWDED) > 0
+        keys, flags, seen, out = keys[some], flags[some], set(), []
+        codes, twice = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
         block = docs.column("block")[0].as_py() if docs.num_rows else 0
         for piece in pieces(docs.column("text")):
             s = Stretches(piece)
             own = _look_up(keys, flags, s.contents)
-            for i in np.flatnonzero(own).tolist():
+            for i in np.flatnonzero(own & WANTED).tolist():
                 content, anchor = int(s.contents[i]), int(s.anchors[i])
                 if content not in seen:
                     seen.add(content)
-                    for name, value in zip(out, (anchor * buckets >> 64, block, content - (1 << 63), int(own[i]),
-                                                 piece.data[s.first[i]:s.last[i] + LENGTH].tobytes())):
-                        out[name].append(value)
-        return pa.table([pa.array(v, t) for v, t in zip(out.values(), (pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                        names=list(out))
+                    out.append({"bucket": anchor * buckets >> 64, "block": block, "content": content - (1 << 63), "flags": int(own[i]),
+                                "text": piece.data[s.first[i]:s.last[i] + LENGTH].tobytes()})
+            crowded = np.flatnonzero(own & CROWDED)
+            if len(crowded):
+                codes.append(_passages(piece, s.first[crowded], s.last[crowded])[1])
+                twice.append(np.repeat(own[crowded] & REPEATED > 0, s.last[crowded] - s.first[crowded] + 1))
+        found, at, times = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+        again = (times > 1) | (np.bincount(at, np.concatenate(twice), len(found)) > 0)
+        cuts = bucket_cuts(found, buckets)
+        out += [{"bucket": b, "block": block, "passages": found[cuts[b]:cuts[b + 1]].tobytes(), "twice": again[cuts[b]:cuts[b + 1]].tobytes()}
+                for b in np.flatnonzero(np.diff(cuts)).tolist()]
+        return pa.Table.from_pylist(out, SUPPLIED)
     return run
 
 
@@ -197,6 +223,21 @@ def previous_occurrences(rank: np.ndarray, starts: np.ndarray) -> tuple[np.ndarr
     return before[starts], after[starts]
 
 
+def _match(table: pa.Table) -> pa.Table:
+    """Compare what the blocks supplied: texts with each other, and single passages by number."""
+    texts, single = (table.filter(table.column(c).is_valid()) for c in ("text", "passages"))
+    found = [_compare(texts)] if texts.num_rows else []
+    if single.num_rows:
+        # Each passage is an anchor of its own, so none is crowded.
+        codes = single.column("passages")
+        judged = _judge(pa.table({"block": single.column("block"), "anchors": codes, "contents": codes, "twice": single.column("twice")}), 1)
+        found.append(pa.table({"block": judged.column("block"), "passages": judged.column("contents")}))
+    return pa.concat_tables([MATCHED.empty_table(), *found], promote_options="default").select(MATCHED.names)
+
+
+MATCHED = pa.schema([("block", pa.int64()), ("content", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("passages", pa.binary())])
+
+
 def _compare(table: pa.Table) -> pa.Table:
     """Which passages of the supplied stretches also occur in another one. All passages of a
     stretch hold its anchor, so the repeated ones together cover one range of bytes."""
@@ -232,7 +273,8 @@ def _compare(table: pa.Table) -> pa.Table:
 def _remove(_, docs: pa.Table, answers: pa.Table) -> pa.Table:
     """Cut all repeated passages out of a block's texts."""
     keys, flags = _told(answers.filter(answers.column("contents").is_valid()))
-    keys = keys[flags & REPEATED > 0]
+    crowded, keys = keys[flags & (REPEATED | CROWDED) == CROWDED], keys[flags & REPEATED > 0]
+    known = np.sort(np.frombuffer(b"".join(answers.column("passages").drop_null().to_pylist()), np.uint64))
     some = answers.filter(answers.column("content").is_valid())
     partial = some.column("content").to_numpy().view(np.uint64) ^ np.uint64(1 << 63)
     order = np.argsort(partial)
@@ -243,8 +285,11 @@ def _remove(_, docs: pa.Table, answers: pa.Table) -> pa.Table:
         whole = _look_up(keys, np.ones(len(keys), np.int64), s.contents) > 0
         first, last = _look_up(partial[order], firsts, s.contents), _look_up(partial[order], lasts, s.contents)
         cut = ~whole & (first > 0)
-        starts = np.concatenate([s.first[whole], s.first[cut] + first[cut] - 1])
-        ends = np.concatenate([s.last[whole], s.first[cut] + last[cut] - 1]) + LENGTH
+        spread = _look_up(crowded, np.ones(len(crowded), np.int64), s.contents) > 0
+        single, codes = _passages(piece, s.first[spread], s.last[spread])
+        single = single[_look_up(known, np.ones(len(known), np.int64), codes) > 0]
+        starts = np.concatenate([s.first[whole], s.first[cut] + first[cut] - 1, single])
+        ends = np.concatenate([s.last[whole], s.first[cut] + last[cut] - 1, single]) + LENGTH
         gone = covered(starts, ends, len(piece.data))
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
@@ -261,7 +306,7 @@ def _remove(_, docs: pa.Table, answers: pa.Table) -> pa.Table:
                      pa.array(out["kept"], pa.binary())], names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, keep: list[str], text: str = "text", crowd: int = CROWD) -> DataFrame:
     """Cut every byte out of the texts that lies in a passage of ``LENGTH`` bytes which starts
     anywhere else too, in the same text or another; all copies go.
 
@@ -270,7 +315,8 @@ def remove_repeats(docs: DataFrame, keep: list[str], text: str = "text") -> Data
 
     What is shuffled first is a few fingerprints per hundred bytes of text, once per block of
     rows however often a passage occurs in it. The texts follow twice, by block: to supply the
-    edges of copied text for comparison, and to be cut.
+    edges of copied text for comparison, and to be cut. Edges with more than ``crowd`` different
+    texts around one anchor are compared passage by passage, so that they spread over all tasks.
     """
     checkpoint_root(docs.sparkSession)
     buckets = bucket_count(docs)
@@ -279,10 +325,10 @@ def remove_repeats(docs: DataFrame, keep: list[str], text: str = "text") -> Data
     kind = rows.schema["id"].dataType.simpleString()
     judged = (rows.select("block", "text")
               .mapInArrow(_announce(buckets), "bucket int, block long, anchors binary, contents binary, twice binary")
-              .groupBy("bucket").applyInArrow(_judge, "block long, contents binary, flags binary").checkpoint())
+              .groupBy("bucket").applyInArrow(lambda t: _judge(t, crowd), "block long, contents binary, flags binary").checkpoint())
     edges = (rows.select("block", "text").groupBy("block").cogroup(judged.groupBy("block"))
-             .applyInArrow(_supply(buckets), "bucket int, block long, content long, flags int, text binary")
-             .groupBy("bucket").applyInArrow(_compare, "block long, content long, first int, last int"))
+             .applyInArrow(_supply(buckets), "bucket int, block long, content long, flags int, text binary, passages binary, twice binary")
+             .groupBy("bucket").applyInArrow(_match, "block long, content long, first int, last int, passages binary"))
     found = judged.unionByName(edges, allowMissingColumns=True)
     return (rows.groupBy("block").cogroup(found.groupBy("block"))
             .applyInArrow(_remove, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary").select("id.*", "n_bytes", "n_removed", "n_spans", "kept"))
