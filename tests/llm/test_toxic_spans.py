@@ -1,4 +1,5 @@
 import itertools
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,23 @@ def test_far_words_do_not_matter():
         ts.REACH = wide
 
 
+def test_long_chains_take_little_memory_and_keep_their_marginals():
+    rng = np.random.default_rng(2)
+    features = np.sort(rng.integers(1, 1 << 63, 50).astype(np.uint64))
+    model = ts.ToxicityModel(features, rng.normal(3, 3, 50), -2.0, rng.normal(size=(2, 2)) / 2)
+    codes = np.where(rng.random((900_000, 1)) < 0.1, rng.choice(features, (900_000, 1)), np.uint64(0))
+    bounds = np.array([0, 5, 3000, 900_000])
+    tracemalloc.start()
+    spots, toxic = model.marginals(codes, bounds)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6 and len(np.unique(spots)) == len(spots) > 800_000
+    whole = model.bias + np.where(codes[5:3000, 0] > 0, model.weights[np.searchsorted(features, codes[5:3000, 0]) % 50], 0)
+    want = ts.tag_marginals(whole[:, None], np.ones((2995, 1), bool), model.moves)[0][:, 0]
+    mine = (spots >= 5) & (spots < 3000)
+    assert toxic[mine] == pytest.approx(want[spots[mine] - 5], abs=1e-6)
+
+
 def test_held_out_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = ts.score_toxicity(spark, sf001).where("held_out").join(labels, "doc_id").where("toxic is not null").collect()

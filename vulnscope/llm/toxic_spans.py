@@ -22,7 +22,9 @@ from .textbytes import PUNCTUATION, Fingerprints, Piece, find_words, mix, pieces
 
 TRAINING_DOCUMENTS = 800  # labelled documents of each kind that the model is fitted on, at most
 BEGINNINGS = (4, 5, 6, 7, 8, 1 << 30)  # bytes of a word that serve as features; the last is all of it
+TRAINING_BYTES = 1 << 17  # longer labelled documents are not used for fitting
 REACH = 48  # words after which the chain has forgotten a tag, to within rounding
+PART, SIDE_BY_SIDE = 512, 512  # words of a chain that are worked out at once, and parts at a time
 LEAST_SHARE = 0.01  # of the toxic documents must have a feature that marks words as toxic
 
 
@@ -74,18 +76,24 @@ class ToxicityModel:
         told = np.unique(where // codes.shape[1])
         text = np.searchsorted(bounds, told, "right") - 1
         first, last = np.maximum(told - REACH, bounds[text]), np.minimum(told + REACH + 1, bounds[text + 1])
-        fresh = np.concatenate([[True], first[1:] > np.maximum.accumulate(last)[:-1]])
+        fresh = np.concatenate([[True], (first[1:] > last[:-1]) | (text[1:] > text[:-1])])
         starts = first[fresh]
         sizes = np.maximum.reduceat(last, np.flatnonzero(fresh)) - starts
-        # Equally long parts run side by side; long ones first, so the rest can drop out.
-        order = np.argsort(-sizes, kind="stable")
-        starts, sizes = starts[order], sizes[order]
-        width = int(sizes[0])
-        grid = np.zeros((width, len(starts)))
-        inside = np.arange(width)[:, None] < sizes[None, :]
-        spots = (starts[None, :] + np.arange(width)[:, None])[inside]
-        grid[inside] = score[spots]
-        return spots, tag_marginals(grid, inside, self.moves)[0][inside]
+        # Long chains are cut into parts that overlap by what a tag can reach.
+        ends, cuts = starts + sizes, -(-sizes // PART)
+        chain = np.repeat(np.arange(len(starts)), cuts)
+        begin = starts[chain] + PART * (np.arange(len(chain)) - np.repeat(np.cumsum(cuts) - cuts, cuts))
+        end = np.minimum(begin + PART, ends[chain])
+        low, high = np.maximum(begin - REACH, starts[chain]), np.minimum(end + REACH, ends[chain])
+        # Parts of similar length run side by side, so the grids have few empty places.
+        order, found = np.argsort(low - high, kind="stable"), []
+        for some in np.split(order, range(SIDE_BY_SIDE, len(order), SIDE_BY_SIDE)):
+            spots = low[some] + np.arange((high - low)[some[0]])[:, None]
+            inside = spots < high[some]
+            grid = np.where(inside, score[np.minimum(spots, len(score) - 1)], 0.0)
+            own = (spots >= begin[some]) & (spots < end[some])
+            found.append((spots[own], tag_marginals(grid, inside, self.moves)[0][own]))
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
     def document_features(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         spots, toxic = self.marginals(codes, bounds)
@@ -207,9 +215,11 @@ def fit(texts: list[str | None], toxic: np.ndarray, steps: int = 80) -> Toxicity
     return model
 
 
-def train_toxicity(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, most: int = TRAINING_DOCUMENTS, longest: int = TRAINING_BYTES) -> ToxicityModel:
     """Fit on at most ``most`` documents of each kind (``text``, ``toxic``, ``pick``: the order
-    in which documents are taken), a bound that keeps the driver's share fixed."""
+    in which documents are taken), each of at most ``longest`` bytes. Both bounds keep the
+    driver's share fixed."""
+    labelled = labelled.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= longest)
     rows = [labelled.where(F.col("toxic") == kind).orderBy("pick").limit(most).toArrow() for kind in (1, 0)]
     texts = rows[0].column("text").to_pylist() + rows[1].column("text").to_pylist()
     return fit(texts, np.arange(len(texts)) < rows[0].num_rows)
