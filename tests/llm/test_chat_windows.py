@@ -46,12 +46,26 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark):
     assert later and any(r["repeated"] > 0 for r in later)
     for r in rows:
         turns = cw.parse_window(r["text"])
-        assert r["tokens"] <= 400 or max(map(len, (t for _, t in turns))) > 1000
+        assert r["tokens"] <= 400 or len(turns) - r["repeated"] == 1 and max(map(len, (t for _, t in turns))) > 1000
         assert r["repeated"] < len(turns)
         if r["conv_id"] is not None and r["conv_id"] % 3 == 0:
             assert turns[0][0] == "system" and sum(role == "system" for role, _ in turns) == 1
 
 
+def test_long_turns_keep_the_budget_and_leave_other_windows_full(spark):
+    # Made-up turns; each word is a token, and every 20th turn takes 50 to 90 % of the budget.
+    rng = random.Random(8)
+    size = lambda t: rng.randint(500, 880) if t % 20 == 9 else rng.randint(5, 60)
+    rows = [(conv, t, "system" if t == 0 and conv else "user" if t % 2 else "assistant", "w " * (20 if t == 0 else size(t)))
+            for conv in range(4) for t in range(200)]
+    windows = cw.format_windows(spark.createDataFrame(rows, TURNS), 1000, 200)
+    got = windows.withColumn("tokens", cw.count_tokens(windows["text"])).collect()
+    assert max(r["tokens"] for r in got) <= 1000
+    assert sum(r["tokens"] for r in got) / len(got) > 600
+    assert sum(len(cw.parse_window(r["text"])) - r["repeated"] for r in got) == len(rows)
+    assert all(r["repeated"] > 0 for r in got if r["window"] > 0 and r["conv_id"])
+
+
 def test_no_rows_and_odd_rows(spark, odd):
     assert cw.digest_windows(cw.format_windows(spark.createDataFrame([], TURNS))).count() == 0
     rows = spark.read.parquet(f"{odd}/conversations.parquet").select("conv_id", "turn", "role", "text")

@@ -36,44 +36,73 @@ def count_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\w+|[^\w\s]")).cast("long")
 
 
+def plan_windows(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """Which turns each window shows, from ``conv``, ``at`` (place among all turns), ``start``
+    (tokens before it), ``tokens`` and ``system``.
+
+    A conversation is cut at equal steps of its running sum. Turns that start within a step
+    fit a window together, as the step leaves room for one more turn; turns of over a quarter
+    of a window would need too much room, so each of them has a window of its own.
+
+    Returns a row per window (``conv``, ``cell``, ``part``) and turn (``at``), with ``again`` where an
+    earlier window had the turn, and ``begin``, the place of the conversation's first turn.
+    """
+    room = budget - history
+    large = F.col("tokens") * 4 > room
+    talks = turns.groupBy("conv").agg(
+        F.min("start").alias("zero"), F.coalesce(F.max(F.when(~large, F.col("tokens"))), F.lit(0)).alias("longest"),
+        F.min(F.struct("at", "system", "tokens")).alias("opening")).select(
+        "conv", "zero", F.col("opening.at").alias("begin"), F.when(F.col("opening.system"), F.col("opening.tokens")).otherwise(0).alias("lead"),
+        F.greatest(F.lit(1), room - F.col("longest") - F.when(F.col("opening.system"), F.col("opening.tokens")).otherwise(0)).alias("step"))
+    turns = (turns.join(talks, "conv").withColumn("start", F.col("start") - F.col("zero"))
+             .withColumn("cell", F.floor(F.col("start") / F.col("step"))).withColumn("large", large))
+    # A step has room for the starts of a few large turns at most.
+    cuts = turns.where("large").groupBy("conv", "cell").agg(F.collect_list("at").alias("cuts"))
+    earlier = F.size(F.filter(F.coalesce("cuts", F.array().cast("array<bigint>")), lambda c: c < F.col("at")))
+    turns = turns.join(cuts, ["conv", "cell"], "left").withColumn("part", 2 * earlier + F.col("large").cast("int"))
+
+    window = ["conv", "cell", "part"]
+    windows = turns.groupBy(*window).agg(F.min("start").alias("first"), F.sum("tokens").alias("new"), F.first("begin").alias("begin"),
+                                         F.first("lead").alias("lead"))
+    windows = windows.withColumn("reach", F.greatest(F.lit(0), F.least(F.lit(history), budget - F.col("lead") - F.col("new"))))
+    # Turns and windows meet by stretches of running sum as long as the history.
+    stretch = lambda at: F.floor(at / max(history, 1))
+    near = windows.where("first > 0 and reach > 0").select(*window, "first", "reach", F.explode(F.sequence(
+        stretch(F.col("first") - F.col("reach")), stretch(F.col("first") - 1))).alias("near"))
+    past = near.join(turns.select("conv", "at", "start", "begin", stretch(F.col("start")).alias("near")), ["conv", "near"]).where(
+        "start < first and start >= first - reach")
+    openings = windows.where("lead > 0 and first > reach").withColumn("at", F.col("begin"))
+    shown = [*window, "at", "begin"]
+    return turns.select(*shown, F.lit(False).alias("again")).unionByName(
+        past.select(*shown, F.lit(True).alias("again"))).unionByName(openings.select(*shown, F.lit(True).alias("again")))
+
+
 def format_windows(turns: DataFrame, budget: int = WINDOW_TOKENS, history: int = HISTORY_TOKENS) -> DataFrame:
     """Windows of whole turns, from ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Turns are taken in order of ``turn`` (null first), then role and text, so repeated numbers
     and rows have a fixed order; null roles and texts are empty. Running sums of tokens place
     each turn in a window. Later windows start with the conversation's first turn, if its role
-    is ``system``, and with up to ``history`` tokens of the turns just before. A window stays
-    within ``budget`` unless a single turn is too long for it; turns are never cut.
-
-    Returns ``conv_id``, ``window``, ``text``, ``repeated`` (turns at the start that an earlier
-    window had) and ``loss``: ranges of characters to train on, which are the texts of the
-    assistant's new turns. So every assistant text is trained on once.
+    is ``system``, and with up to ``history`` tokens of the turns just before, as far as there
+    is room. A window exceeds ``budget`` only where a single turn does, counted with the system
+    turn; turns are never cut.
+
+    Returns ``conv_id``, ``window`` (the place of its first new turn in the conversation, from
+    0), ``text``, ``repeated`` (turns at the start that an earlier window had) and ``loss``: ranges
+    of characters to train on, which are the texts of the assistant's new turns. So every
+    assistant text is trained on once.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     head = F.concat(F.lit(TURN), escaped(F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))), F.lit("\n"))
     rows = turns.select(F.struct("conv_id").alias("conv"), "turn", role.alias("role"), head.alias("head"), escaped(text).alias("body"))
     rows = rows.withColumn("tokens", count_tokens(F.concat("head", "body", F.lit(END))))
     placed, _, _ = with_running_totals(rows, [F.col(c) for c in ("conv", "turn", "role", "body")], "tokens")
-    turn = F.struct("rows_before", "role", "head", "body", "tokens")
-    talks = placed.groupBy("conv").agg(
-        F.min("size_before").alias("zero"), F.max("tokens").alias("longest"), F.min(turn).alias("opening"))
-    talks = talks.withColumn("opening", F.when(F.col("opening.role") == "system", F.col("opening")))
-    # New tokens start within ``fresh`` of each other, so with one more turn they fit.
-    fresh = F.greatest(F.lit(history), budget - history - F.col("longest") - F.coalesce("opening.tokens", F.lit(0)))
-    located = placed.join(talks, "conv").withColumn("start", F.col("size_before") - F.col("zero")).select(
-        "conv", turn.alias("turn"), "start", F.floor(F.col("start") / fresh).alias("own"), "opening")
-    windows = located.groupBy("conv", F.col("own").alias("window")).agg(
-        F.min("start").alias("first"), F.first("opening").alias("opening"))
-
-    # A turn can only reach the next windows as history, since those begin ``history`` apart.
-    reach = located.select("conv", "turn", "start", "own", F.explode(F.sequence(F.col("own"), F.col("own") + 2)).alias("window"))
-    shown = reach.join(windows.select("conv", "window", "first"), ["conv", "window"]).where(
-        (F.col("own") == F.col("window")) | (F.col("first") - F.col("start") <= history))
-    openings = windows.where((F.col("window") > 0) & F.col("opening").isNotNull() & (F.col("first") > history)).select(
-        "conv", "window", F.col("opening").alias("turn"), F.lit(True).alias("again"))
-    parts = shown.select("conv", "window", "turn", (F.col("own") < F.col("window")).alias("again")).unionByName(openings)
-    listed = parts.groupBy("conv", "window").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("turn.rows_before").alias("at"), "again", F.col("turn.role").alias("role"), F.col("turn.head").alias("head"), F.col("turn.body").alias("body")))).alias("turns"))
+    placed = placed.withColumnRenamed("rows_before", "at")
+    parts = plan_windows(placed.select("conv", "at", F.col("size_before").alias("start"), "tokens", (F.col("role") == "system").alias("system")),
+                         budget, history)
+    listed = parts.join(placed.select("at", "role", "head", "body"), "at").groupBy("conv", "cell", "part").agg(
+        F.min(F.when(~F.col("again"), F.col("at") - F.col("begin"))).alias("window"),
+        F.array_sort(F.collect_list(F.struct("at", "again", "role", "head", "body"))).alias("turns"))
 
     size = lambda t: F.length(t["head"]) + F.length(t["body"]) + len(END)
     state = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("loss"))
