@@ -152,12 +152,9 @@ def quarantine_feed_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_landed_lines(spark, root: str) -> DataFrame:
-    """(file_name, line_no, line) of every JSON Lines file under ``root``; each file is
-    read whole, so line numbers are exact."""
-    from ..streaming.feed_validation import lines_of_files
-    files = (spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-             .load(root).select(F.col("_metadata.file_path").alias("path"), "value"))
-    return lines_of_files(files, root)
+    """(file_name, line_no, line) of every JSON Lines file under ``root``, of any size."""
+    from ..streaming.feed_validation import numbered_lines, text_lines
+    return numbered_lines(text_lines(spark.read, root), root)
 
 
 def read_feed(spark, root: str) -> DataFrame:
