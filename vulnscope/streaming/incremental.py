@@ -1,7 +1,8 @@
 """Correlate inventory as it lands, emitting each match key once.
 
 Inventory files land under one folder; the stream joins each micro-batch to the fixed
-catalogue and alias table (a static, size-checked broadcast side). For every inventory row
+catalogue and alias table (a static side, broadcast if its size allows; otherwise devices are
+dealt to several copies of it, so that a title found everywhere doesn't end up in one task). For every inventory row
 the preferred passing range is picked without any state: the targets hold, per title key
 and CVE, all ranges already sorted in preference order, and the first one that passes the
 version test wins. Because every row of a match key meets the same ranges, any batch
@@ -22,10 +23,11 @@ from ..functions.keys import title_key
 from ..functions.versions import in_range, version_keys
 from ..operators.alerts import DEFAULT_PROJECT, ticket_outbox_rows, ticket_payloads
 from ..operators.correlate import correlation_targets
-from ..operators.sizing import bounded_broadcast
+from ..operators.sizing import fits_broadcast
 from ..sources.sinks import overwrite_partitions, write_outbox
 from ..schemas import INVENTORY_COLUMNS, MATCH_COLUMNS, MATCH_KEY
 
+TARGET_COPIES = 16
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -40,11 +42,22 @@ def ranked_targets(mapping: DataFrame, catalog: DataFrame, mode: str) -> DataFra
 
 
 def row_matches(inventory: DataFrame, targets: DataFrame, mode: str) -> DataFrame:
-    """Each inventory row's match per CVE, with the preferred passing range (stateless)."""
+    """Each inventory row's match per CVE, with the preferred passing range (stateless).
+
+    Adaptive execution cannot split a frequent title in a stateful stream. So where the targets
+    are too large to be broadcast, each is joined in ``TARGET_COPIES`` copies, one per share of
+    the devices.
+    """
+    copies = 1 if fits_broadcast(targets) else TARGET_COPIES
+    shares = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    targets = F.broadcast(targets) if copies == 1 else targets.withColumn("target_share", shares)
     inv = inventory.select(*INVENTORY_COLUMNS, title_key("Application_Title").alias("title_key"),
                            version_keys("_Application_Version", mode).alias("installed_key")
                            ).where(F.col("installed_key").isNotNull())
-    joined = inv.join(targets, inv["title_key"] == targets["target_title_key"])
+    same = inv["title_key"] == targets["target_title_key"]
+    if copies > 1:
+        same &= F.pmod(F.xxhash64(inv["Computer_Name"]), F.lit(copies)) == targets["target_share"]
+    joined = inv.join(targets, same)
     passing = F.filter("ranges", lambda r: F.coalesce(
         in_range(F.col("installed_key"), r["affected_key"], r["rank_key"], r["patched_version"], mode),
         F.lit(False)))
@@ -67,7 +80,7 @@ def start_incremental_correlation(spark: SparkSession, landing: str, inventory_s
     inventory = (spark.readStream.schema(inventory_schema)
                  .option("maxFilesPerTrigger", str(files_per_batch))
                  .parquet(landing))
-    targets = bounded_broadcast(ranked_targets(mapping, catalog, mode))
+    targets = ranked_targets(mapping, catalog, mode)
     new_matches = row_matches(inventory, targets, mode).dropDuplicates(list(MATCH_KEY))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
