@@ -45,3 +45,11 @@ def test_no_rules_and_no_pages(spark):
     pages = spark.createDataFrame(list(enumerate(urls())), PAGES)
     assert {r["verdict"] for r in uc.judge_urls(pages, none).collect()} == {"allow"}
     assert uc.judge_urls(pages.limit(0), spark.createDataFrame(uc.RULES, "verdict string, key string")).count() == 0
+
+
+def test_hosts_of_many_labels(spark):
+    # A made-up host; only its last labels can belong to a rule.
+    pages = spark.createDataFrame([(1, "http://" + "a." * 8000 + "example.com/en/x"), (2, "http://" + "a." * 8000 + "org/en/")], "page_id long, url string")
+    rules = spark.createDataFrame(uc.RULES, "verdict string, key string")
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in uc.judge_urls(pages, rules).collect()}
+    assert got == {1: ("example.com/en/", "block"), 2: (None, "allow")}

@@ -44,11 +44,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def candidate_keys(host: Column, path: Column, path_lengths: list[int]) -> Column:
-    """Every key that could fit a URL: its host and parent domains, each with the beginnings
-    of its path that are as long as some rule's path."""
+def candidate_keys(host: Column, path: Column, path_lengths: list[int], most_labels: int) -> Column:
+    """Every key that could fit a URL: its host and parent domains of at most ``most_labels``
+    labels, each with the beginnings of its path that are as long as some rule's path."""
     labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    hosts = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - most_labels + 1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.array(*[F.when(F.length(path) >= n, F.left(path, F.lit(n))) for n in path_lengths])
     return F.array_compact(F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda p: F.concat(h, p)))))
 
@@ -95,8 +95,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """Fit a cascade to the listed keys among all keys of the corpus (both in column ``key``).
 
     Only keys that the last filter got wrong go on to the next level, so each level is a small
-    part of the one before. A level whose keys all stay mistaken would not end; each level has
-    hashes of its own, so that does not last.
+    part of the one before. Each level has hashes of its own, so mistakes do not last; should some
+    still be left after 60 levels, that is an error, as answers would not be exact.
     """
     checkpoint_root(listed.sparkSession)
     cascade = Cascade()
@@ -108,6 +108,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
         cascade.filters.append((bits, build_filter(inside, level, bits)))
         wrong = outside.where(cascade.contains(F.col("key"), level)).checkpoint()
         inside, outside = wrong, inside
+    if count:
+        raise RuntimeError(f"the cascade still mistakes {count} keys after {len(cascade.filters)} levels")
     return cascade
 
 
@@ -120,8 +122,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     """
     kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
     lengths = [r[0] for r in rules.select(F.length("key") - F.instr("key", "/") + 1).distinct().collect()]
+    labels = rules.select(F.max(F.size(F.split(F.substring_index("key", "/", 1), r"\.")))).first()[0]
     split = pages.select(*kept, url_host(F.col(f"`{url}`")).alias("host"), url_path(F.col(f"`{url}`")).alias("path"))
-    keys = candidate_keys(F.col("host"), F.col("path"), sorted(lengths)) if lengths else F.array().cast("array<string>")
+    keys = candidate_keys(F.col("host"), F.col("path"), sorted(lengths), labels) if lengths else F.array().cast("array<string>")
     blocked, allowed = rules.where("verdict = 'block'"), rules.where("verdict = 'allow'")
     checkpoint_root(pages.sparkSession)
     universe = split.select(F.explode(keys).alias("key")).unionByName(rules.select("key")).distinct().checkpoint()
