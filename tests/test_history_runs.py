@@ -247,3 +247,17 @@ def test_requeued_tickets_replace_the_runs_outbox_rows(spark, tiny):
     first = RN.ticket_payloads(spark, tiny, outbox=outbox).count()
     RN.ticket_payloads(spark, tiny, outbox=outbox)
     assert spark.read.parquet(outbox).count() == first
+
+
+def without_inventory(spark, tables, folder):
+    """The same tables, with an inventory that has no rows."""
+    for name in ("app_mapping", "kevs", "run_schedule"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    spark.read.parquet(f"{tables}/jamf_inventory.parquet").limit(0).write.parquet(f"{folder}/jamf_inventory.parquet")
+    return str(folder)
+
+
+def test_rebuilt_history_keeps_nothing_of_runs_that_now_find_nothing(spark, tiny, tmp_path):
+    target = str(tmp_path / "history")
+    assert H.build_match_history(spark, tiny, target=target).count() > 0
+    assert H.build_match_history(spark, without_inventory(spark, tiny, tmp_path / "tables"), target=target).count() == 0
