@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from vulnscope.operators import alerts
 from vulnscope.operators.history import (endpoints_over_time, exposure_lifecycle, open_exposure_age, recent_matches,
                                          run_exposure_delta, top_applications)
 from vulnscope.plans import history as H
@@ -261,3 +262,20 @@ def test_rebuilt_history_keeps_nothing_of_runs_that_now_find_nothing(spark, tiny
     target = str(tmp_path / "history")
     assert H.build_match_history(spark, tiny, target=target).count() > 0
     assert H.build_match_history(spark, without_inventory(spark, tiny, tmp_path / "tables"), target=target).count() == 0
+
+
+def test_a_run_knows_which_alerts_had_a_ticket(spark):
+    installs = spark.createDataFrame(
+        [("pc1", "Editor", "1.0"), ("pc1", "Editor", None), ("pc2", "Editor", "1.0")],
+        "Computer_Name string, Application_Title string, _Application_Version string")
+    sent = spark.createDataFrame(
+        [("pc1", "Editor", "1.0", "CVE-1", "T-1", "2025-01-01"), ("pc1", "Editor", None, "CVE-2", "T-2", "2025-01-01"),
+         ("pc2", "Editor", "1.0", "CVE-1", "", "2025-01-01"), ("pc2", "Editor", "1.0", "CVE-2", "T-3", "2025-03-01")],
+        "Computer_Name string, Application_Title string, _Application_Version string, cve_id string, issue_key string, sent_at string")
+    for most in ("1000", "0"):  # broadcast or not
+        spark.conf.set("vulnscope.broadcast.maxRows", most)
+        try:
+            told = alerts.with_ticketed_cves(installs, sent.withColumn("sent_at", F.to_timestamp("sent_at")), "2025-02-01").collect()
+        finally:
+            spark.conf.unset("vulnscope.broadcast.maxRows")
+        assert {(r[0], r[2]): r.ticketed_cves for r in told} == {("pc1", "1.0"): ["CVE-1"], ("pc1", None): ["CVE-2"], ("pc2", "1.0"): None}
