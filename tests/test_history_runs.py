@@ -279,3 +279,10 @@ def test_a_run_knows_which_alerts_had_a_ticket(spark):
         finally:
             spark.conf.unset("vulnscope.broadcast.maxRows")
         assert {(r[0], r[2]): r.ticketed_cves for r in told} == {("pc1", "1.0"): ["CVE-1"], ("pc1", None): ["CVE-2"], ("pc2", "1.0"): None}
+
+
+def test_requeued_tickets_leave_nothing_of_matches_that_are_gone(spark, tiny, tmp_path):
+    outbox = str(tmp_path / "outbox")
+    assert RN.ticket_payloads(spark, tiny, outbox=outbox).count() > 0
+    RN.ticket_payloads(spark, without_inventory(spark, tiny, tmp_path / "tables"), outbox=outbox)
+    assert spark.read.parquet(outbox).count() == 0
