@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vulnscope.operators import alerts
-from vulnscope.operators.history import (endpoints_over_time, exposure_lifecycle, open_exposure_age, recent_matches,
+from vulnscope.operators.history import (endpoints_over_time, exposure_lifecycle, match_spans, open_exposure_age, recent_matches,
                                          run_exposure_delta, top_applications)
 from vulnscope.plans import history as H
 from vulnscope.plans import jobs
@@ -286,3 +286,16 @@ def test_requeued_tickets_leave_nothing_of_matches_that_are_gone(spark, tiny, tm
     assert RN.ticket_payloads(spark, tiny, outbox=outbox).count() > 0
     RN.ticket_payloads(spark, without_inventory(spark, tiny, tmp_path / "tables"), outbox=outbox)
     assert spark.read.parquet(outbox).count() == 0
+
+
+def test_a_match_keeps_its_range_until_a_better_one_is_loaded(spark):
+    inventory = spark.createDataFrame([("pc", "Editor", "1.0", "2025-01-02"), ("pc", "Editor", "1.0", "2025-01-05")],
+                                      "Computer_Name string, Application_Title string, _Application_Version string, _landed_at string")
+    mapping = spark.createDataFrame([("Editor", "editor")], "jamf_app_title string, kev_product string")
+    loads = [(f"2025-01-{day}", [("editor", [("0", patched)])]) for day, patched in (("01", "2.0"), ("03", "1.5"), ("04", "3.0"))]
+    catalog = spark.createDataFrame(
+        loads, "loaded_at string, affected_products array<struct<product: string, versions: array<struct<version: string, less_than: string>>>>"
+    ).selectExpr("'CVE-1' AS cve_id", "'d' AS description", "5.0D AS cvss_score", "affected_products", "'editor' AS product", "to_timestamp(loaded_at) AS loaded_at")
+    spans = match_spans(inventory.withColumn("_landed_at", F.to_timestamp("_landed_at")), mapping, catalog, "numeric")
+    got = spans.select("patched_version", F.date_format("seen_from", "d"), F.date_format("seen_until", "d")).collect()
+    assert rows(got) == rows([("2.0", "2", "4"), ("3.0", "4", None)])
