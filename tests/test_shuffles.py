@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import DataFrame
 
+from vulnscope.operators.correlate import correlate
 from vulnscope.sources.sinks import export_csv
 
 JAMF = "Computer_Name string, Application_Title string, _Application_Version string, Serial_Number string, Report_Date timestamp"
@@ -28,6 +29,13 @@ def shuffled_after_matching(df: DataFrame) -> bool:
     return "Exchange hashpartitioning" in above
 
 
+def test_matches_are_not_shuffled(spark, inputs):
+    inventory, mapping, catalog = inputs
+    found = correlate(inventory, mapping, catalog, "segment")
+    assert not shuffled_after_matching(found)
+    assert sorted((r._Application_Version, r.cve_id) for r in found.collect()) == [("1.0", f"CVE-{i}") for i in range(3)]
+
+
 def test_one_csv_file_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
     numbers = spark.range(0, 1000, 1, 7).selectExpr("id", "concat('é, ', id) AS text")
     monkeypatch.setattr(DataFrame, "repartition", lambda *_: pytest.fail("the lines were gathered"))
