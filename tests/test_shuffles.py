@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from vulnscope.operators.correlate import correlate
+from vulnscope.operators.machines import current_fleet_exposures
 from vulnscope.sources.sinks import export_csv
 
 JAMF = "Computer_Name string, Application_Title string, _Application_Version string, Serial_Number string, Report_Date timestamp"
@@ -36,6 +37,16 @@ def test_matches_are_not_shuffled(spark, inputs):
     assert sorted((r._Application_Version, r.cve_id) for r in found.collect()) == [("1.0", f"CVE-{i}") for i in range(3)]
 
 
+def test_exposures_of_machines_are_not_shuffled(spark, inputs):
+    inventory, mapping, catalog = inputs
+    register = spark.createDataFrame([], "serial_number string, device_id string, asset_tag string")
+    args = (spark.createDataFrame([], INTUNE), register, mapping, catalog)
+    found = current_fleet_exposures(inventory.where("Report_Date < '2026-01-10'"), *args)
+    assert not shuffled_after_matching(found)
+    assert sorted(tuple(r) for r in found.collect()) == [("jamf:s1", f"CVE-{i}", ["pad"], 5.0) for i in range(3)]
+    assert current_fleet_exposures(inventory, *args).isEmpty()
+
+
 def test_one_csv_file_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
     numbers = spark.range(0, 1000, 1, 7).selectExpr("id", "concat('é, ', id) AS text")
     monkeypatch.setattr(DataFrame, "repartition", lambda *_: pytest.fail("the lines were gathered"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..functions.keys import title_key
 from ..schemas import INVENTORY_COLUMNS
-from .correlate import correlation_candidates
+from .correlate import best_matches
 from .links import connected_components
 
 MICROS_PER_DAY = 86_400_000_000
@@ -73,10 +74,11 @@ def current_fleet_exposures(jamf: DataFrame, intune: DataFrame, register: DataFr
     rows = reported_rows(jamf, intune)
     dated = rows.where("source <> 'jamf-name' AND reported_at IS NOT NULL")
     newest = dated.groupBy("source", "source_id").agg(F.max("reported_at").alias("newest"))
-    exposed = (correlation_candidates(rows, mapping, catalog, "segment", carry=("source", "source_id", "reported_at"))
-               .groupBy("source", "source_id", "reported_at", "title_key", "_Application_Version", "cve_id")
-               .agg(F.max_by("cvss_score", "target_rank").alias("cvss_score")))
-    current = exposed.join(newest, ["source", "source_id"], "left").where(
-        "source = 'jamf-name' OR reported_at IS NULL OR reported_at = newest")
-    return (current.join(device_identity(jamf, intune, register), ["source", "source_id"])
-            .groupBy("machine", "cve_id").agg(F.array_sort(F.collect_set("title_key")).alias("title_keys"), F.max("cvss_score").alias("max_cvss")))
+    devices = device_identity(jamf, intune, register).join(newest, ["source", "source_id"], "left")
+    current = rows.join(devices, ["source", "source_id"]).where("source = 'jamf-name' OR reported_at IS NULL OR reported_at = newest")
+    # Machines take the place of device names. Each machine's applications are brought together before
+    # they are matched, so its exposures, which are many more, are not shuffled.
+    installed = current.select(F.col("machine").alias("Computer_Name"), "Application_Title", "_Application_Version").distinct()
+    return (best_matches(installed.repartition("Computer_Name"), mapping, catalog, "segment")
+            .groupBy(F.col("Computer_Name").alias("machine"), "cve_id")
+            .agg(F.array_sort(F.collect_set(title_key("Application_Title"))).alias("title_keys"), F.max("cvss_score").alias("max_cvss")))
