@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from vulnscope.operators.correlate import correlate
 from vulnscope.operators.machines import current_fleet_exposures
+from vulnscope.operators.patching import device_patch_progress
 from vulnscope.sources.sinks import export_csv
 
 JAMF = "Computer_Name string, Application_Title string, _Application_Version string, Serial_Number string, Report_Date timestamp"
@@ -47,6 +48,13 @@ def test_exposures_of_machines_are_not_shuffled(spark, inputs):
     assert current_fleet_exposures(inventory, *args).isEmpty()
 
 
+def test_exposures_of_devices_are_not_shuffled(spark, inputs):
+    found = device_patch_progress(*inputs)
+    assert not shuffled_after_matching(found)
+    told = {(r.first_seen.day, r.last_seen.day, r.status, r.patched_at.day) for r in found.collect()}
+    assert told == {(1, 8, "patched", 15)}
+
+
 def test_one_csv_file_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
     numbers = spark.range(0, 1000, 1, 7).selectExpr("id", "concat('é, ', id) AS text")
     monkeypatch.setattr(DataFrame, "repartition", lambda *_: pytest.fail("the lines were gathered"))

@@ -22,23 +22,28 @@ def device_patch_progress(inventory: DataFrame, mapping: DataFrame, catalog: Dat
     Rows without a serial number or report date belong to no snapshot.
     """
     device = ["Serial_Number", "title_key"]
-    rows = inventory.where("Serial_Number IS NOT NULL AND Report_Date IS NOT NULL")
-    exposures = (correlation_candidates(rows, mapping, catalog, "segment", carry=("Serial_Number", "Report_Date"))
-                 .groupBy(*device, "cve_id").agg(F.min("Report_Date").alias("first_seen"), F.max("Report_Date").alias("last_seen")))
-    latest = rows.groupBy("Serial_Number").agg(F.max("Report_Date").alias("latest"))
-
-    # Snapshots of each device that hold a title, with the next one and the last one that do.
+    rows = inventory.where("Serial_Number IS NOT NULL AND Report_Date IS NOT NULL").select(
+        "Serial_Number", "Application_Title", title_key("Application_Title").alias("title_key"), "_Application_Version", "Report_Date")
+    # Snapshots of each device that hold a title, with the next one and the last one that do, and the
+    # device's latest. All is told before versions are matched, so exposures are never shuffled.
     by_title = Window.partitionBy(*device)
-    titles = (rows.groupBy("Serial_Number", title_key("Application_Title").alias("title_key"), "Report_Date")
-              .agg(F.max(segment_key("_Application_Version").isNull()).alias("unread"))
-              .select(*device, F.col("Report_Date").alias("last_seen"),
-                      F.lead("Report_Date").over(by_title.orderBy("Report_Date")).alias("next"),
-                      F.max(F.struct("Report_Date", "unread")).over(by_title).alias("end")))
-    status = (F.when(F.col("last_seen") == F.col("latest"), "open").when(F.col("end.Report_Date") != F.col("latest"), "absent")
-              .when(F.col("end.unread"), "unknown").otherwise("patched"))
-    told = exposures.join(titles, [*device, "last_seen"]).join(latest, "Serial_Number").withColumn("status", status)
-    return told.select(*device, "cve_id", "first_seen", "last_seen", "status",
-                       F.when(F.col("status") == "patched", F.col("next")).alias("patched_at"))
+    titles = (rows.repartition("Serial_Number").groupBy(*device, "Report_Date")
+              .agg(F.min("Application_Title").alias("Application_Title"), F.collect_set("_Application_Version").alias("versions"),
+                   F.max(segment_key("_Application_Version").isNull()).alias("unread"))
+              .withColumns({"next": F.lead("Report_Date").over(by_title.orderBy("Report_Date")),
+                            "end": F.max(F.struct("Report_Date", "unread")).over(by_title), "latest": F.max("Report_Date").over(Window.partitionBy("Serial_Number"))}))
+    installed = titles.select("Serial_Number", F.col("Serial_Number").alias("Computer_Name"), "Application_Title",
+                              F.explode("versions").alias("_Application_Version"), "Report_Date", "next",
+                              F.col("end.Report_Date").alias("end"), F.col("end.unread").alias("unread"), "latest")
+    told_before = ("next", "end", "unread", "latest")
+    # The next snapshot after the last exposed one is the latest of them; the rest is the same in all rows.
+    told = (correlation_candidates(installed, mapping, catalog, "segment", carry=("Serial_Number", "Report_Date", *told_before))
+            .groupBy(*device, "cve_id").agg(F.min("Report_Date").alias("first_seen"), F.max("Report_Date").alias("last_seen"),
+                                            *[F.max(c).alias(c) for c in told_before]))
+    status = (F.when(F.col("last_seen") == F.col("latest"), "open").when(F.col("end") != F.col("latest"), "absent")
+              .when(F.col("unread"), "unknown").otherwise("patched"))
+    return told.withColumn("status", status).select(
+        *device, "cve_id", "first_seen", "last_seen", "status", F.when(F.col("status") == "patched", F.col("next")).alias("patched_at"))
 
 
 def patch_time_curve(progress: DataFrame) -> DataFrame:
