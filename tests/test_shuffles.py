@@ -3,12 +3,13 @@
 import os
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
-from vulnscope.operators.correlate import correlate
+from vulnscope.operators.correlate import correlate, correlation_targets
 from vulnscope.operators.machines import current_fleet_exposures
 from vulnscope.operators.patching import device_patch_progress
 from vulnscope.sources.sinks import export_csv
+from vulnscope.streaming.feed_exposures import new_exposures
 
 JAMF = "Computer_Name string, Application_Title string, _Application_Version string, Serial_Number string, Report_Date timestamp"
 INTUNE = "device_name string, app_name string, app_version string, device_id string, last_sync timestamp"
@@ -55,6 +56,18 @@ def test_exposures_of_devices_are_not_shuffled(spark, inputs):
     assert told == {(1, 8, "patched", 15)}
 
 
+def test_new_exposures_of_a_feed_are_not_shuffled(spark, inputs):
+    inventory, mapping, catalog = inputs
+    ranges = correlation_targets(mapping, catalog.withColumn("fetch_id", F.lit(7)), "segment", ("fetch_id",))
+    ranges = ranges.withColumn("batch_id", F.lit(1)).union(ranges.where("cve_id = 'CVE-0'").withColumn("batch_id", F.lit(0)))
+    pad = inventory.select("Computer_Name", "Application_Title", "_Application_Version").distinct().withColumn("batch_id", F.lit(0))
+    late = pad.withColumns({"Computer_Name": F.lit("late"), "batch_id": F.lit(1)})  # no earlier batch met it
+    found = new_exposures(pad.union(late), ranges, 1, "segment")
+    assert not shuffled_after_matching(found)
+    assert sorted((r.Computer_Name, r.cve_id, r.first_fetch_id) for r in found.collect()) == [
+        ("late", "CVE-0", 7), ("late", "CVE-1", 7), ("late", "CVE-2", 7), ("mac", "CVE-1", 7), ("mac", "CVE-2", 7)]
+
+
 def test_one_csv_file_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
     numbers = spark.range(0, 1000, 1, 7).selectExpr("id", "concat('é, ', id) AS text")
     monkeypatch.setattr(DataFrame, "repartition", lambda *_: pytest.fail("the lines were gathered"))
