@@ -34,6 +34,13 @@ def test_sources_come_near_their_targets(spark, tmp_path):
     assert sorted(rows) == sorted(mixture.mix_documents(spark, folder).collect())
 
 
+def test_documents_are_counted_in_the_mix_in_training_order(spark, tmp_path):
+    rows = mixture.mix_documents(spark, stored(documents(spark), tmp_path)).collect()
+    assert all(r["taken"] == r["copies"] * r["size"] and len(r["places"]) == r["copies"] for r in rows)
+    reads = sorted((place, position) for r in rows for place, position in zip(r["places"], sorted(r["positions"])))
+    assert reads and [position for _, position in reads] == sorted(position for _, position in reads)
+
+
 def test_demand_is_the_integral_of_the_schedule():
     phases = [mixture.Phase(0.25, [1.0, 3.0]), mixture.Phase(0.75, [1.0, 1.0])]
     # Source 0 gets a quarter of the first quarter and half of the rest: 1/16 + 6/16.

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ..sources.sinks import written_once
 from ..sources.tables import read_table
 from .running_totals import with_running_totals
 from .stored_rows import with_row_keys
@@ -115,21 +116,35 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def _sized(keyed: DataFrame) -> DataFrame:
+    """The rows that ``plan_mixture`` takes, from documents with row keys."""
+    return keyed.select(F.struct("file", "row").alias("key"), "doc.doc_id", F.col("doc.source").alias("source"),
+                        word_count(F.col("doc.text")).alias("size"))
+
+
+def _in_training_order(keyed: DataFrame, plan: DataFrame) -> DataFrame:
+    """The documents in the order of their positions in ``plan``, each once for every position."""
+    placed = plan.select("key.file", "key.row", F.explode("positions").alias("position"))
+    return (keyed.join(placed, ["file", "row"]).repartitionByRange("position", "file", "row")
+            .sortWithinPartitions("position", "file", "row"))
+
+
 def mix_documents(spark, folder: str) -> DataFrame:
-    """How many words of every document the mix takes, with its source's size and target."""
-    rows = read_table(spark, folder, "documents").select(
-        "doc_id", F.col("doc_id").alias("key"), "source", word_count(F.col("text")).alias("size"))
-    return plan_mixture(rows).select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("copies") * F.col("size")).alias("taken"), "copies", "positions")
+    """How many words of every document the mix takes, counted in the mix itself, with its source's
+    size and target. ``places`` rise in training order: one for each time the document is read."""
+    keyed = with_row_keys(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    plan = written_once(plan_mixture(_sized(keyed)), "mixture-plan")
+    read = (_in_training_order(keyed, plan)
+            .select(F.struct("file", "row").alias("key"), word_count(F.col("doc.text")).alias("words"),
+                    F.monotonically_increasing_id().alias("place"))
+            .groupBy("key").agg(F.sum("words").alias("words"), F.sort_array(F.collect_list("place")).alias("places")))
+    return plan.join(read, "key", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("words", F.lit(0)).cast("long").alias("taken"), "copies", "positions",
+        F.coalesce("places", F.array().cast("array<long>")).alias("places"))
 
 
 def mix_stored_documents(docs: DataFrame) -> DataFrame:
     """The documents in training order, each as often as the mix takes it. The columns are
     those of ``docs``; the order is that of the partitions and of the rows within them."""
     keyed = with_row_keys(docs)
-    rows = keyed.select(F.struct("file", "row").alias("key"), "doc.doc_id", F.col("doc.source").alias("source"),
-                        word_count(F.col("doc.text")).alias("size"))
-    plan = plan_mixture(rows).select("key.file", "key.row", F.explode("positions").alias("position"))
-    return (keyed.join(plan, ["file", "row"]).repartitionByRange("position", "file", "row")
-            .sortWithinPartitions("position", "file", "row").select("doc.*"))
+    return _in_training_order(keyed, plan_mixture(_sized(keyed))).select("doc.*")
