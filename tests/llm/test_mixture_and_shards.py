@@ -38,7 +38,8 @@ def test_documents_are_counted_in_the_mix_in_training_order(spark, tmp_path):
     rows = mixture.mix_documents(spark, stored(documents(spark), tmp_path)).collect()
     assert all(r["taken"] == r["copies"] * r["size"] and len(r["places"]) == r["copies"] for r in rows)
     reads = sorted((place, position) for r in rows for place, position in zip(r["places"], sorted(r["positions"])))
-    assert reads and [position for _, position in reads] == sorted(position for _, position in reads)
+    assert reads and [place for place, _ in reads] == list(range(len(reads)))
+    assert [position for _, position in reads] == sorted(position for _, position in reads)
 
 
 def test_demand_is_the_integral_of_the_schedule():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..sources.sinks import written_once
 from ..sources.tables import read_table
@@ -131,14 +131,18 @@ def _in_training_order(keyed: DataFrame, plan: DataFrame) -> DataFrame:
 
 def mix_documents(spark, folder: str) -> DataFrame:
     """How many words of every document the mix takes, counted in the mix itself, with its source's
-    size and target. ``places`` rise in training order: one for each time the document is read."""
+    size and target. ``places`` tells where in the mix, which starts with place 0, it is read."""
     keyed = with_row_keys(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
     plan = written_once(plan_mixture(_sized(keyed)), "mixture-plan")
-    read = (_in_training_order(keyed, plan)
-            .select(F.struct("file", "row").alias("key"), word_count(F.col("doc.text")).alias("words"),
-                    F.monotonically_increasing_id().alias("place"))
-            .groupBy("key").agg(F.sum("words").alias("words"), F.sort_array(F.collect_list("place")).alias("places")))
-    return plan.join(read, "key", "left").select(
+    read = written_once(_in_training_order(keyed, plan).select(
+        F.struct("file", "row").alias("key"), word_count(F.col("doc.text")).alias("words"),
+        F.spark_partition_id().alias("part"), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("place")), "mixture")
+    # One row for each partition of the mix: how many documents come before it.
+    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
+    starts = read.groupBy("part").agg(F.count("*").alias("n")).select("part", before.alias("start"))
+    taken = read.join(F.broadcast(starts), "part").groupBy("key").agg(
+        F.sum("words").alias("words"), F.sort_array(F.collect_list(F.col("start") + F.col("place"))).alias("places"))
+    return plan.join(taken, "key", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("words", F.lit(0)).cast("long").alias("taken"), "copies", "positions",
         F.coalesce("places", F.array().cast("array<long>")).alias("places"))
 
