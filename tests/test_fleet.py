@@ -4,6 +4,7 @@ made up for the tests."""
 import datetime
 import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from vulnscope.operators.alerts import batch_outbox_rows
 from vulnscope.operators.correlate import correlate
 from vulnscope.plans import feed as feed_plans, fleet, runs
 from vulnscope.schemas import AFFECTED_PRODUCTS, CATALOG, T
-from vulnscope.streaming.exposure_events import device_events, read_exposure_events, start_exposure_events
+from vulnscope.streaming.exposure_events import device_events, read_exposure_events, start_exposure_events, version_changes
 
 JAMF = "Computer_Name string, Application_Title string, _Application_Version string, Serial_Number string, Report_Date timestamp"
 INTUNE = "device_id string, device_name string, app_name string, app_version string, last_sync timestamp"
@@ -204,6 +205,32 @@ def test_late_rows_correct_events_also_after_a_stop(spark, tmp_path):
     assert spark.read.parquet(events).where("change < 0").count() == 2
 
 
+def test_streamed_events_follow_the_rule_in_any_order(spark, tmp_path):
+    """Made-up devices whose snapshots land in pieces, late and twice."""
+    rng, names = random.Random(3), aliases(spark)
+    ranges = kevs(spark, ("C1", "1.0", "1.5"), ("C2", "1.2", "2.0"), ("C3", "3.0", None))
+    exposed = {"1.0": {"C1"}, "1.2": {"C1", "C2"}, "1.7": {"C2"}, "3.0": {"C3"}, "4": set(), "?": set()}
+    rows = [("M", rng.choice(["Viewer", "Viewer", "Other"]), rng.choice(list(exposed)), f"S{rng.randrange(12)}", day(rng.randrange(9))) for _ in range(150)]
+    landing, events, checkpoint = (str(tmp_path / n) for n in ("landing", "events", "checkpoint"))
+    for i in range(3):
+        spark.createDataFrame(rows[40 * i:40 * i + 70], JAMF).coalesce(1).write.parquet(f"{landing}/part={i}")
+        start_exposure_events(spark, landing, spark.createDataFrame([], JAMF).schema, names, ranges, events, checkpoint).awaitTermination()
+    want = set()
+    for device in {r[3] for r in rows}:
+        own, held = [r for r in rows if r[3] == device], {}
+        for _, title, version, _, at in own:
+            for cve in exposed[version] if title == "Viewer" else ():
+                held.setdefault(("viewer", cve), set()).add(at)
+        want |= {(device, *e) for e in device_events(sorted({r[4] for r in own}), held)}
+    assert {tuple(r) for r in read_exposure_events(spark, events).collect()} == want
+    told = spark.read.parquet(events).groupBy("Serial_Number", "cve_id", "event", "event_at", "batch_id").count()
+    assert told.where("count > 1").isEmpty()
+    # What didn't change isn't looked up again.
+    again = spark.createDataFrame([("S1", [(1, ("viewer", [1]), day(1)), (1, ("viewer", [1]), day(2))], day(2))], "Serial_Number string, "
+                                  "items array<struct<at: long, app: struct<title_key: string, version: array<bigint>>, seen: timestamp>>, now timestamp")
+    assert version_changes(again).isEmpty()
+
+
 def test_a_revised_range_outdates_a_match(spark):
     inventory = spark.createDataFrame([(f"M{v}", "Viewer", v, None, None) for v in ("1.0", "1.5")], JAMF)
     feed = spark.createDataFrame([(1, day(1), "C3", "Viewer", [(None, [("1.0", "2.0")])]), (2, day(2), "C1", " Viewer ", [(None, [("1.4", "2.0")])]),
