@@ -10,6 +10,7 @@ from vulnscope.operators.machines import current_fleet_exposures
 from vulnscope.operators.patching import device_patch_progress
 from vulnscope.sources.sinks import export_csv
 from vulnscope.streaming.feed_exposures import new_exposures
+from vulnscope.streaming.incremental import start_incremental_correlation
 
 JAMF = "Computer_Name string, Application_Title string, _Application_Version string, Serial_Number string, Report_Date timestamp"
 INTUNE = "device_name string, app_name string, app_version string, device_id string, last_sync timestamp"
@@ -68,6 +69,16 @@ def test_new_exposures_of_a_feed_are_not_shuffled(spark, inputs):
         ("late", "CVE-0", 7), ("late", "CVE-1", 7), ("late", "CVE-2", 7), ("mac", "CVE-1", 7), ("mac", "CVE-2", 7)]
 
 
+def test_a_stream_remembers_installs_and_not_their_matches(spark, inputs, tmp_path):
+    inventory, mapping, catalog = inputs
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    inventory.write.parquet(landing)
+    query = start_incremental_correlation(spark, landing, inventory.schema, mapping, catalog, "segment", out, checkpoint, files_per_batch=100)
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 2
+    assert spark.read.parquet(out).count() == 3
+
+
 def test_one_csv_file_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
     numbers = spark.range(0, 1000, 1, 7).selectExpr("id", "concat('é, ', id) AS text")
     monkeypatch.setattr(DataFrame, "repartition", lambda *_: pytest.fail("the lines were gathered"))

@@ -6,9 +6,10 @@ dealt to several copies of it, so that a title found everywhere doesn't end up i
 the preferred passing range is picked without any state: the targets hold, per title key
 and CVE, all ranges already sorted in preference order, and the first one that passes the
 version test wins. Because every row of a match key meets the same ranges, any batch
-that first sees a key emits the same values the batch job would. A streaming
-de-duplication on the match key keeps the keys already emitted in the state store, so a
-key repeated by later or late rows is never emitted again. Each micro-batch writes its new
+that first sees a key emits the same values the batch job would. So an installed application
+has all its matches emitted when it first lands. A streaming de-duplication keeps the installed
+applications already seen in the state store, of which there are far fewer than matches, and
+one repeated by later or late rows is not matched again. Each micro-batch writes its new
 matches, and one ticket payload per match, to partitions named by the batch id; after a
 stop Spark reruns an unfinished batch with the same input and state, and the rerun
 replaces its own partitions, so the output is exactly-once across stops and restarts.
@@ -20,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.keys import title_key
-from ..functions.versions import in_range, version_keys
+from ..functions.versions import in_range, may_have_key, version_keys
 from ..operators.alerts import DEFAULT_PROJECT, ticket_outbox_rows, ticket_payloads
 from ..operators.correlate import correlation_targets
-from ..operators.sizing import fits_broadcast
-from ..sources.sinks import overwrite_partitions, write_outbox
-from ..schemas import INVENTORY_COLUMNS, MATCH_COLUMNS, MATCH_KEY
+from ..operators.sizing import bounded_broadcast, fits_broadcast
+from ..sources.sinks import overwrite_partition, written_once
+from ..schemas import INVENTORY_COLUMNS, MATCH_COLUMNS, MATCH_KEY, MATCHES
 
 TARGET_COPIES = 16
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,6 +67,14 @@ def row_matches(inventory: DataFrame, targets: DataFrame, mode: str) -> DataFram
         *MATCH_KEY, *[F.col(f"best.{c}").alias(c) for c in MATCH_COLUMNS if c not in MATCH_KEY])
 
 
+def new_installs(inventory: DataFrame, targets: DataFrame, mode: str) -> DataFrame:
+    """Each installed application of a stream when it first lands, if its title has any ranges."""
+    titles = bounded_broadcast(targets.select("target_title_key").distinct())
+    landed = inventory.where(may_have_key("_Application_Version", mode)).select(*INVENTORY_COLUMNS)
+    reached = landed.join(titles, title_key("Application_Title") == titles["target_title_key"], "left_semi")
+    return reached.dropDuplicates(list(INVENTORY_COLUMNS))
+
+
 def start_incremental_correlation(spark: SparkSession, landing: str, inventory_schema,
                                   mapping: DataFrame, catalog: DataFrame, mode: str,
                                   matches_path: str, checkpoint: str, files_per_batch: int = 1,
@@ -80,16 +89,15 @@ def start_incremental_correlation(spark: SparkSession, landing: str, inventory_s
     inventory = (spark.readStream.schema(inventory_schema)
                  .option("maxFilesPerTrigger", str(files_per_batch))
                  .parquet(landing))
-    targets = ranked_targets(mapping, catalog, mode)
-    new_matches = row_matches(inventory, targets, mode).dropDuplicates(list(MATCH_KEY))
+    targets = written_once(ranked_targets(mapping, catalog, mode), "ranked-targets")  # every batch reads them
+    new_matches = row_matches(new_installs(inventory, targets, mode), targets, mode)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = batch.persist()
-        overwrite_partitions(stored.withColumn("batch_id", F.lit(batch_id).cast("bigint")), matches_path, "batch_id")
+        overwrite_partition(batch, matches_path, batch_id=batch_id)
         if outbox_path:
-            payloads = ticket_payloads(stored, project)
-            write_outbox(ticket_outbox_rows(payloads, F.lit(f"stream-{batch_id}")), outbox_path)
-        stored.unpersist()
+            stored = spark.read.schema(MATCHES).parquet(f"{matches_path}/batch_id={batch_id}")
+            run = f"stream-{batch_id}"
+            overwrite_partition(ticket_outbox_rows(ticket_payloads(stored, project), F.lit(run)), outbox_path, channel="ticket", run_id=run)
 
     writer = (new_matches.writeStream.outputMode("append").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
