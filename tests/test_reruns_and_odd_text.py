@@ -9,7 +9,7 @@ from vulnscope.functions.versions import numeric_version
 from vulnscope.operators.alerts import reconcile_outbox, ticket_payloads
 from vulnscope.operators.reports import chat_digest_payload
 from vulnscope.plans import jobs
-from vulnscope.schemas import MATCH_COLUMNS
+from vulnscope.schemas import JAMF_INVENTORY_TEXT, MATCH_COLUMNS
 from vulnscope.session import build_session, checkpoint_root
 from vulnscope.sources.exports import read_jamf_csv_export
 from vulnscope.sources.feed_lines import check_line
@@ -71,3 +71,21 @@ def test_alerts_are_told_apart_by_run_and_fate(spark):
 def test_a_folder_is_made_where_none_is_set(spark):
     assert os.path.isdir(checkpoint_root(spark).removeprefix("file:")) and build_session() is not None
     assert spark.range(1).select(F.lit(1)).checkpoint().count() == 1
+
+
+def test_a_csv_export_is_read_in_blocks_unless_values_hold_line_breaks(spark, tmp_path):
+    """Made-up exports: one plain, one with Windows line ends, two with line breaks inside values."""
+    header = ",".join(JAMF_INVENTORY_TEXT.fieldNames())
+    texts = {"plain": ["a\"\"b", " 7.10 "] * 200, "windows": ["c"] * 3, "broken é 1": ["d\ne", "f"], "returns": ["g\rh"]}
+    for name, values in texts.items():
+        end = "\r\n" if name == "windows" else "\n"
+        (tmp_path / f"{name}.csv").write_bytes((header + end + "".join(f'"{v}",,"",x,x,x,x{end}' for v in values)).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert read_jamf_csv_export(spark, str(tmp_path / "plain.csv")).rdd.getNumPartitions() > 3
+        got = [tuple(r) for r in read_jamf_csv_export(spark, str(tmp_path)).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [(v.replace('""', '"'), None, "", "x", "x", "x", "x") for values in texts.values() for v in values]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
