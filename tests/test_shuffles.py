@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import DataFrame, functions as F
 
+from vulnscope.operators.batching import batched_payloads, packed_payloads, packed_tickets, ticket_batches
 from vulnscope.operators.correlate import correlate, correlation_targets
 from vulnscope.operators.machines import current_fleet_exposures
 from vulnscope.operators.patching import device_patch_progress
@@ -69,6 +70,14 @@ def test_new_exposures_of_a_feed_are_not_shuffled(spark, inputs):
         ("late", "CVE-0", 7), ("late", "CVE-1", 7), ("late", "CVE-2", 7), ("mac", "CVE-1", 7), ("mac", "CVE-2", 7)]
 
 
+def test_matches_packed_into_tickets_are_not_gathered_again(spark):
+    matches = spark.range(500).selectExpr("concat('m', id) Computer_Name", "'Pad' Application_Title", "'1' _Application_Version", "'C' cve_id")
+    packed = packed_tickets(matches, 100)
+    plan = packed_payloads(packed, "P")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Exchange ") == 1
+    assert packed_payloads(packed, "P").collect() == batched_payloads(ticket_batches(matches, 100), "P").orderBy("ticket_no").collect()
+
+
 def test_a_stream_remembers_installs_and_not_their_matches(spark, inputs, tmp_path):
     inventory, mapping, catalog = inputs
     landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
